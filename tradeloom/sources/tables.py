@@ -7,6 +7,8 @@ files); streams read a folder and pick the table's files with a glob filter.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.schemas import TABLE_SCHEMAS
@@ -37,6 +39,16 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one landed table: its folder when it is one, else the tables
+    folder filtered to the table's file name."""
+    path = table_path(tables_dir, name)
+    if "://" not in path and os.path.isdir(path):
+        return read_table_stream(spark, path, name, max_files_per_trigger)
+    return read_table_stream(spark, tables_dir, name, max_files_per_trigger, glob=f"{name}.parquet")
+
+
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ws_frames")
 
