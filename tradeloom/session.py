@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a private folder of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradeloom-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder before running streaming or staged jobs"
