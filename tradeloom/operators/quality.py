@@ -59,6 +59,28 @@ def element_reason(e: Column) -> Column:
     )
 
 
+def coerce_trade(e: Column) -> Column:
+    """Type one JSON trade as the consumer does: ``symbol``, ``price``,
+    ``volume``, ``timestamp`` and ``conditions``.
+
+    Absent keys default to ``''``, 0.0, 0.0, 0 and null; present values are
+    converted like ``float()`` / ``int()`` (null when they do not convert).
+    After validation no default is ever needed; they matter only when this
+    is used on its own.
+    """
+    def present(name):
+        return J.has_field(e, name)
+
+    c = J.field(e, "c")
+    return F.struct(
+        F.when(present("s"), J.as_text(J.field(e, "s"))).otherwise(F.lit("")).alias("symbol"),
+        F.when(present("p"), J.as_double(J.field(e, "p"))).otherwise(F.lit(0.0)).alias("price"),
+        F.when(present("v"), J.as_double(J.field(e, "v"))).otherwise(F.lit(0.0)).alias("volume"),
+        F.when(present("t"), J.as_long(J.field(e, "t"))).otherwise(F.lit(0).cast("long")).alias("timestamp"),
+        F.when(J.kind(c) == "ARRAY", J.as_text_array(c)).alias("conditions"),
+    )
+
+
 def analyze_messages(decoded: DataFrame) -> DataFrame:
     """Per message: ``outcome``, ``n_valid``, ``n_invalid``, ``abort_pos`` and
     ``elements`` (one struct per element of array ``data``).
@@ -135,19 +157,17 @@ def message_elements(analyzed: DataFrame) -> DataFrame:
     e = F.col("item.json")
     is_typed = typed.isNotNull()
     reason = F.when(is_typed, F.lit(None).cast("string")).otherwise(element_reason(e))
-    c = J.field(e, "c")
+    coerced = coerce_trade(e)
     return exploded.select(
         "partition", "offset", F.col("pos").cast("int").alias("pos"), "outcome",
         reason.isNull().alias("is_valid"),
         reason.alias("reason"),
         (F.col("abort_pos").isNull() | (F.col("pos") < F.col("abort_pos"))).alias("before_abort"),
-        F.when(is_typed, typed.s).otherwise(J.as_text(J.field(e, "s"))).alias("symbol"),
-        F.when(is_typed, typed.p).otherwise(J.as_double(J.field(e, "p"))).alias("price"),
-        F.when(is_typed, typed.v).otherwise(J.as_double(J.field(e, "v"))).alias("volume"),
-        F.when(is_typed, typed.t).otherwise(J.as_long(J.field(e, "t"))).alias("timestamp"),
-        F.when(is_typed, typed.c).otherwise(
-            F.when(J.kind(c) == "ARRAY", J.as_text_array(c))
-        ).alias("conditions"),
+        F.when(is_typed, typed.s).otherwise(coerced.symbol).alias("symbol"),
+        F.when(is_typed, typed.p).otherwise(coerced.price).alias("price"),
+        F.when(is_typed, typed.v).otherwise(coerced.volume).alias("volume"),
+        F.when(is_typed, typed.t).otherwise(coerced.timestamp).alias("timestamp"),
+        F.when(is_typed, typed.c).otherwise(coerced.conditions).alias("conditions"),
         F.when(is_typed, F.to_json(typed, {"ignoreNullFields": "false"})).otherwise(F.to_json(e)).alias("element"),
     )
 
