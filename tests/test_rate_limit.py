@@ -29,11 +29,12 @@ def replay(events, max_requests, window_s):
     return out
 
 
-def run(spark, events, max_requests, window_s):
+def run(spark, events, max_requests, window_s, chunk_s=ratelimit.CHUNK_SECONDS):
     df = spark.createDataFrame(
         [(ident, key, t) for key, t, ident in events], "uuid string, symbol string, trade_timestamp timestamp"
     )
-    rows = ratelimit.rate_limit(df, max_requests=max_requests, window_seconds=window_s).collect()
+    rows = ratelimit.rate_limit(df, max_requests=max_requests, window_seconds=window_s,
+                                chunk_seconds=chunk_s).collect()
     return {r.uuid: r.admitted for r in rows}
 
 
@@ -52,8 +53,20 @@ def test_random_events_match_replay(spark):
         events.append((key, t, f"id{i:05d}"))
     # Equal times within a key are ordered by id.
     events += [("HOT", EPOCH, f"tie{i}") for i in range(5)]
-    got = run(spark, events, 5, 3)
-    assert got == replay(events, 5, 3)
+    expected = replay(events, 5, 3)
+    # Chunks shorter than the window force repairs across many chunk borders.
+    for chunk_s in (3600, 10, 2, 0.5):
+        assert run(spark, events, 5, 3, chunk_s) == expected, chunk_s
+
+
+def test_sequential_scan_matches_replay(spark):
+    rng = random.Random(11)
+    events = [(rng.choice(["HOT", "A"]), EPOCH + timedelta(milliseconds=rng.randrange(0, 50_000)), f"s{i}")
+              for i in range(800)]
+    df = spark.createDataFrame([(i, k, t) for k, t, i in events],
+                               "uuid string, symbol string, trade_timestamp timestamp")
+    rows = ratelimit.rate_limit_sequential(df, max_requests=4, window_seconds=2).collect()
+    assert {r.uuid: r.admitted for r in rows} == replay(events, 4, 2)
 
 
 def test_whole_table_matches_replay(spark, data_root):

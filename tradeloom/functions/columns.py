@@ -22,7 +22,7 @@ FLOAT_TEXT = (
 # Integer text accepted for a trade time: optional sign and digits with
 # single underscores between them; surrounding white space allowed.
 INT_TEXT = rf"(?U)^{_WS}*[+-]?{_DIGITS}{_WS}*$"
-UUID_TEXT = r"^[0-9a-f]{32}$"
+CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
 
 def col_of(c) -> Column:
@@ -77,20 +77,15 @@ def canonical_uuid(c) -> Column:
     """UUID text in canonical lower-case 8-4-4-4-12 form, or null if not a UUID.
 
     Case and surrounding white space do not matter; braces, hyphens and a
-    ``urn:uuid:`` prefix are accepted as in common UUID parsers.
+    ``urn:uuid:`` prefix are accepted as in common UUID parsers. Text that
+    is already canonical takes a single cheap pattern test.
     """
-    s = F.lower(strip_ws(col_of(c)))
-    s = F.regexp_replace(s, r"^(urn:)?(uuid:)?", "")
-    s = F.regexp_replace(s, r"^\{(.*)\}$", "$1")
-    s = F.regexp_replace(s, "-", "")
-    return F.when(
-        s.rlike(UUID_TEXT),
-        F.concat_ws(
-            "-",
-            F.substring(s, 1, 8), F.substring(s, 9, 4), F.substring(s, 13, 4),
-            F.substring(s, 17, 4), F.substring(s, 21, 12),
-        ),
-    )
+    low = F.lower(col_of(c))
+    bare = F.regexp_replace(low, rf"(?U)^[\s\x{{1c}}-\x{{1f}}{{]+|[\s\x{{1c}}-\x{{1f}}}}]+$|urn:|uuid:|-", "")
+    spaced = F.regexp_replace(bare, r"^([0-9a-f]{8})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{4})([0-9a-f]{12})$",
+                              "$1-$2-$3-$4-$5")
+    checked = F.nullif(F.regexp_extract(spaced, CANONICAL_UUID, 0), F.lit(""))
+    return F.when(low.rlike(CANONICAL_UUID), low).otherwise(checked)
 
 
 def conditions_json(c) -> Column:

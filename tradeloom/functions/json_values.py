@@ -24,8 +24,20 @@ def parse(text) -> Column:
 
 def kind(v) -> Column:
     """Kind of a parsed value: OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON null),
-    or a number kind (BIGINT, DECIMAL, DOUBLE, ...); null for SQL NULL."""
-    return F.regexp_extract(F.schema_of_variant(col_of(v)), r"^([A-Z]+)", 1)
+    or a number kind (BIGINT, DECIMAL, DOUBLE, ...); null for SQL NULL.
+
+    Cheap for scalars; for containers prefer ``is_array`` / ``is_object``,
+    which do not render a whole nested schema.
+    """
+    return F.substring_index(F.substring_index(F.schema_of_variant(col_of(v)), "<", 1), "(", 1)
+
+
+def is_array(v) -> Column:
+    return elements(v).isNotNull()
+
+
+def is_object(v) -> Column:
+    return members(v).isNotNull()
 
 
 def is_number(k: Column) -> Column:

@@ -26,12 +26,6 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     return frames.withColumn("doc", J.parse("raw"))
 
 
-def is_envelope(doc="doc") -> Column:
-    """An object holding both keys ``data`` and ``type`` (pings and notices are not)."""
-    d = J.col_of(doc) if not isinstance(doc, str) else F.col(doc)
-    return (J.kind(d) == "OBJECT") & J.has_field(d, "data") & J.has_field(d, "type")
-
-
 def _number_like(k: Column) -> Column:
     return J.is_number(k) | (k == "BOOLEAN")
 
@@ -41,14 +35,16 @@ def _whole_number(k: Column) -> Column:
 
 
 def _conforming_trade(e: Column) -> Column:
+    """An object whose p and v are numbers, s a string, t a whole number and c
+    absent, null or an array of strings and nulls (only objects have fields,
+    so the field tests also check that ``e`` is an object)."""
     c = J.field(e, "c")
+    c_items = J.elements(c)
     c_ok = c.isNull() | (J.kind(c) == "VOID") | (
-        (J.kind(c) == "ARRAY")
-        & F.forall(J.elements(c), lambda x: J.kind(x).isin("STRING", "VOID"))
+        c_items.isNotNull() & F.forall(c_items, lambda x: J.kind(x).isin("STRING", "VOID"))
     )
     return (
-        (J.kind(e) == "OBJECT")
-        & F.coalesce(_number_like(J.kind(J.field(e, "p"))), F.lit(False))
+        F.coalesce(_number_like(J.kind(J.field(e, "p"))), F.lit(False))
         & F.coalesce(J.kind(J.field(e, "s")) == "STRING", F.lit(False))
         & F.coalesce(_whole_number(J.kind(J.field(e, "t"))), F.lit(False))
         & F.coalesce(_number_like(J.kind(J.field(e, "v"))), F.lit(False))
@@ -56,18 +52,6 @@ def _conforming_trade(e: Column) -> Column:
     )
 
 
-def conforms(doc="doc") -> Column:
-    """The strict gate: ``data`` an array of well-typed trades, ``type`` a string."""
-    d = F.col(doc) if isinstance(doc, str) else doc
-    data = J.field(d, "data")
-    return F.coalesce(
-        (J.kind(data) == "ARRAY")
-        & (J.kind(J.field(d, "type")) == "STRING")
-        & F.forall(J.elements(data), _conforming_trade),
-        F.lit(False),
-    )
-
-
 def _typed_number(v: Column) -> Column:
     return F.when(J.kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double")).otherwise(
         F.try_variant_get(v, "$", "double")
@@ -91,35 +75,42 @@ def _typed_trade(e: Column) -> Column:
     )
 
 
-def envelope_columns(doc="doc") -> list[Column]:
-    """``data`` and ``type`` of a conforming envelope, typed for the encoder."""
-    d = F.col(doc) if isinstance(doc, str) else doc
-    return [
-        F.transform(J.elements(J.field(d, "data")), _typed_trade).alias("data"),
-        F.try_variant_get(J.field(d, "type"), "$", "string").alias("type"),
-    ]
-
+def staged_frames(frames: DataFrame) -> DataFrame:
+    """Frames with ``doc``, ``stage`` (null for frames that get published) and
+    the envelope parts ``_data`` / ``_type`` / ``_items``.
 
-def frame_stage(doc="doc") -> Column:
-    """The first publishing stage a frame fails, or null when it is published."""
-    d = F.col(doc) if isinstance(doc, str) else doc
-    return (
-        F.when(d.isNull(), F.lit(STAGE_NOT_JSON))
-        .when(~is_envelope(d), F.lit(STAGE_NO_ENVELOPE))
-        .when(~conforms(d), F.lit(STAGE_SCHEMA))
+    Each part is its own projection, so it is computed once per frame.
+    """
+    parsed = parse_frames(frames)
+    parts = parsed.withColumn("_data", J.field("doc", "data")).withColumn("_type", J.field("doc", "type"))
+    parts = parts.withColumn("_items", J.elements("_data"))
+    conforming = F.coalesce(
+        F.col("_items").isNotNull()
+        & (J.kind("_type") == "STRING")
+        & F.forall("_items", _conforming_trade),
+        F.lit(False),
     )
+    stage = (
+        F.when(F.col("doc").isNull(), F.lit(STAGE_NOT_JSON))
+        .when(F.col("_data").isNull() | F.col("_type").isNull(), F.lit(STAGE_NO_ENVELOPE))
+        .when(~conforming, F.lit(STAGE_SCHEMA))
+    )
+    return parts.withColumn("stage", stage)
 
 
-def staged_frames(frames: DataFrame) -> DataFrame:
-    """Frames with ``doc`` and ``stage`` (null for frames that get published)."""
-    return parse_frames(frames).withColumn("stage", frame_stage("doc"))
+def envelope_columns() -> list[Column]:
+    """``data`` and ``type`` of a conforming staged frame, typed for the encoder."""
+    return [
+        F.transform("_items", _typed_trade).alias("data"),
+        F.try_variant_get("_type", "$", "string").alias("type"),
+    ]
 
 
 def conform_envelopes(frames: DataFrame) -> DataFrame:
     """Published frames as typed envelopes: frame columns plus ``data`` and ``type``."""
     staged = staged_frames(frames)
     keep = [c for c in frames.columns]
-    return staged.where(F.col("stage").isNull()).select(*keep, *envelope_columns("doc"))
+    return staged.where(F.col("stage").isNull()).select(*keep, *envelope_columns())
 
 
 def frame_quarantine(frames: DataFrame) -> DataFrame:

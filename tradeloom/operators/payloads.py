@@ -16,22 +16,11 @@ from pyspark.sql import types as T
 
 from tradeloom import schemas
 from tradeloom.functions import json_values as J
-from tradeloom.functions.avro_codec import encode_message, try_decode_message
+from tradeloom.functions.avro_codec import decode_column, encode_column
 from tradeloom.session import ship_package
 
 STATUS_OK = "ok"
 
-_ARROW_TRADE = pa.struct(
-    [
-        pa.field("c", pa.list_(pa.string())),
-        pa.field("p", pa.float64()),
-        pa.field("s", pa.string()),
-        pa.field("t", pa.int64()),
-        pa.field("v", pa.float64()),
-    ]
-)
-_ARROW_DATA = pa.list_(_ARROW_TRADE)
-
 
 class UndecodablePayload(ValueError):
     """Raised in fail-fast mode for the first payload that does not decode."""
@@ -51,25 +40,10 @@ def distinct_records(log: DataFrame, topic: str | None = schemas.TRADE_TOPIC) ->
 def _decode_batches(fail_fast: bool):
     def run(batches):
         for batch in batches:
-            values = batch.column("value").to_pylist()
-            status, data, kind = [], [], []
-            for value in values:
-                message, reason = try_decode_message(value)
-                if message is None:
-                    if fail_fast and reason == "undecodable":
-                        raise UndecodablePayload("payload is not a trade message datum")
-                    status.append(reason)
-                    data.append(None)
-                    kind.append(None)
-                else:
-                    status.append(STATUS_OK)
-                    data.append(message["data"])
-                    kind.append(message["type"])
-            columns = list(batch.columns) + [
-                pa.array(status, pa.string()),
-                pa.array(data, _ARROW_DATA),
-                pa.array(kind, pa.string()),
-            ]
+            status, data, kind = decode_column(batch.column("value").to_pylist())
+            if fail_fast and "undecodable" in status:
+                raise UndecodablePayload("payload is not a trade message datum")
+            columns = list(batch.columns) + [pa.array(status, pa.string()), data, pa.array(kind, pa.string())]
             names = list(batch.schema.names) + ["avro_status", "data", "type"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -149,9 +123,7 @@ def decode_with_fallback(records: DataFrame) -> DataFrame:
 
 def _encode_batches(batches):
     for batch in batches:
-        data = batch.column("data").to_pylist()
-        kind = batch.column("type").to_pylist()
-        values = [encode_message(d or [], k) for d, k in zip(data, kind)]
+        values = encode_column(batch.column("data"), batch.column("type").to_pylist())
         keep = [batch.column(i) for i, n in enumerate(batch.schema.names) if n not in ("data", "type")]
         names = [n for n in batch.schema.names if n not in ("data", "type")]
         yield pa.RecordBatch.from_arrays(keep + [pa.array(values, pa.binary())], names=names + ["value"])

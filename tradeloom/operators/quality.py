@@ -42,8 +42,20 @@ NOT_OBJECT = "not_object"
 REQUIRED = ("s", "p", "v", "t")
 
 
-def element_reason(e: Column) -> Column:
-    """Why a JSON element is not a valid trade; null when it is valid."""
+def container_kind(v: Column) -> Column:
+    """OBJECT, ARRAY, or the scalar kind of a parsed value, without rendering
+    the nested schema of a container."""
+    return F.when(J.members(v).isNotNull(), F.lit("OBJECT")).when(
+        J.elements(v).isNotNull(), F.lit("ARRAY")
+    ).otherwise(J.kind(v))
+
+
+def element_reason(e: Column, k: Column | None = None) -> Column:
+    """Why a JSON element is not a valid trade; null when it is valid.
+
+    ``k`` is the element's ``container_kind`` when already known.
+    """
+    k = container_kind(e) if k is None else k
     present = F.lit(True)
     for name in REQUIRED:
         present = present & J.has_field(e, name)
@@ -53,7 +65,7 @@ def element_reason(e: Column) -> Column:
         & J.as_long(J.field(e, "t")).isNotNull()
     )
     return (
-        F.when(J.kind(e) != "OBJECT", F.lit(NOT_OBJECT))
+        F.when(k != "OBJECT", F.lit(NOT_OBJECT))
         .when(~present, F.lit(MISSING_KEY))
         .when(~F.coalesce(converts, F.lit(False)), F.lit(BAD_VALUE))
     )
@@ -83,38 +95,48 @@ def coerce_trade(e: Column) -> Column:
 
 def analyze_messages(decoded: DataFrame) -> DataFrame:
     """Per message: ``outcome``, ``n_valid``, ``n_invalid``, ``abort_pos`` and
-    ``elements`` (one struct per element of array ``data``).
+    ``elements`` (one struct per element of array ``data``, with its reason).
 
-    ``decoded`` is the output of ``payloads.decode_with_fallback``.
+    ``decoded`` is the output of ``payloads.decode_with_fallback``. Every
+    intermediate array is its own projection, so each element is classified
+    once.
     """
     fmt = F.col("format")
-    doc = F.col("doc_v")
-    data = J.field(doc, "data")
-    kd = J.kind(data)
-    json_elements = J.elements(data)
+    staged = decoded.withColumn("_data", J.field("doc_v", "data")).withColumn("_els", J.elements("_data"))
+    staged = staged.withColumn("_kinds", F.transform("_els", container_kind)).withColumn(
+        "_kd",
+        F.when(F.col("_els").isNotNull(), F.lit("ARRAY"))
+        .when(J.members("_data").isNotNull(), F.lit("OBJECT"))
+        .otherwise(J.kind("_data")),
+    )
+    staged = staged.withColumn(
+        "_reasons",
+        F.transform(F.arrays_zip("_els", "_kinds"), lambda z: element_reason(z["_els"], z["_kinds"])),
+    )
+    kd = F.col("_kd")
 
     typed_type = schemas.WIRE_TRADE.simpleString()
     avro_items = F.transform(
         F.col("data"),
-        lambda t: F.struct(t.alias("typed"), F.lit(None).cast("variant").alias("json")),
+        lambda t: F.struct(t.alias("typed"), F.lit(None).cast("variant").alias("json"),
+                           F.lit(None).cast("string").alias("reason")),
     )
     json_items = F.transform(
-        json_elements,
-        lambda e: F.struct(F.lit(None).cast(typed_type).alias("typed"), e.alias("json")),
+        F.arrays_zip("_els", "_reasons"),
+        lambda z: F.struct(F.lit(None).cast(typed_type).alias("typed"), z["_els"].alias("json"),
+                           z["_reasons"].alias("reason")),
     )
     items = F.when(fmt == "avro", avro_items).when((fmt == "json") & (kd == "ARRAY"), json_items)
 
-    kinds = F.transform(json_elements, J.kind)
-    abort_at = F.array_position(F.transform(kinds, J.is_scalar_abort), True)
-    n_invalid_array = F.size(F.filter(json_elements, lambda e: element_reason(e).isNotNull()))
-    n_chars = F.length(F.try_variant_get(data, "$", "string"))
-    n_keys = F.size(J.members(data))
+    abort_at = F.array_position(F.transform("_kinds", J.is_scalar_abort), True)
+    n_invalid_array = F.size(F.filter("_reasons", lambda r: r.isNotNull()))
+    n_chars = F.length(F.try_variant_get("_data", "$", "string"))
+    n_keys = F.size(J.members("_data"))
 
-    is_object = (J.kind(doc) == "OBJECT") & J.has_field(doc, "data")
     outcome = (
         F.when(fmt == "avro", F.lit(OK))
         .when(fmt != "json", F.lit(UNDECODABLE))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit(BAD_ENVELOPE))
+        .when(F.col("_data").isNull(), F.lit(BAD_ENVELOPE))
         .when(J.is_scalar_abort(kd), F.lit(ABORTED))
         .when((kd == "ARRAY") & (abort_at > 0), F.lit(ABORTED))
     )
@@ -123,24 +145,27 @@ def analyze_messages(decoded: DataFrame) -> DataFrame:
         .when(kd == "STRING", n_chars)
         .when(kd == "OBJECT", n_keys)
     )
-    json_total = F.when(kd == "ARRAY", F.size(json_elements)).otherwise(json_invalid)
+    json_total = F.when(kd == "ARRAY", F.size("_els")).otherwise(json_invalid)
     n_invalid = F.when(fmt == "avro", F.lit(0)).otherwise(json_invalid)
     n_total = F.when(fmt == "avro", F.size("data")).otherwise(json_total)
 
-    staged = decoded.withColumn("outcome", outcome).withColumn("_n_invalid", n_invalid).withColumn(
-        "_n_total", n_total
+    staged = staged.select(
+        "partition", "offset", "timestamp", "format",
+        outcome.alias("outcome"), n_invalid.alias("_n_invalid"), n_total.alias("_n_total"),
+        F.when(abort_at > 0, abort_at - 1).cast("int").alias("abort_pos"),
+        items.alias("elements"),
     )
     final_outcome = F.coalesce(
         F.col("outcome"), F.when(F.col("_n_invalid") > 0, F.lit(TRADE_ERROR)).otherwise(F.lit(OK))
     )
-    counted = final_outcome.isin(OK, TRADE_ERROR)
+    counted = F.col("outcome").isNull() | F.col("outcome").isin(OK, TRADE_ERROR)
     return staged.select(
         "partition", "offset", "timestamp", "format",
         final_outcome.alias("outcome"),
         F.when(counted, F.col("_n_total") - F.col("_n_invalid")).cast("int").alias("n_valid"),
         F.when(counted, F.col("_n_invalid")).cast("int").alias("n_invalid"),
-        F.when(abort_at > 0, abort_at - 1).cast("int").alias("abort_pos"),
-        items.alias("elements"),
+        "abort_pos",
+        "elements",
     )
 
 
@@ -156,7 +181,7 @@ def message_elements(analyzed: DataFrame) -> DataFrame:
     typed = F.col("item.typed")
     e = F.col("item.json")
     is_typed = typed.isNotNull()
-    reason = F.when(is_typed, F.lit(None).cast("string")).otherwise(element_reason(e))
+    reason = F.col("item.reason")
     coerced = coerce_trade(e)
     return exploded.select(
         "partition", "offset", F.col("pos").cast("int").alias("pos"), "outcome",

@@ -19,9 +19,13 @@ def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.frames(spark, tables_dir).select("frame_id", "received_at", "raw")
 
 
+def frames_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.spread(read_frames(spark, tables_dir))
+
+
 def published_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     allow_duplicate_json_keys(spark)
-    return envelopes.conform_envelopes(read_frames(spark, tables_dir))
+    return envelopes.conform_envelopes(frames_to_parse(spark, tables_dir))
 
 
 def publish_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def publish_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frame_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames that are not published, with the stage that stopped each."""
     allow_duplicate_json_keys(spark)
-    return envelopes.frame_quarantine(read_frames(spark, tables_dir))
+    return envelopes.frame_quarantine(frames_to_parse(spark, tables_dir))
 
 
 def frames_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def frames_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade frames delivered again with the same text, and the first delivery."""
     allow_duplicate_json_keys(spark)
-    frames = read_frames(spark, tables_dir)
+    frames = frames_to_parse(spark, tables_dir)
     doc = J.parse("raw")
     trade_frames = frames.where((J.kind(doc) == "OBJECT") & J.has_field(doc, "data"))
     return logstats.duplicate_frames(trade_frames)

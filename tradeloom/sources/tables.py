@@ -49,6 +49,17 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     return read_table_stream(spark, tables_dir, name, max_files_per_trigger, glob=f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split batch input (say, one large row group) over all
+    cores before heavy per-row work. Inputs that already have enough splits,
+    as any large table does, are left alone, so this never adds a shuffle
+    at scale."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ws_frames")
 

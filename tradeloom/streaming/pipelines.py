@@ -58,7 +58,7 @@ def publish_pipeline(frames_stream: DataFrame, out_dir: str, checkpoint: str,
     allow_duplicate_json_keys(frames_stream.sparkSession)
     staged = envelopes.staged_frames(frames_stream).select(
         "frame_id", "stage",
-        *[F.when(F.col("stage").isNull(), c) for c in envelopes.envelope_columns("doc")],
+        *[F.when(F.col("stage").isNull(), c) for c in envelopes.envelope_columns()],
     ).toDF("frame_id", "stage", "data", "type")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
