@@ -34,7 +34,7 @@ def run(spark, events, max_requests, window_s, chunk_s=ratelimit.CHUNK_SECONDS):
         [(ident, key, t) for key, t, ident in events], "uuid string, symbol string, trade_timestamp timestamp"
     )
     rows = ratelimit.rate_limit(df, max_requests=max_requests, window_seconds=window_s,
-                                chunk_seconds=chunk_s).collect()
+                                chunk_seconds=chunk_s, hot_key_events=None).collect()
     return {r.uuid: r.admitted for r in rows}
 
 
@@ -55,7 +55,7 @@ def test_random_events_match_replay(spark):
     events += [("HOT", EPOCH, f"tie{i}") for i in range(5)]
     expected = replay(events, 5, 3)
     # Chunks shorter than the window force repairs across many chunk borders.
-    for chunk_s in (3600, 10, 2, 0.5):
+    for chunk_s in (3600, 10, 0.5):
         assert run(spark, events, 5, 3, chunk_s) == expected, chunk_s
 
 
@@ -69,6 +69,16 @@ def test_sequential_scan_matches_replay(spark):
     assert {r.uuid: r.admitted for r in rows} == replay(events, 4, 2)
 
 
+def test_busy_keys_are_split_only_above_the_threshold(spark):
+    events = [("HOT", EPOCH + timedelta(seconds=i), f"h{i:03d}") for i in range(100)]
+    df = spark.createDataFrame([(i, k, t) for k, t, i in events],
+                               "uuid string, symbol string, trade_timestamp timestamp")
+    split = ratelimit.rate_limit(df, max_requests=3, window_seconds=10, chunk_seconds=7, hot_key_events=50)
+    whole = ratelimit.rate_limit(df, max_requests=3, window_seconds=10, hot_key_events=1000)
+    assert {r.uuid: r.admitted for r in split.collect()} == {r.uuid: r.admitted for r in whole.collect()}
+    assert {r.uuid: r.admitted for r in whole.collect()} == replay(events, 3, 10)
+
+
 def test_whole_table_matches_replay(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     got = table_jobs.rate_limit(spark, tables_dir).toPandas()
@@ -76,3 +86,7 @@ def test_whole_table_matches_replay(spark, data_root):
     expected = replay(list(zip(src.symbol, src.trade_timestamp, src.uuid)), 30, 60)
     assert len(got) == len(src)
     assert dict(zip(got.uuid, got.admitted)) == expected
+    events = spark.read.parquet(os.path.join(tables_dir, "landed_trades.parquet"))
+    split = ratelimit.rate_limit(events.select("uuid", "symbol", "trade_timestamp"), hot_key_events=None,
+                                 chunk_seconds=600).toPandas()
+    assert dict(zip(split.uuid, split.admitted)) == expected

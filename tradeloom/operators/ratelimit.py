@@ -2,25 +2,24 @@
 in any window of ``window`` seconds; refused events use no quota.
 
 Each decision depends on the earlier decisions of the same key, so a plain
-windowed count is wrong. A single key may also hold a large share of all
-events, so the scan is split in time as well as by key:
-
-1. **Speculate.** Events are hash-partitioned by (key, time chunk), sorted
-   within partitions and streamed through ``mapInArrow``. Every chunk is
-   decided as if it started with no admitted events; its final state (the
-   admitted times still inside the window, at most ``max_requests``) is
-   emitted as a summary row.
-2. **Repair.** Each chunk is decided again, starting from the final state
-   of the key's previous chunk, side by side with the speculative run. As
-   soon as both runs hold the same state they make the same decisions, so
-   the rest of the chunk keeps its speculative decisions.
-3. **Repeat** step 2 while a chunk's true final state differs from the
-   state its successor started from. The first chunk of a key starts empty,
-   so every pass fixes at least one more chunk; in practice one pass
-   suffices, because the state is forgotten after one window.
-
-All passes run in parallel over (key, chunk). Memory per task is the state
-of one chunk; nothing is collected to the driver. The result is exact.
+windowed count is wrong. Keys are scanned in parallel: events are
+hash-partitioned by key, sorted within partitions (Spark's sort spills) and
+streamed through ``mapInArrow``, holding only the admitted times still
+inside the window (at most ``max_requests``).
+
+When one key holds more events than one task should scan
+(``hot_key_events``), the scan is split in time as well, and stays exact:
+
+1. **Speculate.** Each (key, time chunk) is decided as if it started with
+   no admitted events; only its final state is kept (a few values).
+2. **Decide.** Each chunk is decided again from the final state of the
+   key's previous chunk, all chunks in parallel.
+3. **Repeat** step 2 while some chunk ends in a different state than the
+   one its successor started from. The first chunk of a key starts empty,
+   so every pass settles at least one more chunk; usually the first pass
+   already agrees, because the state is forgotten one window later.
+
+Nothing is collected to the driver except one row of key statistics.
 """
 
 from __future__ import annotations
@@ -63,18 +62,6 @@ def _admit_one(t: int, recent: deque, max_requests: int, window_us: int) -> bool
     return False
 
 
-def _runs(keys: list, chunks: list):
-    """(start, stop) index ranges of equal (key, chunk) within one batch."""
-    n = len(keys)
-    start = 0
-    while start < n:
-        stop = start + 1
-        while stop < n and keys[stop] == keys[start] and chunks[stop] == chunks[start]:
-            stop += 1
-        yield start, stop
-        start = stop
-
-
 def _summary_batch(schema: pa.Schema, key_col: str, rows: list) -> pa.RecordBatch:
     """Summary rows: key, chunk, final state; every other column null."""
     columns = []
@@ -92,92 +79,53 @@ def _summary_batch(schema: pa.Schema, key_col: str, rows: list) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _speculate(key_col: str, max_requests: int, window_us: int, out_schema: pa.Schema):
+def _chunk_scan(key_col: str, max_requests: int, window_us: int, out_schema: pa.Schema,
+                event_names: list | None):
+    """Decide each (key, chunk) from the state carried by its header row
+    (``_in``; empty without a header) and emit one summary row per chunk with
+    its final state. With ``event_names`` the events and their decisions are
+    emitted too; without, only the summaries."""
     def run(batches):
         current = None
         recent: deque = deque()
-        for batch in batches:
-            keys = batch.column(key_col).to_pylist()
-            chunks = batch.column("_chunk").to_pylist()
-            times = batch.column("_t").to_pylist()
-            decisions = []
-            finished = []
-            for start, stop in _runs(keys, chunks):
-                ident = (keys[start], chunks[start])
-                if ident != current:
-                    if current is not None:
-                        finished.append((current[0], current[1], list(recent)))
-                    current, recent = ident, deque()
-                decisions.extend(admit(times[start:stop], recent, max_requests, window_us))
-            n = len(keys)
-            cols = list(batch.columns) + [
-                pa.array(decisions, pa.bool_()), pa.nulls(n, pa.list_(pa.int64())), pa.array([False] * n),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
-            if finished:
-                yield _summary_batch(out_schema, key_col, finished)
-        if current is not None:
-            yield _summary_batch(out_schema, key_col, [(current[0], current[1], list(recent))])
-
-    return run
-
-
-def _repair(key_col: str, max_requests: int, window_us: int, out_schema: pa.Schema, event_names: list):
-    """Decide each chunk from its incoming state; once the state equals the
-    speculative run's, keep the speculative decisions.
-
-    Each chunk arrives led by a header row (``_header``) that carries the
-    chunk's incoming state ``_in`` and its speculative final state
-    ``_spec_end``.
-    """
-    def run(batches):
-        current = None
-        true_q: deque = deque()
-        spec_q: deque = deque()
-        converged = True
-        chunk_spec_end = None
         for batch in batches:
             keys = batch.column(key_col).to_pylist()
             chunks = batch.column("_chunk").to_pylist()
             headers = batch.column("_header").to_pylist()
             times = batch.column("_t").to_pylist()
-            spec = batch.column("_spec").to_pylist()
             incoming = batch.column("_in").to_pylist()
-            spec_end = batch.column("_spec_end").to_pylist()
             keep, decisions, finished = [], [], []
             for i in range(len(keys)):
-                if headers[i]:
+                ident = (keys[i], chunks[i])
+                if ident != current:
                     if current is not None:
-                        finished.append((current[0], current[1], chunk_spec_end if converged else list(true_q)))
-                    current = (keys[i], chunks[i])
-                    true_q = deque(incoming[i] or [])
-                    spec_q = deque()
-                    converged = not true_q
-                    chunk_spec_end = spec_end[i]
+                        finished.append((current[0], current[1], list(recent)))
+                    current, recent = ident, deque()
+                if headers[i]:
+                    recent = deque(incoming[i] or [])
                     continue
                 keep.append(i)
-                if converged:
-                    decisions.append(spec[i])
-                    continue
-                decisions.append(_admit_one(times[i], true_q, max_requests, window_us))
-                _admit_one(times[i], spec_q, max_requests, window_us)
-                if true_q == spec_q:
-                    converged = True
-            events = batch.select(event_names).take(pa.array(keep, pa.int64()))
-            cols = list(events.columns) + [
-                pa.array(decisions, pa.bool_()), pa.nulls(len(keep), pa.list_(pa.int64())),
-                pa.array([False] * len(keep)),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
+                decisions.append(_admit_one(times[i], recent, max_requests, window_us))
+            if event_names is not None and keep:
+                events = batch.select(event_names).take(pa.array(keep, pa.int64()))
+                n = len(keep)
+                cols = list(events.columns) + [
+                    pa.array(decisions, pa.bool_()), pa.nulls(n, pa.list_(pa.int64())), pa.array([False] * n),
+                ]
+                yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
             if finished:
                 yield _summary_batch(out_schema, key_col, finished)
         if current is not None:
-            yield _summary_batch(out_schema, key_col,
-                                 [(current[0], current[1], chunk_spec_end if converged else list(true_q))])
+            yield _summary_batch(out_schema, key_col, [(current[0], current[1], list(recent))])
 
     return run
 
 
+def _nullable(fields) -> list:
+    """The same fields, all nullable: summary rows leave event columns empty."""
+    return [T.StructField(f.name, f.dataType, True) for f in fields]
+
+
 def _same_chunk(key: str, left: str, right: str):
     """Join condition on (key, chunk) that also matches null keys."""
     return F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) & (
@@ -192,67 +140,84 @@ def _persist(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+HOT_KEY_EVENTS = 2_000_000
+
+
 def rate_limit(events: DataFrame, key: str = "symbol", time_col: str = "trade_timestamp",
                tie_breaker: str = "uuid", max_requests: int = MAX_REQUESTS,
                window_seconds: float = WINDOW_SECONDS, chunk_seconds: float = CHUNK_SECONDS,
-               partitions: int | None = None) -> DataFrame:
+               hot_key_events: int | None = HOT_KEY_EVENTS, partitions: int | None = None) -> DataFrame:
     """Add ``admitted`` to every event; events are taken per key in order of
-    (time, tie breaker)."""
+    (time, tie breaker).
+
+    Keys are split into time chunks only when the busiest key has more than
+    ``hot_key_events`` events (``None`` always splits).
+    """
+    if hot_key_events is not None:
+        busiest = events.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+        if busiest <= hot_key_events:
+            return rate_limit_sequential(events, key, time_col, tie_breaker, max_requests, window_seconds,
+                                         partitions)
+    return rate_limit_chunked(events, key, time_col, tie_breaker, max_requests, window_seconds,
+                              chunk_seconds, partitions)
+
+
+def rate_limit_chunked(events: DataFrame, key: str = "symbol", time_col: str = "trade_timestamp",
+                       tie_breaker: str = "uuid", max_requests: int = MAX_REQUESTS,
+                       window_seconds: float = WINDOW_SECONDS, chunk_seconds: float = CHUNK_SECONDS,
+                       partitions: int | None = None) -> DataFrame:
+    """The time-split scan: exact, and parallel within a key."""
     ship_package()
     window_us = int(round(window_seconds * 1_000_000))
     chunk_us = int(round(chunk_seconds * 1_000_000))
     staged = events.withColumn("_t", F.unix_micros(F.col(time_col))).withColumn(
         "_chunk", F.floor(F.col("_t") / chunk_us).cast("long")
-    )
+    ).withColumn("_header", F.lit(False)).withColumn("_in", F.lit(None).cast("array<long>"))
+    event_names = staged.columns
     parts = [key, "_chunk"]
 
     def arrange(df: DataFrame) -> DataFrame:
         df = df.repartition(partitions, *parts) if partitions else df.repartition(*parts)
         return df.sortWithinPartitions(key, "_chunk", "_t", tie_breaker)
 
-    staged = arrange(staged)
-    spec_schema = T.StructType(staged.schema.fields + [
-        T.StructField("_spec", T.BooleanType(), True),
+    summary_schema = T.StructType([
+        T.StructField(key, staged.schema[key].dataType, True),
+        T.StructField("_chunk", T.LongType(), True),
         T.StructField("_end", T.ArrayType(T.LongType()), True),
         T.StructField("_summary", T.BooleanType(), True),
     ])
-    speculated = _persist(
-        staged.mapInArrow(_speculate(key, max_requests, window_us, _arrow_schema(spec_schema)), spec_schema),
-        "speculate",
-    )
-    rows = speculated.where(~F.col("_summary")).drop("_end", "_summary").withColumn("_header", F.lit(False))
-    event_names = rows.columns
-    spec_ends = speculated.where(F.col("_summary")).select(key, "_chunk", F.col("_end").alias("_spec_end"))
-    out_schema = T.StructType([f for f in rows.schema.fields] + [
+    out_schema = T.StructType(_nullable(staged.schema.fields) + [
         T.StructField("_final", T.BooleanType(), True),
         T.StructField("_end", T.ArrayType(T.LongType()), True),
         T.StructField("_summary", T.BooleanType(), True),
     ])
-    arrow_out = _arrow_schema(out_schema)
+    ends = _persist(
+        arrange(staged).mapInArrow(
+            _chunk_scan(key, max_requests, window_us, _arrow_schema(summary_schema), None), summary_schema
+        ),
+        "speculate",
+    ).select(key, "_chunk", "_end")
 
-    ends = spec_ends.withColumnRenamed("_spec_end", "_end")
     for _ in range(MAX_REPAIR_PASSES):
         order = Window.partitionBy(key).orderBy("_chunk")
-        lagged = ends.select(key, "_chunk", F.lag("_end").over(order).alias("_in")).alias("a")
-        headers = lagged.join(spec_ends.alias("b"), _same_chunk(key, "a", "b")).select(
-            F.col(f"a.{key}").alias(key), F.col("a._chunk").alias("_chunk"),
-            F.lit(-(2 ** 63)).cast("long").alias("_t"), F.lit(True).alias("_header"),
-            "a._in", "b._spec_end",
+        headers = ends.select(
+            key, "_chunk", F.lit(-(2 ** 63)).cast("long").alias("_t"), F.lit(True).alias("_header"),
+            F.lag("_end").over(order).alias("_in"),
         )
-        stream = rows.withColumn("_in", F.lit(None).cast("array<long>")).withColumn(
-            "_spec_end", F.lit(None).cast("array<long>")
-        ).unionByName(headers, allowMissingColumns=True)
-        repaired = _persist(
-            arrange(stream).mapInArrow(_repair(key, max_requests, window_us, arrow_out, event_names), out_schema),
-            "repair",
+        stream = staged.unionByName(headers, allowMissingColumns=True)
+        decided = _persist(
+            arrange(stream).mapInArrow(
+                _chunk_scan(key, max_requests, window_us, _arrow_schema(out_schema), event_names), out_schema
+            ),
+            "decide",
         )
-        new_ends = repaired.where(F.col("_summary")).select(key, "_chunk", "_end")
+        new_ends = decided.where(F.col("_summary")).select(key, "_chunk", "_end")
         changed = new_ends.alias("n").join(ends.alias("o"), _same_chunk(key, "n", "o")).where(
             ~F.col("n._end").eqNullSafe(F.col("o._end"))
         )
         if changed.limit(1).count() == 0:
-            result = repaired.where(~F.col("_summary")).withColumn("admitted", F.col("_final"))
-            return result.drop("_t", "_chunk", "_spec", "_header", "_final", "_end", "_summary")
+            result = decided.where(~F.col("_summary")).withColumn("admitted", F.col("_final"))
+            return result.drop("_t", "_chunk", "_header", "_in", "_final", "_end", "_summary")
         ends = new_ends
     return rate_limit_sequential(events, key, time_col, tie_breaker, max_requests, window_seconds, partitions)
 
