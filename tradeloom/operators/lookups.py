@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.columns import canonical_uuid
 from tradeloom.operators import keyed
 from tradeloom.operators.joins import semi_join
+from tradeloom.operators.ranking import global_row_number
 
 
 def latest_trades(resolved: DataFrame, symbol: str, n: int = 100) -> DataFrame:
@@ -96,18 +97,22 @@ AVERAGE_COLUMNS = ["uuid", "symbol", "price_volume_multiply", "ingest_timestamp"
 
 
 def averages_by_symbol(averages: DataFrame, symbol: str) -> DataFrame:
-    """A symbol's stored averages, newest write first (ties by id)."""
-    rows = averages.where(F.col("symbol") == F.lit(symbol))
-    w = Window.orderBy(F.col("ingest_timestamp").desc(), F.col("uuid").asc())
-    return rows.select(F.row_number().over(w).alias("rank"), *AVERAGE_COLUMNS)
+    """A symbol's stored averages, newest write first (ties by id).
+
+    The rank is computed over range partitions, so a symbol's whole history
+    never has to fit one task.
+    """
+    rows = averages.where(F.col("symbol") == F.lit(symbol)).select(*AVERAGE_COLUMNS)
+    ranked = global_row_number(rows, [F.col("ingest_timestamp").desc(), F.col("uuid").asc()])
+    return ranked.select("rank", *AVERAGE_COLUMNS)
 
 
 def averages_by_uuid(averages: DataFrame, window_id: str) -> DataFrame:
     """All stored values of one window, newest first."""
     key = canonical_uuid(F.lit(window_id))
-    rows = averages.where(canonical_uuid("uuid") == key)
-    w = Window.orderBy(F.col("ingest_timestamp").desc())
-    return rows.select(F.row_number().over(w).alias("rank"), *AVERAGE_COLUMNS)
+    rows = averages.where(canonical_uuid("uuid") == key).select(*AVERAGE_COLUMNS)
+    ranked = global_row_number(rows, [F.col("ingest_timestamp").desc()])
+    return ranked.select("rank", *AVERAGE_COLUMNS)
 
 
 def averages_latest_per_uuid(averages: DataFrame) -> DataFrame:

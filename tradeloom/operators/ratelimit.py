@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeloom.session import new_run_dir, ship_package
+from tradeloom.session import ship_package
+from tradeloom.sources.sinks import materialize
 
 MAX_REQUESTS = 30
 WINDOW_SECONDS = 60
@@ -134,10 +135,7 @@ def _same_chunk(key: str, left: str, right: str):
 
 
 def _persist(df: DataFrame, label: str) -> DataFrame:
-    """Cut lineage by writing to the session's shared folder (survives lost executors)."""
-    path = new_run_dir(df.sparkSession, f"ratelimit-{label}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize(df, f"ratelimit-{label}")
 
 
 HOT_KEY_EVENTS = 2_000_000

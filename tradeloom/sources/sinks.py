@@ -61,3 +61,14 @@ def log_sink(values: DataFrame, folder: str, batch_id: int, topic: str) -> None:
         *[c for c in values.columns if c not in ("value",)],
     )
     write_batch(rows, folder, batch_id)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the session's shared folder and read
+    it back: cuts the lineage (a lost executor does not recompute upstream
+    stages) and lets several later steps reuse one result."""
+    from tradeloom.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
