@@ -31,6 +31,7 @@ CASES = [
     ("log_offset_gaps", table_jobs.log_offset_gaps, oracles.LOG_OFFSET_GAPS_SQL),
     ("redelivered_log_rows", table_jobs.redelivered_log_rows, oracles.REDELIVERED_LOG_ROWS_SQL),
     ("duplicate_messages", table_jobs.duplicate_messages, oracles.DUPLICATE_MESSAGES_SQL),
+    ("trade_gaps", table_jobs.trade_gaps, oracles.TRADE_GAPS_SQL),
 ]
 
 

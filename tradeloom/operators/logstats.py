@@ -1,8 +1,8 @@
 """Health reports over the landed message log and the feed frames:
 progress per partition, offset gaps, repeated landings and repeated payloads.
 
-No report sorts a whole log partition in one task: offset gaps are found
-within fixed offset ranges and then across range boundaries, and repeated
+No report sorts a whole log partition (or symbol) in one task: gaps are
+found within fixed value ranges and then across range boundaries, and repeated
 payloads are grouped by a digest before the (few) candidates are compared
 byte for byte.
 """
@@ -34,24 +34,46 @@ def log_progress(log: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_gaps(values: DataFrame, groups: list[str], value: str, bucket_width: int, keep) -> DataFrame:
+    """Pairs of consecutive distinct ``value``s per group, (``lo``, ``hi``), kept
+    where ``keep(lo, hi)`` holds.
+
+    Values are cut into buckets of ``bucket_width`` so no task has to order a
+    whole group: neighbours are found within each bucket, then across the
+    borders of consecutive non-empty buckets (one row per bucket).
+    """
+    distinct = values.select(*groups, value).distinct().withColumn(
+        "_bucket", F.floor(F.col(value) / bucket_width)
+    )
+    w = Window.partitionBy(*groups, "_bucket").orderBy(value)
+    inner = distinct.withColumn("_next", F.lead(value).over(w)).where(F.col("_next").isNotNull()).select(
+        *groups, F.col(value).alias("lo"), F.col("_next").alias("hi")
+    )
+    bounds = distinct.groupBy(*groups, "_bucket").agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
+    wb = Window.partitionBy(*groups).orderBy("_bucket")
+    outer = bounds.withColumn("_next_min", F.lead("_min").over(wb)).where(F.col("_next_min").isNotNull()).select(
+        *groups, F.col("_max").alias("lo"), F.col("_next_min").alias("hi")
+    )
+    pairs = inner.unionByName(outer)
+    return pairs.where(keep(F.col("lo"), F.col("hi")))
+
+
 def log_offset_gaps(log: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
     """Maximal runs of missing offsets strictly inside each partition's span."""
-    offsets = log.select(*PART, "offset").distinct().withColumn(
-        "_range", F.floor(F.col("offset") / offset_range)
+    gaps = neighbour_gaps(log, PART, "offset", offset_range, lambda lo, hi: hi > lo + 1)
+    return gaps.select(*PART, (F.col("lo") + 1).alias("gap_start"), (F.col("hi") - 1).alias("gap_end"),
+                       (F.col("hi") - F.col("lo") - 1).alias("missing"))
+
+
+def trade_gaps(writes: DataFrame, min_gap_ms: int = 300_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per symbol, stretches of trade time longer than ``min_gap_ms`` with no
+    stored trade: the trade times around the silence and its length."""
+    times = writes.select("symbol", F.unix_millis("trade_timestamp").alias("t"))
+    gaps = neighbour_gaps(times, ["symbol"], "t", bucket_ms, lambda lo, hi: hi - lo > min_gap_ms)
+    return gaps.select(
+        "symbol", F.timestamp_millis("lo").alias("last_before"), F.timestamp_millis("hi").alias("first_after"),
+        (F.col("hi") - F.col("lo")).alias("gap_ms"),
     )
-    # Gaps between neighbours within one offset range.
-    w = Window.partitionBy(*PART, "_range").orderBy("offset")
-    inner = offsets.withColumn("_next", F.lead("offset").over(w)).where(
-        F.col("_next") > F.col("offset") + 1
-    ).select(*PART, (F.col("offset") + 1).alias("gap_start"), (F.col("_next") - 1).alias("gap_end"))
-    # Gaps across range boundaries: from each range's last offset to the next range's first.
-    bounds = offsets.groupBy(*PART, "_range").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    wb = Window.partitionBy(*PART).orderBy("_range")
-    outer = bounds.withColumn("_next_lo", F.lead("lo").over(wb)).where(
-        F.col("_next_lo") > F.col("hi") + 1
-    ).select(*PART, (F.col("hi") + 1).alias("gap_start"), (F.col("_next_lo") - 1).alias("gap_end"))
-    gaps = inner.unionByName(outer)
-    return gaps.select(*PART, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing"))
 
 
 def redelivered_log_rows(log: DataFrame) -> DataFrame:

@@ -177,6 +177,16 @@ SELECT "partition", "offset", op AS original_partition, oo AS original_offset FR
 """
 
 
+TRADE_GAPS_SQL = """
+SELECT symbol, last_before, first_after, epoch_ms(first_after) - epoch_ms(last_before) AS gap_ms
+FROM (
+  SELECT symbol, trade_timestamp AS last_before,
+         lead(trade_timestamp) OVER (PARTITION BY symbol ORDER BY trade_timestamp) AS first_after
+  FROM (SELECT DISTINCT symbol, trade_timestamp FROM landed_trades))
+WHERE epoch_ms(first_after) - epoch_ms(last_before) > 300000
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -200,4 +210,5 @@ def reference_sql() -> dict[str, str]:
         "log_offset_gaps": LOG_OFFSET_GAPS_SQL,
         "redelivered_log_rows": REDELIVERED_LOG_ROWS_SQL,
         "duplicate_messages": DUPLICATE_MESSAGES_SQL,
+        "trade_gaps": TRADE_GAPS_SQL,
     }

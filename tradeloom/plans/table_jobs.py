@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators import history, keyed, logstats, lookups, ratelimit, watchlist, windows
+from tradeloom.operators import history, keyed, logstats, lookups, payloads, ratelimit, watchlist, windows
 from tradeloom.plans.log_jobs import trade_records
 from tradeloom.sources import tables
 
@@ -158,6 +158,21 @@ def log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logstats.log_offset_gaps(tables.log(spark, tables_dir))
 
 
+def trade_gaps(spark: SparkSession, tables_dir: str, min_gap_ms: int = 300_000) -> DataFrame:
+    """Silences in a symbol's stored trades longer than ``min_gap_ms``."""
+    return logstats.trade_gaps(writes(spark, tables_dir), min_gap_ms)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of record time and reason, how many trade-topic records the
+    ingest quarantines: a rising count means a producer sends bad payloads."""
+    q = payloads.log_quarantine(trade_records(spark, tables_dir))
+    return q.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("partition").alias("partitions"),
+    )
+
+
 def redelivered_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logstats.redelivered_log_rows(tables.log(spark, tables_dir))
 

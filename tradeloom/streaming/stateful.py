@@ -216,6 +216,7 @@ def window_average_stream(writes_stream: DataFrame, out_dir: str, checkpoint: st
     length_us = WINDOW_SECONDS * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("symbol", "ingest_timestamp", "trade_timestamp", "price", "volume").persist()
         prev_state = sinks.read_batches(spark, state_dir)
         prev_open = None
         prev_max = None
@@ -259,6 +260,7 @@ def window_average_stream(writes_stream: DataFrame, out_dir: str, checkpoint: st
                                   "kind string, symbol string, start_us long, s double, n long, max_us long"))
         sinks.write_batch(state, state_dir, batch_id)
         partial.unpersist()
+        batch.unpersist()
         if prev_state is not None:
             prev_state.unpersist()
 
