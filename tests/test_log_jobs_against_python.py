@@ -230,3 +230,15 @@ def test_read_log_from_offsets(spark, tables_dir):
     trades = log[log.topic == "ticks.trades"].drop_duplicates(["partition", "offset"])
     keep = trades[trades.apply(lambda r: r.offset >= starts.get(int(r.partition), 0), axis=1)]
     assert {(r.partition, r.offset) for r in rows} == set(zip(keep.partition, keep.offset))
+
+
+def test_quarantine_summary(spark, tables_dir, records):
+    want = defaultdict(lambda: [0, set()])
+    for p, _, ts, _, m, reason in records:
+        if m is None:
+            hour = pd.Timestamp(ts).floor("h").value // 1000
+            want[(hour, reason)][0] += 1
+            want[(hour, reason)][1].add(p)
+    got = {(pd.Timestamp(r.hour).value // 1000, r.reason): (r.records, r.partitions)
+           for r in table_jobs.quarantine_summary(spark, tables_dir).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
