@@ -163,3 +163,17 @@ def test_repeated_keys_keep_the_last_value(spark):
         quality.analyze_messages(payloads.decode_with_fallback(df)))).collect()
     assert [r.price for r in rows] == [3.5]
     assert F is not None
+
+
+def test_text_after_the_document_is_not_json(spark):
+    # Made-up texts: a valid envelope followed by extra characters.
+    texts = ['{"data":[],"type":"trade"} x', '{"data":[],"type":"trade"}{"data":[]}', '{"data":[],"type":"trade"}\n']
+    frames = spark.createDataFrame([(i, datetime(2026, 3, 2), t) for i, t in enumerate(texts)],
+                                   "frame_id bigint, received_at timestamp, raw string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    stages = {r.frame_id: r.stage for r in envelopes.frame_quarantine(frames).collect()}
+    assert stages == {0: "not_json", 1: "not_json"}
+    rows = [("ticks.trades", 0, i, datetime(2026, 3, 2), bytearray(t.encode())) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    formats = {r.offset: r.format for r in payloads.decode_with_fallback(df).collect()}
+    assert formats == {0: "none", 1: "none", 2: "json"}

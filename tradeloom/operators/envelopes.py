@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tradeloom.functions import json_values as J
+from tradeloom.functions.json_check import flag_batches
+from tradeloom.session import ship_package
 
 STAGE_NOT_JSON = "not_json"
 STAGE_NO_ENVELOPE = "no_envelope"
@@ -22,8 +26,12 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     """Add ``doc``, the parsed frame; null when the text is not one JSON document.
 
     A repeated key keeps its last value (``spark.sql.variant.allowDuplicateKeys``).
+    Text after the first JSON value makes the frame not JSON.
     """
-    return frames.withColumn("doc", J.parse("raw"))
+    ship_package()
+    schema = T.StructType(frames.schema.fields + [T.StructField("_one_doc", T.BooleanType(), True)])
+    flagged = frames.mapInArrow(flag_batches("raw", "_one_doc"), schema)
+    return flagged.withColumn("doc", F.when(F.col("_one_doc"), J.parse("raw"))).drop("_one_doc")
 
 
 def _number_like(k: Column) -> Column:

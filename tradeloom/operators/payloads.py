@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tradeloom import schemas
 from tradeloom.functions import json_values as J
 from tradeloom.functions.avro_codec import decode_column, encode_column
+from tradeloom.functions.json_check import one_document
 from tradeloom.session import ship_package
 
 STATUS_OK = "ok"
@@ -40,18 +41,23 @@ def distinct_records(log: DataFrame, topic: str | None = schemas.TRADE_TOPIC) ->
 def _decode_batches(fail_fast: bool):
     def run(batches):
         for batch in batches:
-            status, data, kind = decode_column(batch.column("value").to_pylist())
+            values = batch.column("value").to_pylist()
+            status, data, kind = decode_column(values)
             if fail_fast and "undecodable" in status:
                 raise UndecodablePayload("payload is not a trade message datum")
-            columns = list(batch.columns) + [pa.array(status, pa.string()), data, pa.array(kind, pa.string())]
-            names = list(batch.schema.names) + ["avro_status", "data", "type"]
+            one_doc = [s != STATUS_OK and one_document(v) for s, v in zip(status, values)]
+            columns = list(batch.columns) + [
+                pa.array(status, pa.string()), data, pa.array(kind, pa.string()), pa.array(one_doc, pa.bool_()),
+            ]
+            names = list(batch.schema.names) + ["avro_status", "data", "type", "json_text"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
 def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
-    """Add ``avro_status`` (ok / null_value / undecodable), ``data`` and ``type``.
+    """Add ``avro_status`` (ok / null_value / undecodable), ``data`` and ``type``,
+    and ``json_text``: the payload is not Avro but exactly one JSON document.
 
     In ``FAILFAST`` mode the job fails on the first undecodable payload.
     Only the needed columns should be selected before this step: column
@@ -64,6 +70,7 @@ def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
             T.StructField("avro_status", T.StringType(), True),
             T.StructField("data", schemas.TRADE_DATA, True),
             T.StructField("type", T.StringType(), True),
+            T.StructField("json_text", T.BooleanType(), True),
         ]
     )
     return records.mapInArrow(_decode_batches(mode.upper() == "FAILFAST"), out_schema)
@@ -72,7 +79,7 @@ def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
 def decoded_messages(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Records whose payload is a trade message datum, with ``data`` and ``type``."""
     decoded = decode_avro(records.select("partition", "offset", "timestamp", "value"), mode)
-    return decoded.where(F.col("avro_status") == STATUS_OK).drop("avro_status", "value")
+    return decoded.where(F.col("avro_status") == STATUS_OK).drop("avro_status", "value", "json_text")
 
 
 def log_quarantine(records: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def decode_with_fallback(records: DataFrame) -> DataFrame:
     decoded = decode_avro(records.select("partition", "offset", "timestamp", "value"))
     text = F.try_validate_utf8(F.col("value").cast("string"))
     is_avro = F.col("avro_status") == STATUS_OK
-    with_json = decoded.withColumn("doc_v", F.when(~is_avro, J.parse(text)))
+    with_json = decoded.withColumn("doc_v", F.when(~is_avro & F.col("json_text"), J.parse(text)))
     fmt = F.when(is_avro, "avro").when(F.col("doc_v").isNotNull(), "json").otherwise("none")
     return with_json.select(
         "partition",

@@ -59,7 +59,6 @@ def frames_table_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade frames delivered again with the same text, and the first delivery."""
     allow_duplicate_json_keys(spark)
-    frames = frames_to_parse(spark, tables_dir)
-    doc = J.parse("raw")
-    trade_frames = frames.where((J.kind(doc) == "OBJECT") & J.has_field(doc, "data"))
+    parsed = envelopes.parse_frames(frames_to_parse(spark, tables_dir))
+    trade_frames = parsed.where(J.has_field("doc", "data")).drop("doc")
     return logstats.duplicate_frames(trade_frames)
