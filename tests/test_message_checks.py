@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime
 
 import pytest
@@ -177,3 +178,28 @@ def test_text_after_the_document_is_not_json(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
     formats = {r.offset: r.format for r in payloads.decode_with_fallback(df).collect()}
     assert formats == {0: "none", 1: "none", 2: "json"}
+
+
+def test_non_finite_numbers_are_numbers(spark):
+    # Made-up messages using the NaN and Infinity literals.
+    texts = [
+        '{"data":[{"c":null,"p":NaN,"s":"A","t":1,"v":Infinity}],"type":"trade"}',
+        '{"data":[{"c":null,"p":1.5,"s":"A","t":NaN,"v":2.0}],"type":"trade"}',
+        '{"data":[{"c":["NaN"],"p":-Infinity,"s":NaN,"t":5,"v":1}],"type":"trade"}',
+    ]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    frames = spark.createDataFrame([(i, datetime(2026, 3, 2), t) for i, t in enumerate(texts)],
+                                   "frame_id bigint, received_at timestamp, raw string")
+    published = {r.frame_id for r in envelopes.conform_envelopes(frames).collect()}
+    assert published == {0}
+    rows = [("ticks.trades", 0, i, datetime(2026, 3, 2), bytearray(t.encode())) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    decoded = payloads.decode_with_fallback(df)
+    docs = {r.offset: json.loads(r.doc) for r in decoded.collect()}
+    assert math.isnan(docs[0]["data"][0]["p"]) and docs[0]["data"][0]["v"] == math.inf
+    analyzed = quality.analyze_messages(decoded)
+    outcomes = {r.offset: r.outcome for r in quality.message_outcome(analyzed).collect()}
+    assert outcomes == {0: "ok", 1: "trade_error", 2: "ok"}
+    valid = {r.offset: r for r in quality.valid_trades(quality.message_elements(analyzed)).collect()}
+    assert math.isnan(valid[0].price) and valid[0].volume == math.inf
+    assert valid[2].symbol == "NaN" and valid[2].price == -math.inf and valid[2].conditions == ["NaN"]

@@ -17,11 +17,39 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 NUMBER_KINDS = INTEGER_KINDS + ("DECIMAL", "DOUBLE", "FLOAT")
 
 
+# Marker strings that stand for the non-finite numbers (see json_check).
+NONFINITE = {"\u0000NaN": float("nan"), "\u0000Infinity": float("inf"), "\u0000-Infinity": float("-inf")}
+
+
 def parse(text) -> Column:
     """Parse JSON text; null when the text is not one JSON document."""
     return F.try_parse_json(col_of(text))
 
 
+def nonfinite_number(v) -> Column:
+    """The double a non-finite marker stands for; null for anything else."""
+    s = F.try_variant_get(col_of(v), "$", "string")
+    out = F.lit(None).cast("double")
+    for marker, number in NONFINITE.items():
+        out = F.when(s == F.lit(marker), F.lit(number)).otherwise(out)
+    return F.when(kind(v) == "STRING", out)
+
+
+def is_text(v) -> Column:
+    """A JSON string (a non-finite marker is a number, not a string)."""
+    return (kind(v) == "STRING") & nonfinite_number(v).isNull()
+
+
+def is_number_value(v) -> Column:
+    """A JSON number (finite or not)."""
+    return is_number(kind(v)) | nonfinite_number(v).isNotNull()
+
+
+def restore_nonfinite(text) -> Column:
+    """JSON text with each non-finite marker written back as its literal."""
+    return F.regexp_replace(col_of(text), r'"\\u0000(NaN|Infinity|-Infinity)"', "$1")
+
+
 def kind(v) -> Column:
     """Kind of a parsed value: OBJECT, ARRAY, STRING, BOOLEAN, VOID (JSON null),
     or a number kind (BIGINT, DECIMAL, DOUBLE, ...); null for SQL NULL.
@@ -77,7 +105,7 @@ def as_double(v) -> Column:
     return (
         F.when(is_number(k), F.try_variant_get(v, "$", "double"))
         .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double"))
-        .when(k == "STRING", float_from_text(F.try_variant_get(v, "$", "string")))
+        .when(k == "STRING", F.coalesce(nonfinite_number(v), float_from_text(F.try_variant_get(v, "$", "string"))))
     )
 
 
@@ -97,9 +125,10 @@ def as_text(v) -> Column:
     """Strings as they are, JSON null as null, anything else as its JSON text."""
     v = col_of(v)
     k = kind(v)
-    return F.when(k == "STRING", F.try_variant_get(v, "$", "string")).when(
-        (k != "VOID") & v.isNotNull(), F.to_json(v)
-    )
+    s = F.try_variant_get(v, "$", "string")
+    return F.when((k == "STRING") & nonfinite_number(v).isNotNull(), F.substring(s, 2, 16)).when(
+        k == "STRING", s
+    ).when((k != "VOID") & v.isNotNull(), restore_nonfinite(F.to_json(v)))
 
 
 def as_text_array(v) -> Column:

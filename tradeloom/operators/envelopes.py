@@ -29,13 +29,16 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Text after the first JSON value makes the frame not JSON.
     """
     ship_package()
-    schema = T.StructType(frames.schema.fields + [T.StructField("_one_doc", T.BooleanType(), True)])
-    flagged = frames.mapInArrow(flag_batches("raw", "_one_doc"), schema)
-    return flagged.withColumn("doc", F.when(F.col("_one_doc"), J.parse("raw"))).drop("_one_doc")
+    schema = T.StructType(frames.schema.fields + [
+        T.StructField("_one_doc", T.BooleanType(), True), T.StructField("_marked", T.StringType(), True),
+    ])
+    flagged = frames.mapInArrow(flag_batches("raw", "_one_doc", "_marked"), schema)
+    text = F.coalesce(F.col("_marked"), F.col("raw"))
+    return flagged.withColumn("doc", F.when(F.col("_one_doc"), J.parse(text))).drop("_one_doc", "_marked")
 
 
-def _number_like(k: Column) -> Column:
-    return J.is_number(k) | (k == "BOOLEAN")
+def _number_like(v: Column) -> Column:
+    return J.is_number_value(v) | (J.kind(v) == "BOOLEAN")
 
 
 def _whole_number(k: Column) -> Column:
@@ -49,20 +52,20 @@ def _conforming_trade(e: Column) -> Column:
     c = J.field(e, "c")
     c_items = J.elements(c)
     c_ok = c.isNull() | (J.kind(c) == "VOID") | (
-        c_items.isNotNull() & F.forall(c_items, lambda x: J.kind(x).isin("STRING", "VOID"))
+        c_items.isNotNull() & F.forall(c_items, lambda x: J.is_text(x) | (J.kind(x) == "VOID"))
     )
     return (
-        F.coalesce(_number_like(J.kind(J.field(e, "p"))), F.lit(False))
-        & F.coalesce(J.kind(J.field(e, "s")) == "STRING", F.lit(False))
+        F.coalesce(_number_like(J.field(e, "p")), F.lit(False))
+        & F.coalesce(J.is_text(J.field(e, "s")), F.lit(False))
         & F.coalesce(_whole_number(J.kind(J.field(e, "t"))), F.lit(False))
-        & F.coalesce(_number_like(J.kind(J.field(e, "v"))), F.lit(False))
+        & F.coalesce(_number_like(J.field(e, "v")), F.lit(False))
         & c_ok
     )
 
 
 def _typed_number(v: Column) -> Column:
     return F.when(J.kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double")).otherwise(
-        F.try_variant_get(v, "$", "double")
+        F.coalesce(J.nonfinite_number(v), F.try_variant_get(v, "$", "double"))
     )
 
 
@@ -94,7 +97,7 @@ def staged_frames(frames: DataFrame) -> DataFrame:
     parts = parts.withColumn("_items", J.elements("_data"))
     conforming = F.coalesce(
         F.col("_items").isNotNull()
-        & (J.kind("_type") == "STRING")
+        & J.is_text("_type")
         & F.forall("_items", _conforming_trade),
         F.lit(False),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tradeloom import schemas
 from tradeloom.functions import json_values as J
 from tradeloom.functions.avro_codec import decode_column, encode_column
-from tradeloom.functions.json_check import one_document
+from tradeloom.functions.json_check import inspect
 from tradeloom.session import ship_package
 
 STATUS_OK = "ok"
@@ -45,11 +45,12 @@ def _decode_batches(fail_fast: bool):
             status, data, kind = decode_column(values)
             if fail_fast and "undecodable" in status:
                 raise UndecodablePayload("payload is not a trade message datum")
-            one_doc = [s != STATUS_OK and one_document(v) for s, v in zip(status, values)]
+            checks = [inspect(v) if s != STATUS_OK else (False, None) for s, v in zip(status, values)]
             columns = list(batch.columns) + [
-                pa.array(status, pa.string()), data, pa.array(kind, pa.string()), pa.array(one_doc, pa.bool_()),
+                pa.array(status, pa.string()), data, pa.array(kind, pa.string()),
+                pa.array([c[0] for c in checks], pa.bool_()), pa.array([c[1] for c in checks], pa.string()),
             ]
-            names = list(batch.schema.names) + ["avro_status", "data", "type", "json_text"]
+            names = list(batch.schema.names) + ["avro_status", "data", "type", "json_text", "json_marked"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
@@ -57,7 +58,8 @@ def _decode_batches(fail_fast: bool):
 
 def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Add ``avro_status`` (ok / null_value / undecodable), ``data`` and ``type``,
-    and ``json_text``: the payload is not Avro but exactly one JSON document.
+    ``json_text`` (the payload is not Avro but exactly one JSON document) and
+    ``json_marked`` (that document with its non-finite numbers marked, if any).
 
     In ``FAILFAST`` mode the job fails on the first undecodable payload.
     Only the needed columns should be selected before this step: column
@@ -71,6 +73,7 @@ def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
             T.StructField("data", schemas.TRADE_DATA, True),
             T.StructField("type", T.StringType(), True),
             T.StructField("json_text", T.BooleanType(), True),
+            T.StructField("json_marked", T.StringType(), True),
         ]
     )
     return records.mapInArrow(_decode_batches(mode.upper() == "FAILFAST"), out_schema)
@@ -79,7 +82,7 @@ def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
 def decoded_messages(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Records whose payload is a trade message datum, with ``data`` and ``type``."""
     decoded = decode_avro(records.select("partition", "offset", "timestamp", "value"), mode)
-    return decoded.where(F.col("avro_status") == STATUS_OK).drop("avro_status", "value", "json_text")
+    return decoded.where(F.col("avro_status") == STATUS_OK).drop("avro_status", "value", "json_text", "json_marked")
 
 
 def log_quarantine(records: DataFrame) -> DataFrame:
@@ -114,6 +117,7 @@ def decode_with_fallback(records: DataFrame) -> DataFrame:
     decoded = decode_avro(records.select("partition", "offset", "timestamp", "value"))
     text = F.try_validate_utf8(F.col("value").cast("string"))
     is_avro = F.col("avro_status") == STATUS_OK
+    text = F.coalesce(F.col("json_marked"), text)
     with_json = decoded.withColumn("doc_v", F.when(~is_avro & F.col("json_text"), J.parse(text)))
     fmt = F.when(is_avro, "avro").when(F.col("doc_v").isNotNull(), "json").otherwise("none")
     return with_json.select(
@@ -121,7 +125,7 @@ def decode_with_fallback(records: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         fmt.alias("format"),
-        F.when(is_avro, envelope_json()).otherwise(F.to_json("doc_v")).alias("doc"),
+        F.when(is_avro, envelope_json()).otherwise(J.restore_nonfinite(F.to_json("doc_v"))).alias("doc"),
         "doc_v",
         "data",
         "type",

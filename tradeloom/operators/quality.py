@@ -193,7 +193,8 @@ def message_elements(analyzed: DataFrame) -> DataFrame:
         F.when(is_typed, typed.v).otherwise(coerced.volume).alias("volume"),
         F.when(is_typed, typed.t).otherwise(coerced.timestamp).alias("timestamp"),
         F.when(is_typed, typed.c).otherwise(coerced.conditions).alias("conditions"),
-        F.when(is_typed, F.to_json(typed, {"ignoreNullFields": "false"})).otherwise(F.to_json(e)).alias("element"),
+        F.when(is_typed, F.to_json(typed, {"ignoreNullFields": "false"})).otherwise(
+            J.restore_nonfinite(F.to_json(e))).alias("element"),
     )
 
 

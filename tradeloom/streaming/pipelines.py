@@ -92,7 +92,7 @@ def ingest_pipeline(log_stream: DataFrame, out_dir: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         ok = batch.where(F.col("avro_status") == payloads.STATUS_OK)
-        rows = trades.ingest_rows(ok.drop("avro_status", "value", "json_text"), topic=topic)
+        rows = trades.ingest_rows(ok.drop("avro_status", "value", "json_text", "json_marked"), topic=topic)
         sinks.trades_sink(rows, batch_id, f"{out_dir}/trades", table_format, table_options)
         bad = batch.where(F.col("avro_status") != payloads.STATUS_OK).select(
             "partition", "offset", "timestamp", "value", F.col("avro_status").alias("reason")
