@@ -46,7 +46,7 @@ def duckdb_result(tables_dir: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_result_sql(spark, data_root, folder, name, job, sql):
     tables_dir = os.path.join(data_root, folder)
     actual = job(spark, tables_dir).toPandas()
     expected = duckdb_result(tables_dir, sql)

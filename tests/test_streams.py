@@ -54,6 +54,8 @@ def test_ingest_stream_equals_batch_across_restart(spark, small_dir):
     assert got.count() == got.select("partition", "offset", "pos").distinct().count()
     want = log_jobs.ingest_trades(spark, small_dir).drop("ingest_timestamp")
     assert_same_rows(got.toPandas(), want.toPandas())
+    served = pipelines.keyed_trades(spark, out)
+    assert served.count() == got.select("symbol", "trade_timestamp").distinct().count()
 
 
 def test_audit_stream_equals_batch_across_restart(spark, small_dir):

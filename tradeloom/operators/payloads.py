@@ -66,6 +66,8 @@ def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     pruning does not pass through a Python stage.
     """
     ship_package()
+    if native_avro(records.sparkSession):
+        return _decode_native(records, mode)
     out_schema = T.StructType(
         list(records.schema.fields)
         + [
@@ -79,6 +81,44 @@ def decode_avro(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     return records.mapInArrow(_decode_batches(mode.upper() == "FAILFAST"), out_schema)
 
 
+_NATIVE: dict = {}
+
+
+def native_avro(spark) -> bool:
+    """Whether Spark's own Avro functions are loaded (probed once per session)."""
+    key = id(spark)
+    if key not in _NATIVE:
+        try:
+            from pyspark.sql.avro.functions import from_avro
+
+            spark.range(1).select(from_avro(F.lit(None).cast("binary"), schemas.TRADE_MESSAGE_AVSC)).collect()
+            _NATIVE[key] = True
+        except Exception:
+            _NATIVE[key] = False
+    return _NATIVE[key]
+
+
+def _decode_native(records: DataFrame, mode: str) -> DataFrame:
+    """The same columns with ``from_avro``; the JSON check still runs in Arrow batches."""
+    from pyspark.sql.avro.functions import from_avro
+
+    from tradeloom.functions.json_check import flag_batches
+
+    msg = from_avro(F.col("value"), schemas.TRADE_MESSAGE_AVSC, {"mode": mode.upper()})
+    decoded = records.withColumn("_msg", msg)
+    status = (F.when(F.col("value").isNull(), F.lit("null_value"))
+              .when(F.col("_msg").isNull(), F.lit("undecodable")).otherwise(F.lit(STATUS_OK)))
+    decoded = decoded.select(*records.columns, status.alias("avro_status"),
+                             F.col("_msg.data").alias("data"), F.col("_msg.type").alias("type"))
+    schema = T.StructType(decoded.schema.fields + [
+        T.StructField("json_text", T.BooleanType(), True), T.StructField("json_marked", T.StringType(), True),
+    ])
+    flagged = decoded.mapInArrow(flag_batches("value", "json_text", "json_marked"), schema)
+    is_avro = F.col("avro_status") == STATUS_OK
+    return flagged.withColumn("json_text", ~is_avro & F.col("json_text")).withColumn(
+        "json_marked", F.when(~is_avro, F.col("json_marked")))
+
+
 def decoded_messages(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Records whose payload is a trade message datum, with ``data`` and ``type``."""
     decoded = decode_avro(records.select("partition", "offset", "timestamp", "value"), mode)
@@ -144,5 +184,10 @@ def encode_avro(envelopes: DataFrame) -> DataFrame:
     """Replace ``data`` and ``type`` by ``value``, the bare Avro datum."""
     ship_package()
     keep = [f for f in envelopes.schema.fields if f.name not in ("data", "type")]
+    if native_avro(envelopes.sparkSession):
+        from pyspark.sql.avro.functions import to_avro
+
+        datum = to_avro(F.struct("data", "type"), schemas.TRADE_MESSAGE_AVSC)
+        return envelopes.select(*[f.name for f in keep], datum.alias("value"))
     out_schema = T.StructType(keep + [T.StructField("value", T.BinaryType(), True)])
     return envelopes.mapInArrow(_encode_batches, out_schema)

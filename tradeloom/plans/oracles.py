@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""SQL (DuckDB dialect) stating the result of the jobs that plain SQL can describe.
 
 Each constant reads the landed tables registered as views under their own
 names (``landed_trades``, ``pv_averages``, ``watchlist``, ``trade_log``) and
@@ -187,8 +187,8 @@ WHERE epoch_ms(first_after) - epoch_ms(last_before) > 300000
 """
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name to reference SQL."""
+def result_sql() -> dict[str, str]:
+    """Job name to the SQL that states its result."""
     return {
         "latest_per_key": LATEST_WRITE_PER_KEY_SQL,
         "overwritten_trades": OVERWRITTEN_WRITES_SQL,

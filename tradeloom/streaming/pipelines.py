@@ -108,6 +108,19 @@ def ingested_trades(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return None if rows is None else rows.select(*trades.TRADE_ROW_COLUMNS)
 
 
+def keyed_trades(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The ingested trades as the keyed table serves them: one row per
+    (symbol, trade_timestamp), the latest micro-batch winning, then the
+    later log position."""
+    from tradeloom.operators import keyed
+
+    rows = ingested_trades(spark, out_dir)
+    if rows is None:
+        return None
+    order = F.struct("ingest_timestamp", "partition", "offset", "pos")
+    return keyed.latest_per_key(rows, order=order)
+
+
 # ---------------------------------------------------------------- audit
 
 AUDIT_TRIGGER = {"processingTime": "5 seconds"}
