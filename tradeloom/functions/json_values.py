@@ -35,6 +35,11 @@ def nonfinite_number(v) -> Column:
     return F.when(kind(v) == "STRING", out)
 
 
+def value_kind(v) -> Column:
+    """``kind``, with a non-finite marker reported as the number it stands for."""
+    return F.when(nonfinite_number(v).isNotNull(), F.lit("DOUBLE")).otherwise(kind(v))
+
+
 def is_text(v) -> Column:
     """A JSON string (a non-finite marker is a number, not a string)."""
     return (kind(v) == "STRING") & nonfinite_number(v).isNull()

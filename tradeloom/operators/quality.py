@@ -47,7 +47,7 @@ def container_kind(v: Column) -> Column:
     the nested schema of a container."""
     return F.when(J.members(v).isNotNull(), F.lit("OBJECT")).when(
         J.elements(v).isNotNull(), F.lit("ARRAY")
-    ).otherwise(J.kind(v))
+    ).otherwise(J.value_kind(v))
 
 
 def element_reason(e: Column, k: Column | None = None) -> Column:
@@ -107,7 +107,7 @@ def analyze_messages(decoded: DataFrame) -> DataFrame:
         "_kd",
         F.when(F.col("_els").isNotNull(), F.lit("ARRAY"))
         .when(J.members("_data").isNotNull(), F.lit("OBJECT"))
-        .otherwise(J.kind("_data")),
+        .otherwise(J.value_kind("_data")),
     )
     staged = staged.withColumn(
         "_reasons",
