@@ -172,3 +172,13 @@ def test_window_average_stream_equals_replay_across_restart(spark, small_dir):
     for sym, start, kept, mean in zip(got.symbol, got.start, got.kept, got.price_volume_multiply):
         n, m = want[(sym, int(start))]
         assert kept == n and mean == pytest.approx(m, rel=1e-9)
+
+
+def test_ingest_with_bounded_redelivery_state(spark, small_dir):
+    # Copies of a record carry the same record time, so a watermark bound
+    # larger than the log's time spread removes them exactly.
+    out = two_runs(spark, log_in_order(spark, small_dir), "_order", "trade_log",
+                   lambda s, o, c: pipelines.ingest_pipeline(s, o, c, trigger=ONCE, redelivery_within="7 days"))
+    got = pipelines.ingested_trades(spark, out).drop("ingest_timestamp")
+    want = log_jobs.ingest_trades(spark, small_dir).drop("ingest_timestamp")
+    assert_same_rows(got.toPandas(), want.toPandas())
