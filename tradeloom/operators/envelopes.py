@@ -37,68 +37,91 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     return flagged.withColumn("doc", F.when(F.col("_one_doc"), J.parse(text))).drop("_one_doc", "_marked")
 
 
-def _number_like(v: Column) -> Column:
-    return J.is_number_value(v) | (J.kind(v) == "BOOLEAN")
+FIELDS = ("c", "p", "s", "t", "v")
 
 
-def _whole_number(k: Column) -> Column:
-    return k.isin(*J.INTEGER_KINDS) | (k == "BOOLEAN")
+def _fields(e: Column) -> Column:
+    """Each trade field of one element as a variant, fetched once."""
+    return F.struct(*[J.field(e, name).alias(name) for name in FIELDS])
 
 
-def _conforming_trade(e: Column) -> Column:
+def _kinds(f: Column) -> Column:
+    """The kind of each fetched field, computed once."""
+    return F.struct(*[J.kind(f[name]).alias(name) for name in FIELDS])
+
+
+def _marker(v: Column, k: Column) -> Column:
+    """The non-finite number a string field stands for (see json_check), or null."""
+    s = F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
+    out = F.lit(None).cast("double")
+    for marker, number in J.NONFINITE.items():
+        out = F.when(s == F.lit(marker), F.lit(number)).otherwise(out)
+    return out
+
+
+def _number_like(v: Column, k: Column) -> Column:
+    return J.is_number(k) | (k == "BOOLEAN") | _marker(v, k).isNotNull()
+
+
+def _conforming_trade(z: Column) -> Column:
     """An object whose p and v are numbers, s a string, t a whole number and c
     absent, null or an array of strings and nulls (only objects have fields,
-    so the field tests also check that ``e`` is an object)."""
-    c = J.field(e, "c")
-    c_items = J.elements(c)
-    c_ok = c.isNull() | (J.kind(c) == "VOID") | (
+    so the field tests also check that the element is an object)."""
+    f, k = z["f"], z["k"]
+    c_items = J.elements(f["c"])
+    c_ok = f["c"].isNull() | (k["c"] == "VOID") | (
         c_items.isNotNull() & F.forall(c_items, lambda x: J.is_text(x) | (J.kind(x) == "VOID"))
     )
     return (
-        F.coalesce(_number_like(J.field(e, "p")), F.lit(False))
-        & F.coalesce(J.is_text(J.field(e, "s")), F.lit(False))
-        & F.coalesce(_whole_number(J.kind(J.field(e, "t"))), F.lit(False))
-        & F.coalesce(_number_like(J.field(e, "v")), F.lit(False))
+        F.coalesce(_number_like(f["p"], k["p"]), F.lit(False))
+        & F.coalesce((k["s"] == "STRING") & _marker(f["s"], k["s"]).isNull(), F.lit(False))
+        & F.coalesce(k["t"].isin(*J.INTEGER_KINDS) | (k["t"] == "BOOLEAN"), F.lit(False))
+        & F.coalesce(_number_like(f["v"], k["v"]), F.lit(False))
         & c_ok
     )
 
 
-def _typed_number(v: Column) -> Column:
-    return F.when(J.kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double")).otherwise(
-        F.coalesce(J.nonfinite_number(v), F.try_variant_get(v, "$", "double"))
-    )
+def _typed_number(v: Column, k: Column) -> Column:
+    return F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double")).when(
+        k == "STRING", _marker(v, k)
+    ).otherwise(F.try_variant_get(v, "$", "double"))
 
 
-def _typed_long(v: Column) -> Column:
-    return F.when(J.kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("long")).otherwise(
+def _typed_long(v: Column, k: Column) -> Column:
+    return F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("long")).otherwise(
         F.try_variant_get(v, "$", "bigint")
     )
 
 
-def _typed_trade(e: Column) -> Column:
-    c = J.field(e, "c")
+def _typed_trade(z: Column) -> Column:
+    f, k = z["f"], z["k"]
     return F.struct(
-        F.when(J.kind(c) == "ARRAY", F.try_variant_get(c, "$", "array<string>")).alias("c"),
-        _typed_number(J.field(e, "p")).alias("p"),
-        F.try_variant_get(J.field(e, "s"), "$", "string").alias("s"),
-        _typed_long(J.field(e, "t")).alias("t"),
-        _typed_number(J.field(e, "v")).alias("v"),
+        F.when(k["c"] == "ARRAY", F.try_variant_get(f["c"], "$", "array<string>")).alias("c"),
+        _typed_number(f["p"], k["p"]).alias("p"),
+        F.try_variant_get(f["s"], "$", "string").alias("s"),
+        _typed_long(f["t"], k["t"]).alias("t"),
+        _typed_number(f["v"], k["v"]).alias("v"),
     )
 
 
 def staged_frames(frames: DataFrame) -> DataFrame:
     """Frames with ``doc``, ``stage`` (null for frames that get published) and
-    the envelope parts ``_data`` / ``_type`` / ``_items``.
+    the envelope parts ``_data``, ``_type`` and ``_trades`` (each element's
+    fields ``f`` and their kinds ``k``).
 
-    Each part is its own projection, so it is computed once per frame.
+    Each part is its own projection, so every field of every element is
+    fetched and classified once.
     """
     parsed = parse_frames(frames)
     parts = parsed.withColumn("_data", J.field("doc", "data")).withColumn("_type", J.field("doc", "type"))
     parts = parts.withColumn("_items", J.elements("_data"))
+    parts = parts.withColumn("_f", F.transform("_items", _fields))
+    parts = parts.withColumn("_trades", F.transform(
+        "_f", lambda f: F.struct(f.alias("f"), _kinds(f).alias("k"))))
     conforming = F.coalesce(
         F.col("_items").isNotNull()
         & J.is_text("_type")
-        & F.forall("_items", _conforming_trade),
+        & F.forall("_trades", _conforming_trade),
         F.lit(False),
     )
     stage = (
@@ -106,13 +129,13 @@ def staged_frames(frames: DataFrame) -> DataFrame:
         .when(F.col("_data").isNull() | F.col("_type").isNull(), F.lit(STAGE_NO_ENVELOPE))
         .when(~conforming, F.lit(STAGE_SCHEMA))
     )
-    return parts.withColumn("stage", stage)
+    return parts.drop("_f").withColumn("stage", stage)
 
 
 def envelope_columns() -> list[Column]:
     """``data`` and ``type`` of a conforming staged frame, typed for the encoder."""
     return [
-        F.transform("_items", _typed_trade).alias("data"),
+        F.transform("_trades", _typed_trade).alias("data"),
         F.try_variant_get("_type", "$", "string").alias("type"),
     ]
 
