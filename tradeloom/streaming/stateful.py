@@ -217,17 +217,22 @@ def window_average_stream(writes_stream: DataFrame, out_dir: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("symbol", "ingest_timestamp", "trade_timestamp", "price", "volume").persist()
-        prev_state = sinks.read_batches(spark, state_dir)
+        # Micro-batch ids are consecutive, so the state to start from is the
+        # previous batch's version; scanning all versions is the fallback.
+        prev_state = sinks.read_batches(spark, sinks.batch_folder(state_dir, batch_id - 1)) if batch_id else None
+        if prev_state is None and batch_id:
+            every = sinks.read_batches(spark, state_dir)
+            if every is not None:
+                every = every.where(F.col("batch_id") < batch_id)
+                last = every.agg(F.max("batch_id")).first()[0]
+                prev_state = None if last is None else every.where(F.col("batch_id") == last).drop("batch_id")
         prev_open = None
         prev_max = None
         if prev_state is not None:
-            prev_state = prev_state.where(F.col("batch_id") < batch_id)
-            last = prev_state.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                prev_state = prev_state.where(F.col("batch_id") == last).cache()
-                marks = prev_state.where(F.col("kind") == "mark").select("max_us").first()
-                prev_max = marks[0] if marks else None
-                prev_open = prev_state.where(F.col("kind") == "open")
+            prev_state = prev_state.cache()
+            marks = prev_state.where(F.col("kind") == "mark").select("max_us").first()
+            prev_max = marks[0] if marks else None
+            prev_open = prev_state.where(F.col("kind") == "open")
         marks = _per_ingest_watermarks(batch, prev_max)
         start_us = F.unix_micros("trade_timestamp") - F.pmod(F.unix_micros("trade_timestamp"), F.lit(length_us))
         rows = batch.select("symbol", "ingest_timestamp", "trade_timestamp",
