@@ -203,3 +203,22 @@ def test_non_finite_numbers_are_numbers(spark):
     valid = {r.offset: r for r in quality.valid_trades(quality.message_elements(analyzed)).collect()}
     assert math.isnan(valid[0].price) and valid[0].volume == math.inf
     assert valid[2].symbol == "NaN" and valid[2].price == -math.inf and valid[2].conditions == ["NaN"]
+
+
+def test_envelope_helpers(spark, frames, records, analyzed):
+    projected = {r.frame_id for r in envelopes.project_envelope(frames).collect()}
+    assert projected == {0, 1, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17}
+    checked = {r.offset: r.envelope_ok for r in quality.check_envelope(payloads.decode_with_fallback(records)).collect()}
+    assert checked[2] is False and checked[3] is False and checked[4] is False and checked[5] is True
+    valid, rejects = quality.split_rejects(quality.message_elements(analyzed))
+    assert valid.count() + rejects.count() >= valid.count()
+    assert {r.offset for r in rejects.collect()} == {8, 10, 12}
+
+
+def test_coercion_defaults_for_absent_keys(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([('{"p":"2.5"}',), ('{"s":"A","t":"7","c":["1",null]}',)], "t string")
+    rows = quality.coerce_trades(df.select(F.parse_json("t").alias("element_v"))).collect()
+    assert (rows[0].symbol, rows[0].price, rows[0].volume, rows[0].timestamp, rows[0].conditions) == ("", 2.5, 0.0, 0, None)
+    assert (rows[1].symbol, rows[1].timestamp, rows[1].conditions) == ("A", 7, ["1", None])

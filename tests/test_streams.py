@@ -182,3 +182,19 @@ def test_ingest_with_bounded_redelivery_state(spark, small_dir):
     got = pipelines.ingested_trades(spark, out).drop("ingest_timestamp")
     want = log_jobs.ingest_trades(spark, small_dir).drop("ingest_timestamp")
     assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_resume_from_checkpoint(spark, small_dir):
+    frames = tables.frames(spark, small_dir)
+    folder, bounds = staged_source(spark, frames, "frame_id", pieces=2)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    replay.stage_pieces(frames, folder, "frame_id", bounds, 0, 0)
+    source = tables.read_table_stream(spark, folder, "ws_frames")
+    pipelines.resume_from_checkpoint(pipelines.publish_pipeline, source, out, f"{out}/checkpoint")
+    first = pipelines.published_values(spark, out).count()
+    replay.stage_pieces(frames, folder, "frame_id", bounds, 1)
+    source = tables.read_table_stream(spark, folder, "ws_frames")
+    pipelines.resume_from_checkpoint(pipelines.publish_pipeline, source, out, f"{out}/checkpoint")
+    got = pipelines.published_values(spark, out)
+    assert 0 < first < got.count()
+    assert_same_rows(got.toPandas(), frame_jobs.publish_frames(spark, small_dir).toPandas())

@@ -94,7 +94,7 @@ def conditions_json(c) -> Column:
     return F.when(arr.isNotNull(), F.to_json(arr))
 
 
-def conditions_text(c) -> Column:
+def conditions_to_text(c) -> Column:
     """Conditions joined by ", " for display; null when null, empty or all null."""
     present = F.filter(col_of(c), lambda x: x.isNotNull())
     return F.when(F.size(present) > 0, F.array_join(present, ", "))
@@ -105,7 +105,7 @@ def double_text(c) -> Column:
     return col_of(c).cast("string")
 
 
-def trade_line(symbol="symbol", price="price", volume="volume", timestamp="timestamp",
+def format_trade_line(symbol="symbol", price="price", volume="volume", timestamp="timestamp",
                conditions="conditions") -> Column:
     """The consumer's readable line for one trade."""
     return F.concat(
@@ -113,7 +113,7 @@ def trade_line(symbol="symbol", price="price", volume="volume", timestamp="times
         F.lit("', price="), F.coalesce(double_text(price), F.lit("None")),
         F.lit(", volume="), F.coalesce(double_text(volume), F.lit("None")),
         F.lit(", timestamp="), F.coalesce(col_of(timestamp).cast("string"), F.lit("None")),
-        F.lit(", conditions="), F.coalesce(conditions_text(conditions), F.lit("None")),
+        F.lit(", conditions="), F.coalesce(conditions_to_text(conditions), F.lit("None")),
         F.lit(")"),
     )
 

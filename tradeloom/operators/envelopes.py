@@ -140,6 +140,16 @@ def envelope_columns() -> list[Column]:
     ]
 
 
+def project_envelope(frames: DataFrame) -> DataFrame:
+    """Parsed frames that are envelopes (an object holding ``data`` and
+    ``type``), keeping just those two parts; pings and notices drop out."""
+    parsed = parse_frames(frames)
+    keep = [c for c in frames.columns]
+    return parsed.where(J.has_field("doc", "data") & J.has_field("doc", "type")).select(
+        *keep, J.field("doc", "data").alias("data"), J.field("doc", "type").alias("type")
+    )
+
+
 def conform_envelopes(frames: DataFrame) -> DataFrame:
     """Published frames as typed envelopes: frame columns plus ``data`` and ``type``."""
     staged = staged_frames(frames)

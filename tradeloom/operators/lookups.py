@@ -115,6 +115,15 @@ def averages_by_uuid(averages: DataFrame, window_id: str) -> DataFrame:
     return ranked.select("rank", *AVERAGE_COLUMNS)
 
 
+def averages_lookup(averages: DataFrame, symbol: str | None = None, window_id: str | None = None) -> DataFrame:
+    """Stored averages by symbol, or by window id, newest write first."""
+    if window_id is not None:
+        return averages_by_uuid(averages, window_id)
+    if symbol is not None:
+        return averages_by_symbol(averages, symbol)
+    raise ValueError("give a symbol or a window id")
+
+
 def averages_latest_per_uuid(averages: DataFrame) -> DataFrame:
     """The newest write of every window, with its write count."""
     return averages.groupBy("uuid").agg(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions import json_values as J
-from tradeloom.functions.columns import trade_line
+from tradeloom.functions.columns import format_trade_line
 
 OK = "ok"
 TRADE_ERROR = "trade_error"
@@ -93,6 +93,22 @@ def coerce_trade(e: Column) -> Column:
     )
 
 
+def check_envelope(decoded: DataFrame) -> DataFrame:
+    """Add ``envelope_ok``: the document is an object holding ``data``
+    (``type`` is not required). Avro messages always pass."""
+    ok = (F.col("format") == "avro") | ((F.col("format") == "json") & J.has_field("doc_v", "data"))
+    return decoded.withColumn("envelope_ok", F.coalesce(ok, F.lit(False)))
+
+
+def coerce_trades(elements: DataFrame, element: str = "element_v") -> DataFrame:
+    """Type a column of JSON trades (VARIANT) as the consumer does, with
+    defaults for absent keys; see ``coerce_trade``."""
+    typed = coerce_trade(F.col(element))
+    return elements.select(*[c for c in elements.columns if c != element],
+                           *[typed[name].alias(name) for name in ("symbol", "price", "volume", "timestamp",
+                                                                  "conditions")])
+
+
 def analyze_messages(decoded: DataFrame) -> DataFrame:
     """Per message: ``outcome``, ``n_valid``, ``n_invalid``, ``abort_pos`` and
     ``elements`` (one struct per element of array ``data``, with its reason).
@@ -218,6 +234,12 @@ def trade_rejects(elements: DataFrame) -> DataFrame:
     ).select("partition", "offset", "pos", "element", "reason")
 
 
+def split_rejects(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid trades, rejects): complementary outputs, so an invalid trade is
+    reported while its valid siblings go on."""
+    return valid_trades(elements), trade_rejects(elements)
+
+
 def message_outcome(analyzed: DataFrame) -> DataFrame:
     return analyzed.select("partition", "offset", "outcome", "n_valid", "n_invalid")
 
@@ -239,4 +261,4 @@ def consumer_metrics(outcomes: DataFrame, processing_seconds: Column | None = No
 
 def trade_lines(audit: DataFrame) -> DataFrame:
     """The consumer's readable line per valid trade."""
-    return audit.select("partition", "offset", "pos", trade_line().alias("line"))
+    return audit.select("partition", "offset", "pos", format_trade_line().alias("line"))

@@ -60,6 +60,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def frame_source(spark: SparkSession, path: str, stream: bool = False,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed frames (frame_id, received_at, raw) from a folder of
+    Parquet files, as a batch or as a stream of newly landed files."""
+    if stream:
+        return read_table_stream(spark, path, "ws_frames", max_files_per_trigger)
+    return spark.read.schema(TABLE_SCHEMAS["ws_frames"]).parquet(path)
+
+
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ws_frames")
 

@@ -187,3 +187,14 @@ def audit_counters(spark: SparkSession, out_dir: str) -> DataFrame | None:
         F.max("last_processed").alias("last_processed"),
         (F.sum("seconds") / F.greatest(F.sum("messages_processed"), F.lit(1))).alias("processing_time"),
     )
+
+
+def resume_from_checkpoint(pipeline, source: DataFrame, out_dir: str, checkpoint: str, **options) -> StreamingQuery:
+    """Continue ``pipeline`` (one of the pipelines above) from its checkpoint
+    and process what arrived since, then stop. Progress is committed only
+    after a micro-batch is fully written, so nothing is lost or repeated."""
+    query = pipeline(source, out_dir, checkpoint, trigger={"availableNow": True}, **options)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return query
