@@ -52,10 +52,6 @@ def inspect(text) -> tuple[bool, str | None]:
     return True, None
 
 
-def one_document(text) -> bool:
-    return inspect(text)[0]
-
-
 def flag_batches(source: str, flag: str, marked: str):
     """A ``mapInArrow`` function adding ``flag`` (one document) and ``marked``
     (the marked text, or null) for column ``source``."""

@@ -45,11 +45,6 @@ def is_text(v) -> Column:
     return (kind(v) == "STRING") & nonfinite_number(v).isNull()
 
 
-def is_number_value(v) -> Column:
-    """A JSON number (finite or not)."""
-    return is_number(kind(v)) | nonfinite_number(v).isNotNull()
-
-
 def restore_nonfinite(text) -> Column:
     """JSON text with each non-finite marker written back as its literal."""
     return F.regexp_replace(col_of(text), r'"\\u0000(NaN|Infinity|-Infinity)"', "$1")

@@ -5,7 +5,6 @@ check envelopes and trades, split valid trades from rejects, and count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.operators import payloads, quality
 from tradeloom.plans.log_jobs import trade_records
@@ -51,6 +50,3 @@ def trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One readable line per valid trade."""
     return quality.trade_lines(audit_trades(spark, tables_dir))
 
-
-def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return message_outcome(spark, tables_dir).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
