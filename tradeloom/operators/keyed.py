@@ -88,3 +88,27 @@ def upsert(table: DataFrame, new_rows: DataFrame, new_order: Column) -> DataFram
         newest.select(*TABLE_COLUMNS, F.lit(1).alias("_gen"))
     )
     return latest_per_key(both, order=F.col("_gen"))
+
+
+def merge_writes(old_writes: DataFrame, new_rows: DataFrame, new_order: Column) -> DataFrame:
+    """``upsert`` of new writes into the table that ``old_writes`` resolve to,
+    in one aggregation (one shuffle) instead of three.
+
+    Every row carries (generation, old order, new order): a new row beats
+    every old row, and within a generation only that generation's order is
+    set, so one ``max_by`` per key picks the same winner as resolving both
+    sides first.
+    """
+    old_order = write_order()
+    old = old_writes.select(
+        *TABLE_COLUMNS,
+        F.struct(F.lit(0).alias("gen"), old_order.alias("old"),
+                 F.lit(None).cast(new_rows.select(new_order.alias("o")).schema["o"].dataType).alias("new")
+                 ).alias("_rank"),
+    )
+    new = new_rows.select(
+        *TABLE_COLUMNS,
+        F.struct(F.lit(1).alias("gen"), F.lit(None).cast(old_writes.select(old_order.alias("o")).schema["o"].dataType)
+                 .alias("old"), new_order.alias("new")).alias("_rank"),
+    )
+    return latest_per_key(old.unionByName(new), order=F.col("_rank"))

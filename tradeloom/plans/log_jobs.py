@@ -109,10 +109,9 @@ def upsert_trades(spark: SparkSession, tables_dir: str, now: datetime | None = N
     the latest record wins (record time, partition, offset, position).
     """
     stamp = now or datetime.now()
-    table = keyed.latest_per_key(tables.landed_trades(spark, tables_dir))
     messages = payloads.decoded_messages(trade_records(spark, tables_dir))
     wire = trades.flatten_trades(messages, keys=("partition", "offset"), carry=("timestamp",))
     rows = trades.stamp_ingest_time(trades.assign_trade_id(trades.rename_trade_columns(wire)), stamp)
     order = F.struct("timestamp", "partition", "offset", "pos")
-    return keyed.upsert(table, rows, order)
+    return keyed.merge_writes(tables.landed_trades(spark, tables_dir), rows, order)
 
