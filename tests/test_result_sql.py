@@ -32,6 +32,7 @@ CASES = [
     ("redelivered_log_rows", table_jobs.redelivered_log_rows, oracles.REDELIVERED_LOG_ROWS_SQL),
     ("duplicate_messages", table_jobs.duplicate_messages, oracles.DUPLICATE_MESSAGES_SQL),
     ("trade_gaps", table_jobs.trade_gaps, oracles.TRADE_GAPS_SQL),
+    ("averages_rollup", table_jobs.averages_rollup, oracles.AVERAGES_ROLLUP_SQL),
 ]
 
 

@@ -138,3 +138,15 @@ def latest_average_per_symbol(averages: DataFrame) -> DataFrame:
     return averages.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.max_by(F.struct("uuid", "price_volume_multiply", "ingest_timestamp"), order).alias("w")
     ).select("symbol", "w.uuid", "w.price_volume_multiply", "w.ingest_timestamp")
+
+
+def averages_rollup(averages: DataFrame) -> DataFrame:
+    """Per symbol and hour of the newest write: how many windows have their
+    current value there, the mean of those values (nulls ignored) and how
+    many writes they took. A dashboard's hourly view of the stored averages."""
+    current = averages_latest_per_uuid(averages).where(F.col("symbol").isNotNull())
+    return current.groupBy("symbol", F.date_trunc("hour", "ingest_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg("price_volume_multiply").alias("mean_price_volume"),
+        F.sum("writes").alias("writes"),
+    )

@@ -187,6 +187,18 @@ WHERE epoch_ms(first_after) - epoch_ms(last_before) > 300000
 """
 
 
+AVERAGES_ROLLUP_SQL = """
+SELECT symbol, date_trunc('hour', ingest_timestamp) AS hour, count(*) AS windows,
+       avg(price_volume_multiply) AS mean_price_volume, sum(writes)::BIGINT AS writes
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY ingest_timestamp DESC) AS rn,
+         count(*) OVER (PARTITION BY uuid) AS writes
+  FROM pv_averages)
+WHERE rn = 1 AND symbol IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def result_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -211,4 +223,5 @@ def result_sql() -> dict[str, str]:
         "redelivered_log_rows": REDELIVERED_LOG_ROWS_SQL,
         "duplicate_messages": DUPLICATE_MESSAGES_SQL,
         "trade_gaps": TRADE_GAPS_SQL,
+        "averages_rollup": AVERAGES_ROLLUP_SQL,
     }

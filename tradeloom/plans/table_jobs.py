@@ -146,6 +146,10 @@ def averages_latest_per_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.averages_latest_per_uuid(averages(spark, tables_dir))
 
 
+def averages_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.averages_rollup(averages(spark, tables_dir))
+
+
 def latest_average_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.latest_average_per_symbol(averages(spark, tables_dir))
 
