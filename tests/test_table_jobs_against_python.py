@@ -92,3 +92,17 @@ def test_averages_by_uuid(spark, tables_dir):
         pd.Timestamp(t).tz_localize(None).value if pd.Timestamp(t).tzinfo else pd.Timestamp(t).value
         for t in want.ingest_timestamp
     ]
+
+
+def test_ingest_throughput(spark, tables_dir, landed):
+    df = landed.assign(minute=landed.ingest_timestamp.dt.floor("min"))
+    got = {pd.Timestamp(r.minute).value // 1000: r for r in table_jobs.ingest_throughput(spark, tables_dir).collect()}
+    assert len(got) == df.minute.nunique()
+    for minute, rows in df.groupby("minute"):
+        r = got[pd.Timestamp(minute).tz_convert(None).value // 1000]
+        assert (r.rows, r.batches, r.symbols) == (len(rows), rows.ingest_timestamp.nunique(), rows.symbol.nunique())
+        lags = np.sort(rows.lag_ms.to_numpy())
+        target = math.ceil(0.5 * len(lags))
+        lo = np.searchsorted(lags, r.median_lag_ms, side="left") + 1
+        hi = np.searchsorted(lags, r.median_lag_ms, side="right")
+        assert lo <= hi and lo - 0.01 * len(lags) - 1 <= target <= hi + 0.01 * len(lags) + 1

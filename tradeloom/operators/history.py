@@ -74,3 +74,15 @@ def symbol_variants(writes: DataFrame) -> DataFrame:
     )
     n = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return spellings.withColumn("_n", n).where(F.col("_n") >= 2).select("normalized", "symbol", "rows")
+
+
+def ingest_throughput(writes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per minute of ingest time: trades written, ingest batches, distinct
+    symbols and the approximate median delay from trade to write; sizes the
+    stream's triggers."""
+    return with_lag(writes).groupBy(F.date_trunc("minute", "ingest_timestamp").alias("minute")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("ingest_timestamp").alias("batches"),
+        F.countDistinct("symbol").alias("symbols"),
+        F.percentile_approx("lag_ms", 0.5, accuracy).alias("median_lag_ms"),
+    )

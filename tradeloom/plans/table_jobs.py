@@ -56,6 +56,10 @@ def ingest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.ingest_batches(writes(spark, tables_dir))
 
 
+def ingest_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.ingest_throughput(writes(spark, tables_dir))
+
+
 def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.symbol_variants(writes(spark, tables_dir))
 
