@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import exact_duplicates, mixing, sharding, toxicity, url_filter
+from tradeloom.llm import exact_duplicates, mixing, near_duplicates, packing, sharding, toxicity, url_filter
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import table_path
 
@@ -52,3 +54,18 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, tables_dir), score="score")
     return scored.select("doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_duplicates.find_near_copies(read(spark, tables_dir, "documents"))
