@@ -2,7 +2,7 @@
 
 Each sketch of a document takes the two word 5-grams with the smallest hashes, where a
 repeated 5-gram counts as a new one at each occurrence, and keeps them in text order.
-Documents that share a sketch are compared with one or two central documents of that
+Documents that share a sketch are compared with a few documents of that
 bucket rather than with each other, so work grows with the number of documents. A pair
 is linked if it shares enough 5-grams and a banded alignment of its words finds few edits.
 Linked documents form classes.
@@ -26,6 +26,7 @@ from tradeloom.sources.sinks import materialize
 
 SHINGLE = 5
 SKETCHES = 10
+RUN = 4
 SIMILARITY = 0.8
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -219,29 +220,67 @@ def connected(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) to compare among ``texts`` (row, sketches).
+def buckets(texts: DataFrame) -> DataFrame:
+    """(row, key, size): the buckets that each of ``texts`` (row, sketches) shares with others.
 
-    Buckets are texts that share one sketch, or two neighbouring ones. Each member is
-    paired with the bucket's most central text, the one that shares most buckets
-    with others, and with one more. In a large family of edited copies the central text is
-    the one they were made from, or closest to it.
+    A bucket holds the texts with one sketch, or with up to ``RUN`` neighbouring ones, in
+    common. Texts that only have a common passage meet in buckets of one sketch; closer
+    ones also meet in finer buckets, apart from that crowd.
     """
-    keys = [F.xxhash64(F.lit(i), F.col("sketches")[i]) for i in range(SKETCHES)]
-    keys += [F.xxhash64(F.lit(-1 - i), F.col("sketches")[i], F.col("sketches")[(i + 1) % SKETCHES]) for i in range(SKETCHES)]
-    members = texts.select("row", F.explode(F.array(*keys)).alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(members.join(shared, "key"), "buckets")
+    def shared(texts: DataFrame, runs: range) -> DataFrame:
+        keys = [F.xxhash64(F.lit(i), *[F.col("sketches")[(i + k) % SKETCHES] for k in range(run)])
+                for run in runs for i in range(SKETCHES)]
+        members = texts.select("row", F.explode(F.array(*keys)).alias("key"))
+        return members.join(members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+
+    coarse = materialize(shared(texts, range(1, 2)), "buckets")
+    return coarse.unionByName(shared(texts.join(coarse.select("row").distinct(), "row"), range(2, RUN + 1)))
+
+
+def candidate_pairs(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
+    """Distinct pairs (a, b) of bucket ``members`` to compare, none of them linked yet.
+
+    Each member is paired with up to four of its bucket: the texts that share most and
+    fewest buckets with others, and two by chance, which differ by ``attempt``. In a large
+    family of edited copies the first is the text they were made from, or closest
+    to it.
+    """
+    members = members.join(roots, members["row"] == roots["node"], "left").select(
+        "row", "key", "size", F.coalesce("root", "row").alias("root")
+    )
     central = members.groupBy("row").agg(F.sum("size").alias("ties"))
+    by_ties, by_chance = F.struct("ties", "row", "root"), F.struct(F.xxhash64(F.lit(attempt), "row"), "row", "root")
     hubs = members.join(central, "row").groupBy("key").agg(
-        F.max(F.struct("ties", "row")).alias("top"), F.min(F.struct(F.xxhash64("row"), "row")).alias("other"), F.count("*").alias("size")
-    )
-    met = join_groups(members.select("row", "key"), hubs, "key", "size")
-    return met.select("row", F.explode(F.array("top.row", "other.row")).alias("hub")).where("row != hub").select(
+        F.array(*[F.struct(end(order)["row"].alias("hub"), end(order)["root"].alias("hub_root"))
+                  for order in (by_ties, by_chance) for end in (F.max, F.min)]).alias("hubs"),
+        F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+    ).where("low < high").select("key", "hubs", "size")
+    met = join_groups(members.select("row", "key", "root"), hubs, "key", "size")
+    return met.select("row", "root", F.inline("hubs")).where("root != hub_root").select(
         F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")
     ).distinct()
 
 
+def link_texts(texts: DataFrame, codes: DataFrame, attempts: int = 2) -> DataFrame:
+    """(node, root) of all ``texts`` (row, sketches) that are linked with another; ``codes`` has
+    the word codes of each row. The buckets are searched ``attempts`` times, each time only for
+    links between texts that earlier ones left apart."""
+    spark = texts.sparkSession
+    members = materialize(buckets(texts), "buckets")
+    side = lambda name: codes.select(F.col("row").alias(name), F.col("codes").alias(f"{name}_codes"))
+    near = F.arrow_udf(near_pairs, "boolean")
+    links = spark.createDataFrame([], "a long, b long")
+    roots = spark.createDataFrame([], "node long, root long")
+    for attempt in range(attempts):
+        pairs = materialize(candidate_pairs(members, roots, attempt), "pairs")
+        found = materialize(
+            pairs.join(side("a"), "a").join(side("b"), "b").where(near("a_codes", "b_codes")).select("a", "b"), "found"
+        )
+        links = links.unionByName(found)
+        roots = connected(links)
+    return roots
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """Classes of near-duplicate documents among ``docs`` (doc_id, text).
 
@@ -260,12 +299,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     ), "texts")
     sketches = rows.where(F.octet_length("codes") > 0).select("row", "sketches").join(texts.select("row"), "row")
-    pairs = materialize(candidate_pairs(sketches), "pairs")
-    codes = rows.select("row", "codes")
-    side = lambda name: codes.select(F.col("row").alias(name), F.col("codes").alias(f"{name}_codes"))
-    near = F.arrow_udf(near_pairs, "boolean")
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(near("a_codes", "b_codes")).select("a", "b")
-    roots = connected(links)
+    roots = link_texts(sketches, rows.select("row", "codes"))
 
     classed = texts.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
     classed = materialize(classed, "classed")
