@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import exact_duplicates, mixing, near_duplicates, packing, sharding, toxicity, url_filter
+from tradeloom.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, sharding, toxicity, url_filter, warc
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import table_path
 
@@ -69,3 +69,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates.find_near_copies(read(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's record after writing all pages to WARC files and reading these back."""
+    archive = new_run_dir(spark, "pages-warc")
+    warc.write_archive(read(spark, tables_dir, "pages"), archive)
+    return warc.read_archive(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
