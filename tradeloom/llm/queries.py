@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, sharding, toxicity, url_filter, warc
+from tradeloom.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, repeated_passages, sharding, toxicity, url_filter, warc
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import table_path
 
@@ -83,3 +83,9 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archive(spark, archive).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier documents, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
