@@ -25,7 +25,7 @@ from tradeloom.sources.sinks import materialize
 
 WINDOW = 50
 ANCHOR = 8
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 500_000
 
 STEP = 0x9E3779B97F4A7C15
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -171,38 +171,42 @@ class PassageIndex:
         self.first = np.repeat(np.minimum.reduceat(owner, full), np.diff(full, append=size))
         self.lengths = lengths
 
-    def first_documents(self) -> list[np.ndarray]:
-        """For each window of each passage, the smallest id of a document that has it.
+    def first_documents(self) -> np.ndarray:
+        """For each window of each passage in turn, the smallest id of a document that has it.
 
         All passages are searched together, from their last word to their first. A match
         grows by one word to the left and is cut back to one word less than a window.
         """
-        out = [np.empty(n - WINDOW + 1, np.int64) for n in self.lengths]
+        windows = self.lengths - WINDOW + 1
+        out = np.empty(int(windows.sum()), np.int64)
         by_length = np.argsort(-self.lengths, kind="stable")
         lengths, starts = self.lengths[by_length], self.starts[by_length]
         low, high = np.zeros(len(lengths), np.int64), np.full(len(lengths), len(self.text), np.int64)
-        found = np.empty((int(lengths.max()), len(lengths)), np.int64)
+        end = np.cumsum(windows)[by_length]
         for step in range(1, int(lengths.max()) + 1):
             active = int(np.searchsorted(-lengths, -step, side="right"))
             word = self.text[starts[:active] + lengths[:active] - step]
             low[:active] = self.before[word] + self.last.rank(word, low[:active])
             high[:active] = self.before[word] + self.last.rank(word, high[:active])
             if step >= WINDOW:
-                found[step - 1, :active] = self.first[low[:active]]
+                out[end[:active] - 1 - (step - WINDOW)] = self.first[low[:active]]
             if step >= WINDOW - 1:
                 low[:active], high[:active] = self.low[low[:active]], self.high[low[:active]]
-        for column, passage in enumerate(by_length):
-            out[passage] = found[WINDOW - 1:self.lengths[passage], column][::-1]
         return out
 
 
 def search_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """For each run, its stretches of windows and the first document that has them."""
     index = PassageIndex([np.frombuffer(w, "<u4") for w in rows["words"]], rows["first_id"].fillna(NO_DOCUMENT).to_numpy(np.int64))
-    stretches = []
-    for first in index.first_documents():
-        begin = np.flatnonzero(np.diff(first, prepend=first[0] - 1))
-        stretches.append([{"skip": int(a), "size": int(n), "first": int(first[a])} for a, n in zip(begin, np.diff(begin, append=len(first)))])
+    first = index.first_documents()
+    windows = rows["windows"].to_numpy(np.int64)
+    passage = np.repeat(np.arange(len(rows)), windows)
+    at = np.flatnonzero((np.diff(first, prepend=first[0]) != 0) | (np.diff(passage, prepend=-1) != 0))
+    skip = at - (np.cumsum(windows) - windows)[passage[at]]
+    parts = [{"skip": a, "size": n, "first": f}
+             for a, n, f in zip(skip.tolist(), np.diff(at, append=len(first)).tolist(), first[at].tolist())]
+    ends = np.cumsum(np.bincount(passage[at], minlength=len(rows))).tolist()
+    stretches = [parts[a:b] for a, b in zip([0, *ends], ends)]
     return rows[["anchor", "passage", "windows", "copies"]].assign(stretches=stretches)
 
 
