@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.exact_duplicates import join_groups
-from tradeloom.llm.text import split_words
+from tradeloom.llm.text import in_slices, split_words
 from tradeloom.sources.sinks import materialize
 
 SHINGLE = 5
@@ -95,7 +95,7 @@ def sketch(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text_key, text) to the text's identity, word codes and sketches."""
     row = TaskContext.get().partitionId() << 33
-    for batch in batches:
+    for batch in in_slices(batches):
         counts, codes, distinct = split_words(batch.column("text"))
         hashes = pd.util.hash_array(np.array(distinct.to_pylist() + [""], object)[:-1], categorize=False)
         words = hashes[codes] if len(codes) else np.zeros(0, np.uint64)

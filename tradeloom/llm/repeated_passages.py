@@ -16,11 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.exact_duplicates import join_groups
-from tradeloom.llm.text import split_words
+from tradeloom.llm.text import in_slices, split_words
 from tradeloom.sources.sinks import materialize
 
 WINDOW = 50
@@ -31,11 +32,11 @@ STEP = 0x9E3779B97F4A7C15
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Number of words of each text, the 64-bit hash of every word, and the words themselves."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text, and the 64-bit hash of every word."""
     counts, codes, distinct = split_words(texts)
     hashes = pd.util.hash_array(np.array(distinct.to_pylist() + [""], object)[:-1], categorize=False)
-    return counts, hashes[codes] if len(codes) else np.zeros(0, np.uint64), distinct.take(pa.array(codes))
+    return counts, hashes[codes] if len(codes) else np.zeros(0, np.uint64)
 
 
 def span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -76,7 +77,7 @@ def find_runs(words: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
 
 def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, words, _ = word_hashes(batch.column("text"))
+        counts, words = word_hashes(batch.column("text"))
         runs = find_runs(words, counts)
         text = pa.array(runs.pop("text"))
         columns = {name: batch.column(name).take(text) for name in ("doc_id", "text_key")}
@@ -88,7 +89,7 @@ def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def passage_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the wanted runs out of their documents, as 32-bit word hashes."""
     for batch in batches:
-        counts, words, _ = word_hashes(batch.column("text"))
+        counts, words = word_hashes(batch.column("text"))
         short, rows = (words >> np.uint64(32)).astype("<u4"), []
         for begin, wanted in zip((np.cumsum(counts) - counts).tolist(), batch.column("wanted").to_pylist()):
             for run in wanted:
@@ -212,20 +213,19 @@ def search_shard(rows: pd.DataFrame) -> pd.DataFrame:
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave the listed windows out of each text."""
-    for batch in batches:
-        counts, _, words = word_hashes(batch.column("text"))
-        removed, kept = [], []
-        for begin, count, spans in zip((np.cumsum(counts) - counts).tolist(), counts.tolist(), batch.column("spans").to_pylist()):
-            mine = words.slice(begin, count).to_pylist()
-            if spans:
-                change = np.zeros(count + 1, np.int64)
-                np.add.at(change, [s["begin"] for s in spans], 1)
-                np.add.at(change, [s["end"] for s in spans], -1)
-                mine = [w for w, covered in zip(mine, np.cumsum(change)) if not covered]
-            removed.append(count - len(mine))
-            kept.append(" ".join(mine))
+    for batch in in_slices(batches):
+        counts, codes, distinct = split_words(batch.column("text"))
+        begins = np.cumsum(counts) - counts
+        change = np.zeros(len(codes) + 1, np.int64)
+        for begin, spans in zip(begins.tolist(), batch.column("spans").to_pylist()):
+            for span in spans or ():
+                change[begin + span["begin"]] += 1
+                change[begin + span["end"]] -= 1
+        stays = np.cumsum(change)[:-1] == 0
+        before = np.concatenate([[0], np.cumsum(stays)])[np.append(begins, len(codes))]
+        words = pa.LargeListArray.from_arrays(pa.array(before), distinct.take(pa.array(codes[stays])))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+            [batch.column("doc_id"), pa.array(counts), pa.array(counts - np.diff(before)), pc.binary_join(words, " ").cast(pa.string())],
             ["doc_id", "n_words", "n_removed", "kept"],
         )
 

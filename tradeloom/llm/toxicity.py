@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.text import per_text, split_words
+from tradeloom.llm.text import in_slices, per_text, split_words
 
 # Subsequences of 3 and 4 characters, reaching over at most 5; each skipped character costs DECAY.
 SPAN = 5
@@ -229,19 +229,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     docs = docs.drop(score) if score != text else docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted = shared.value
-        for texts in batches:
-            counts, codes, distinct = split_words(texts)
+    def rate(texts: pa.Array) -> pa.Array:
+        fitted, scores = shared.value, []
+        for part in in_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            counts, codes, distinct = split_words(part.column("text"))
             plain = plain_words(distinct)
             top = per_text(np.maximum, kernel_sums(plain, fitted.weights)[codes], counts, -np.inf)
             runs = spelled_out(codes, counts, plain)
             for (row, _), value in zip(runs, kernel_sums([w for _, w in runs], fitted.weights)):
                 top[row] = max(top[row], value)
             z = np.clip((top - fitted.threshold) * fitted.steepness, -30, 30)
-            yield pa.array(1 / (1 + np.exp(-z)))
+            scores.append(1 / (1 + np.exp(-z)))
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    rate.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(score, F.arrow_udf(rate, "double")(F.col(text)))
 
 
