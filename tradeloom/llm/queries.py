@@ -45,7 +45,7 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents outside the held-out fifth."""
     labels = read(spark, tables_dir, "labels").where(~toxicity.is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(read(spark, tables_dir, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,21 +193,19 @@ def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.list_(pa.string()))], ["toxic", "words"])
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 2500) -> ToxicityModel:
-    """Fit on rows (doc_id, text, toxic), at most ``max_rows`` toxic and as many clean ones.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 1500) -> ToxicityModel:
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic): at most ``max_rows`` toxic ids and as many clean ones.
 
-    Rows are taken in the order of a hash of their id, so that a rerun learns the
-    same model. Rows with a null label or text are left out.
+    Ids are taken in the order of their hash, so that a rerun learns the same model, and
+    only their documents are moved. Rows with a null id, label or text are left out.
     """
-    usable = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    order = [F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")]
-    sample = [
-        usable.where(F.col("toxic") > 0 if kind else F.col("toxic") <= 0).orderBy(*order).limit(max_rows)
-        for kind in (1, 0)
-    ]
-    rows = []
-    for part in sample:
-        rows += part.select("toxic", "text").mapInArrow(word_sets, "toxic int, words array<string>").collect()
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = [r for kind in ("toxic > 0", "toxic <= 0") for r in known.where(kind).orderBy(*order).limit(max_rows).collect()]
+    picked = F.broadcast(docs.sparkSession.createDataFrame(chosen, known.schema))
+    rows = docs.where("text is not null").select("doc_id", "text").join(picked, "doc_id").select(
+        F.col("toxic").cast("int").alias("toxic"), "text"
+    ).mapInArrow(word_sets, "toxic int, words array<string>").collect()
     return train([r.words for r in rows], np.array([r.toxic > 0 for r in rows], bool))
 
 
