@@ -241,18 +241,19 @@ def candidate_pairs(members: DataFrame, roots: DataFrame, attempt: int) -> DataF
     """Distinct pairs (a, b) of bucket ``members`` to compare, none of them linked yet.
 
     Each member is paired with up to four of its bucket: the texts that share most and
-    fewest buckets with others, and two by chance, which differ by ``attempt``. In a large
-    family of edited copies the first is the text they were made from, or closest
-    to it.
+    fewest buckets with others, and two by chance. Later attempts only take two others by
+    chance. In a large family of edited copies the first is the text they were made
+    from, or closest to it.
     """
     members = members.join(roots, members["row"] == roots["node"], "left").select(
         "row", "key", "size", F.coalesce("root", "row").alias("root")
     )
     central = members.groupBy("row").agg(F.sum("size").alias("ties"))
     by_ties, by_chance = F.struct("ties", "row", "root"), F.struct(F.xxhash64(F.lit(attempt), "row"), "row", "root")
+    orders = (by_chance,) if attempt else (by_ties, by_chance)
     hubs = members.join(central, "row").groupBy("key").agg(
         F.array(*[F.struct(end(order)["row"].alias("hub"), end(order)["root"].alias("hub_root"))
-                  for order in (by_ties, by_chance) for end in (F.max, F.min)]).alias("hubs"),
+                  for order in orders for end in (F.max, F.min)]).alias("hubs"),
         F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
     ).where("low < high").select("key", "hubs", "size")
     met = join_groups(members.select("row", "key", "root"), hubs, "key", "size")
