@@ -223,9 +223,9 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 change[begin + span["end"]] -= 1
         stays = np.cumsum(change)[:-1] == 0
         before = np.concatenate([[0], np.cumsum(stays)])[np.append(begins, len(codes))]
-        words = pa.LargeListArray.from_arrays(pa.array(before), distinct.take(pa.array(codes[stays])))
+        words = pa.ListArray.from_arrays(pa.array(before, pa.int32()), distinct.take(pa.array(codes[stays])).cast(pa.string()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts), pa.array(counts - np.diff(before)), pc.binary_join(words, " ").cast(pa.string())],
+            [batch.column("doc_id"), pa.array(counts), pa.array(counts - np.diff(before)), pc.binary_join(words, " ")],
             ["doc_id", "n_words", "n_removed", "kept"],
         )
 
