@@ -274,6 +274,8 @@ def link_texts(texts: DataFrame, codes: DataFrame, attempts: int = 2) -> DataFra
     roots = spark.createDataFrame([], "node long, root long")
     for attempt in range(attempts):
         pairs = materialize(candidate_pairs(members, roots, attempt), "pairs")
+        if pairs.isEmpty():
+            break
         found = materialize(
             pairs.join(side("a"), "a").join(side("b"), "b").where(near("a_codes", "b_codes")).select("a", "b"), "found"
         )
