@@ -222,3 +222,17 @@ def test_coercion_defaults_for_absent_keys(spark):
     rows = quality.coerce_trades(df.select(F.parse_json("t").alias("element_v"))).collect()
     assert (rows[0].symbol, rows[0].price, rows[0].volume, rows[0].timestamp, rows[0].conditions) == ("", 2.5, 0.0, 0, None)
     assert (rows[1].symbol, rows[1].timestamp, rows[1].conditions) == ("A", 7, ["1", None])
+
+
+def test_deeply_nested_text_is_not_a_message():
+    from tradeloom.functions.json_check import inspect
+
+    assert inspect("[" * 60_000) == (False, None)
+    assert inspect("[" * 60_000 + "]" * 60_000) == (False, None)
+
+
+def test_times_beyond_a_timestamp_are_null(spark):
+    from tradeloom.functions.columns import epoch_ms_to_timestamp
+
+    df = spark.createDataFrame([(1 << 62,), (0,), (-(1 << 62),)], "t long")
+    assert [r[0] for r in df.select(epoch_ms_to_timestamp("t").isNull()).collect()] == [True, False, True]

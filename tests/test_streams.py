@@ -174,11 +174,22 @@ def test_window_average_stream_equals_replay_across_restart(spark, small_dir):
         assert kept == n and mean == pytest.approx(m, rel=1e-9)
 
 
-def test_ingest_with_bounded_redelivery_state(spark, small_dir):
-    # Copies of a record carry the same record time, so a watermark bound
-    # larger than the log's time spread removes them exactly.
+def test_admission_decides_on_writes_read_hours_late(spark):
+    # Made-up writes, one file a trigger; the fourth was ingested five hours before the others.
+    folder, out = tempfile.mkdtemp(prefix="writes-"), tempfile.mkdtemp(prefix="stream-out-")
+    for i, hour in enumerate([10, 11, 12, 7, 13, 14]):
+        at = f"timestamp'2026-03-02 {hour:02d}:00:00'"
+        spark.sql(f"select 'u{i}' uuid, 'S' symbol, '[]' trade_conditions, 1d price, 1d volume, {at} trade_timestamp, "
+                  f"{at} ingest_timestamp").coalesce(1).write.mode("append").parquet(folder)
+    source = tables.read_table_stream(spark, folder, "landed_trades", max_files_per_trigger=1)
+    stateful.admission_stream(source, out, f"{out}/checkpoint", trigger=ONCE).awaitTermination()
+    decided = spark.read.parquet(f"{out}/decisions").select("uuid").collect()
+    assert sorted(r.uuid for r in decided) == [f"u{i}" for i in range(6)]
+
+
+def test_ingest_across_a_restart(spark, small_dir):
     out = two_runs(spark, log_in_order(spark, small_dir), "_order", "trade_log",
-                   lambda s, o, c: pipelines.ingest_pipeline(s, o, c, trigger=ONCE, redelivery_within="7 days"))
+                   lambda s, o, c: pipelines.ingest_pipeline(s, o, c, trigger=ONCE))
     got = pipelines.ingested_trades(spark, out).drop("ingest_timestamp")
     want = log_jobs.ingest_trades(spark, small_dir).drop("ingest_timestamp")
     assert_same_rows(got.toPandas(), want.toPandas())

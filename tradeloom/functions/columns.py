@@ -30,8 +30,12 @@ def col_of(c) -> Column:
 
 
 def epoch_ms_to_timestamp(c) -> Column:
-    """Epoch milliseconds to a timestamp, exactly (no detour through a double)."""
-    return F.timestamp_millis(col_of(c))
+    """Epoch milliseconds to a timestamp, exactly (no detour through a double).
+
+    Null where the time is beyond what a timestamp in microseconds can hold.
+    """
+    ms, most = col_of(c), (1 << 63) // 1000 - 1
+    return F.when(ms.between(-most, most), F.timestamp_millis(ms))
 
 
 def timestamp_to_epoch_ms(c) -> Column:

@@ -18,7 +18,7 @@ import math
 
 import pyarrow as pa
 
-NONFINITE_PREFIX = "\u0000"
+NONFINITE_PREFIX = "\u0000non-finite number "
 
 
 def _mark(value):
@@ -43,12 +43,13 @@ def inspect(text) -> tuple[bool, str | None]:
             return False, None
     try:
         doc = json.loads(text)
-    except ValueError:
+        if "NaN" in text or "Infinity" in text:
+            marked = _mark(doc)
+            if marked != doc or isinstance(doc, float):
+                return True, json.dumps(marked)
+    except (ValueError, RecursionError):
+        # Not JSON, or nested too deeply to be a message.
         return False, None
-    if "NaN" in text or "Infinity" in text:
-        marked = _mark(doc)
-        if marked != doc or isinstance(doc, float):
-            return True, json.dumps(marked)
     return True, None
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradeloom.functions.columns import col_of, float_from_text, long_from_text
+from tradeloom.functions.json_check import NONFINITE_PREFIX
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 NUMBER_KINDS = INTEGER_KINDS + ("DECIMAL", "DOUBLE", "FLOAT")
 
 
 # Marker strings that stand for the non-finite numbers (see json_check).
-NONFINITE = {"\u0000NaN": float("nan"), "\u0000Infinity": float("inf"), "\u0000-Infinity": float("-inf")}
+NONFINITE = {NONFINITE_PREFIX + literal: float(literal) for literal in ("NaN", "Infinity", "-Infinity")}
 
 
 def parse(text) -> Column:
@@ -47,7 +48,7 @@ def is_text(v) -> Column:
 
 def restore_nonfinite(text) -> Column:
     """JSON text with each non-finite marker written back as its literal."""
-    return F.regexp_replace(col_of(text), r'"\\u0000(NaN|Infinity|-Infinity)"', "$1")
+    return F.regexp_replace(col_of(text), r'"\\u0000non-finite number (NaN|Infinity|-Infinity)"', "$1")
 
 
 def kind(v) -> Column:

@@ -104,10 +104,11 @@ def _decode_native(records: DataFrame, mode: str) -> DataFrame:
 
     from tradeloom.functions.json_check import flag_batches
 
+    # A corrupt record decodes to null or to a struct of nulls; every message has a type.
     msg = from_avro(F.col("value"), schemas.TRADE_MESSAGE_AVSC, {"mode": mode.upper()})
     decoded = records.withColumn("_msg", msg)
     status = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(F.col("_msg").isNull(), F.lit("undecodable")).otherwise(F.lit(STATUS_OK)))
+              .when(F.col("_msg.type").isNull(), F.lit("undecodable")).otherwise(F.lit(STATUS_OK)))
     decoded = decoded.select(*records.columns, status.alias("avro_status"),
                              F.col("_msg.data").alias("data"), F.col("_msg.type").alias("type"))
     schema = T.StructType(decoded.schema.fields + [
@@ -134,12 +135,13 @@ def log_quarantine(records: DataFrame) -> DataFrame:
 
 
 def envelope_json(data="data", kind="type") -> F.Column:
-    """A decoded message as JSON text, null fields written out."""
-    return F.to_json(
+    """A decoded message as JSON text, null fields written out and NaN and Infinity as numbers."""
+    text = F.to_json(
         F.struct(F.col(data).alias("data"), F.col(kind).alias("type")) if isinstance(data, str)
         else F.struct(data.alias("data"), kind.alias("type")),
         {"ignoreNullFields": "false"},
     )
+    return F.regexp_replace(text, r'"([pv])":"(NaN|-?Infinity)"', r'"$1":$2')
 
 
 def avro_to_json(records: DataFrame) -> DataFrame:

@@ -26,8 +26,10 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame | N
     try:
         reader = spark.read
         return reader.parquet(folder) if schema is None else reader.schema(schema).parquet(folder)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def trades_sink(df: DataFrame, batch_id: int, target: str, fmt: str = "parquet", options: dict | None = None) -> None:

@@ -38,21 +38,17 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name:
 
 
 def log_records(log_stream: DataFrame, topic: str = schemas.TRADE_TOPIC,
-                redelivery_within: str | None = None) -> DataFrame:
+                repeats: bool = True) -> DataFrame:
     """One row per record of ``topic``; a record landed twice is passed once.
 
-    By default every seen (partition, offset) stays in the state store
-    (RocksDB-backed with ``tradeloom.session.build_session``), which is exact
-    for copies landed at any distance. When copies are known to land within
-    ``redelivery_within`` (say ``"1 hour"``) of each other in record time,
-    the keys expire behind a watermark instead and the state stays bounded.
-    A Kafka source never repeats a record, so it needs neither.
+    Every seen (partition, offset) stays in the state store (RocksDB-backed with
+    ``tradeloom.session.build_session``), which is exact for copies landed at any
+    distance. A source that never repeats a record, such as Kafka's, needs no
+    such state: pass ``repeats=False``.
     """
     rows = log_stream.where(F.col("topic") == topic)
     keys = ["topic", "partition", "offset"]
-    if redelivery_within:
-        return rows.withWatermark("timestamp", redelivery_within).dropDuplicatesWithinWatermark(keys)
-    return rows.dropDuplicates(keys)
+    return rows.dropDuplicates(keys) if repeats else rows
 
 
 # ---------------------------------------------------------------- publish
@@ -91,11 +87,11 @@ def published_values(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def ingest_pipeline(log_stream: DataFrame, out_dir: str, checkpoint: str,
                     topic: str = schemas.TRADE_TOPIC, trigger: dict | None = None,
                     name: str | None = None, table_format: str = "parquet",
-                    table_options: dict | None = None, redelivery_within: str | None = None) -> StreamingQuery:
+                    table_options: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Append decoded trades to ``<out_dir>/trades``; null and undecodable
     payloads go to ``<out_dir>/quarantine`` with partition and offset."""
     decoded = payloads.decode_avro(
-        log_records(log_stream, topic, redelivery_within).select("partition", "offset", "timestamp", "value")
+        log_records(log_stream, topic, repeats).select("partition", "offset", "timestamp", "value")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -137,12 +133,12 @@ AUDIT_TRIGGER = {"processingTime": "5 seconds"}
 
 def audit_pipeline(log_stream: DataFrame, out_dir: str, checkpoint: str,
                    topic: str = schemas.TRADE_TOPIC, trigger: dict | None = None,
-                   name: str | None = None, redelivery_within: str | None = None) -> StreamingQuery:
+                   name: str | None = None, repeats: bool = True) -> StreamingQuery:
     """Check every message; write valid trades, rejects with their reason,
     readable lines, message outcomes and the counters of each trigger under
     ``out_dir``."""
     allow_duplicate_json_keys(log_stream.sparkSession)
-    records = log_records(log_stream, topic, redelivery_within)
+    records = log_records(log_stream, topic, repeats)
     analyzed = quality.analyze_messages(payloads.decode_with_fallback(records))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

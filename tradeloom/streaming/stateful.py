@@ -88,18 +88,14 @@ ADMISSION_OUTPUT = "uuid string, symbol string, event_time timestamp, admitted b
 ADMISSION_STATE = "recent array<long>, latest long"
 
 
-# Largest delay from trade to write that the admission stream expects; a
-# symbol's state is dropped once the ingest watermark is this far past its
-# admitted window, when no later event can still count against it.
-MAX_LATENESS_SECONDS = 6 * 3600
+# A symbol without any write for this long, by the clock of the running stream, loses its state.
+IDLE_SECONDS = 7 * 24 * 3600
 
 
-def _admission_fn(max_requests: int, window_us: int, lateness_us: int):
+def _admission_fn(max_requests: int, window_us: int, idle_ms: int):
     def decide(key, frames, state):
         symbol = key[0]
         if state.hasTimedOut:
-            # Every later event has an event time at least one window past
-            # this symbol's admitted times, so its state can no longer matter.
             state.remove()
             return
         if state.exists:
@@ -116,12 +112,8 @@ def _admission_fn(max_requests: int, window_us: int, lateness_us: int):
         decisions = ratelimit.admit(times, recent, max_requests, window_us)
         while recent and latest - recent[0] >= window_us:
             recent.popleft()
-        expires_ms = (latest + window_us + lateness_us) // 1000
-        if expires_ms <= state.getCurrentWatermarkMs():
-            state.remove()
-        else:
-            state.update((list(recent), latest))
-            state.setTimeoutTimestamp(expires_ms)
+        state.update((list(recent), latest))
+        state.setTimeoutDuration(idle_ms)
         yield pd.DataFrame({
             "uuid": rows["uuid"].tolist(),
             "symbol": [symbol] * len(rows),
@@ -135,7 +127,7 @@ def _admission_fn(max_requests: int, window_us: int, lateness_us: int):
 def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
                      max_requests: int = ratelimit.MAX_REQUESTS,
                      window_seconds: float = ratelimit.WINDOW_SECONDS,
-                     max_lateness_seconds: float = MAX_LATENESS_SECONDS,
+                     idle_seconds: float = IDLE_SECONDS,
                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Per-symbol admission on the stream of writes.
 
@@ -143,24 +135,23 @@ def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
     trade time, id); an event's time is clamped to its symbol's latest event
     time, so time never goes back. The state per symbol is the admitted
     times still inside the window (at most ``max_requests``) and the latest
-    event time; it lives in the checkpoint and survives restarts. A watermark
-    on ingest time expires the state of idle symbols once
-    ``max_lateness_seconds`` guarantees that no later write can reach it.
+    event time; it lives in the checkpoint and survives restarts. Symbols without a
+    write for ``idle_seconds`` of processing time start afresh. No watermark is
+    set, so a write gets its decision however late it is read.
     """
     ship_package()
     window_us = int(round(window_seconds * 1_000_000))
-    lateness_us = int(round(max_lateness_seconds * 1_000_000))
-    events = writes_stream.withWatermark("ingest_timestamp", "1 hour").select(
+    events = writes_stream.select(
         "uuid", "symbol", "ingest_timestamp",
         F.unix_micros("ingest_timestamp").alias("_ingest_us"),
         F.unix_micros("trade_timestamp").alias("_t_us"),
     )
     decided = events.groupBy("symbol").applyInPandasWithState(
-        _admission_fn(max_requests, window_us, lateness_us),
+        _admission_fn(max_requests, window_us, int(idle_seconds * 1000)),
         outputStructType=ADMISSION_OUTPUT,
         stateStructType=ADMISSION_STATE,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
     )
     writer = decided.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
         "path", f"{out_dir}/decisions"
