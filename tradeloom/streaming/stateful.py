@@ -88,16 +88,9 @@ ADMISSION_OUTPUT = "uuid string, symbol string, event_time timestamp, admitted b
 ADMISSION_STATE = "recent array<long>, latest long"
 
 
-# A symbol without any write for this long, by the clock of the running stream, loses its state.
-IDLE_SECONDS = 7 * 24 * 3600
-
-
-def _admission_fn(max_requests: int, window_us: int, idle_ms: int):
+def _admission_fn(max_requests: int, window_us: int):
     def decide(key, frames, state):
         symbol = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
             recent, latest = state.get
             recent = deque(recent or [])
@@ -113,7 +106,6 @@ def _admission_fn(max_requests: int, window_us: int, idle_ms: int):
         while recent and latest - recent[0] >= window_us:
             recent.popleft()
         state.update((list(recent), latest))
-        state.setTimeoutDuration(idle_ms)
         yield pd.DataFrame({
             "uuid": rows["uuid"].tolist(),
             "symbol": [symbol] * len(rows),
@@ -127,7 +119,6 @@ def _admission_fn(max_requests: int, window_us: int, idle_ms: int):
 def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
                      max_requests: int = ratelimit.MAX_REQUESTS,
                      window_seconds: float = ratelimit.WINDOW_SECONDS,
-                     idle_seconds: float = IDLE_SECONDS,
                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Per-symbol admission on the stream of writes.
 
@@ -135,9 +126,9 @@ def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
     trade time, id); an event's time is clamped to its symbol's latest event
     time, so time never goes back. The state per symbol is the admitted
     times still inside the window (at most ``max_requests``) and the latest
-    event time; it lives in the checkpoint and survives restarts. Symbols without a
-    write for ``idle_seconds`` of processing time start afresh. No watermark is
-    set, so a write gets its decision however late it is read.
+    event time; it lives in the checkpoint and survives restarts. It is kept
+    for every symbol, since a late write may still need it, and no watermark
+    is set, so a write gets its decision however late it is read.
     """
     ship_package()
     window_us = int(round(window_seconds * 1_000_000))
@@ -147,11 +138,11 @@ def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
         F.unix_micros("trade_timestamp").alias("_t_us"),
     )
     decided = events.groupBy("symbol").applyInPandasWithState(
-        _admission_fn(max_requests, window_us, int(idle_seconds * 1000)),
+        _admission_fn(max_requests, window_us),
         outputStructType=ADMISSION_OUTPUT,
         stateStructType=ADMISSION_STATE,
         outputMode="append",
-        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     writer = decided.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
         "path", f"{out_dir}/decisions"
