@@ -68,9 +68,10 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, flo
         yield at, (code % np.uint64(BUCKETS)).astype(np.int64), DECAY ** (offsets[-1] + 1 - len(offsets))
 
 
-def kernel_sums(words: list[str], table: np.ndarray) -> np.ndarray:
+def kernel_sums(words: list[str], table: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
     """Kernel-weighted sum of ``table`` over each word's subsequences, scaled so
-    that long words do not score higher for their length alone."""
+    that long words do not score higher for their length alone. ``place`` gives
+    each subsequence's row in a table of several columns."""
     if not words:
         return np.zeros((0, *table.shape[1:]))
     lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
@@ -84,14 +85,17 @@ def kernel_sums(words: list[str], table: np.ndarray) -> np.ndarray:
             total += weight * np.bincount(whose, weights=table[code], minlength=len(words))
         elif len(whose):
             first = np.flatnonzero(np.diff(whose, prepend=-1))
-            total[whose[first]] += weight * np.add.reduceat(table[code], first, axis=0)
+            total[whose[first]] += weight * np.add.reduceat(table[place[code]], first, axis=0)
     scale = 1 / np.sqrt(np.maximum(size, 1))
     return total * (scale if table.ndim == 1 else scale[:, None])
 
 
-def fold(words: list[str], amounts: np.ndarray) -> np.ndarray:
+def fold(words: list[str], amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weight per subsequence of a sum of kernel functions centred on ``words``.
-    ``amounts`` has a row per word; each of its columns gives one such sum."""
+    ``amounts`` has a row per word; each of its columns gives one such sum.
+
+    Returns a table with a row for each subsequence of ``words`` and a first row of
+    zeros for all others, and the row of every subsequence."""
     lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
     owner = np.repeat(np.arange(len(words)), lengths)
     size = np.zeros(len(words))
@@ -100,10 +104,13 @@ def fold(words: list[str], amounts: np.ndarray) -> np.ndarray:
         size += weight**2 * np.bincount(owner[at], minlength=len(words))
         parts.append((owner[at], code, weight))
     scaled = amounts / np.sqrt(np.maximum(size, 1))[:, None]
-    table = np.zeros((BUCKETS, amounts.shape[1]), np.float32)
+    present = np.unique(np.concatenate([code for _, code, _ in parts]))
+    place = np.zeros(BUCKETS, np.int32)
+    place[present] = np.arange(1, len(present) + 1)
+    table = np.zeros((len(present) + 1, amounts.shape[1]), np.float32)
     for whose, code, weight in parts:
-        np.add.at(table, code, (weight * scaled[whose]).astype(np.float32))
-    return table
+        np.add.at(table, place[code], (weight * scaled[whose]).astype(np.float32))
+    return table, place
 
 
 def fit_margin(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -120,20 +127,18 @@ def fit_margin(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e
     return w
 
 
-def train(doc_words: list[list[str]], toxic: np.ndarray, landmarks: int = 96, rounds: int = 4) -> ToxicityModel:
+def train(doc_words: pa.ListArray, toxic: np.ndarray, landmarks: int = 96, rounds: int = 4) -> ToxicityModel:
     """Fit the machine on documents given as their distinct plain words.
 
     Without both toxic and clean documents there is nothing to tell apart, and
     the model scores everything as clean.
     """
-    filled = np.array([bool(w) for w in doc_words], bool)
-    doc_words, toxic = [w for w in doc_words if w], np.asarray(toxic, bool)[filled]
+    counts = pc.fill_null(pc.list_value_length(doc_words), 0).to_numpy(zero_copy_only=False)
+    toxic, counts = np.asarray(toxic, bool)[counts > 0], counts[counts > 0]
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 1.0, 4.0)
-    counts = np.array([len(w) for w in doc_words])
-    vocabulary: dict[str, int] = {}
-    index = np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for ws in doc_words for w in ws), np.int64)
-    words = np.array(list(vocabulary), object)
+    coded = doc_words.flatten().dictionary_encode()
+    index, words = coded.indices.to_numpy(), np.array(coded.dictionary.to_pylist(), object)
     from_toxic = np.repeat(toxic, counts)
     in_toxic = np.bincount(index[from_toxic], minlength=len(words))
     in_clean = np.bincount(index[~from_toxic], minlength=len(words))
@@ -164,16 +169,16 @@ def train(doc_words: list[list[str]], toxic: np.ndarray, landmarks: int = 96, ro
         negative = np.unique(np.concatenate([hardest, random.choice(known_clean, min(len(known_clean), 6000), replace=False)]))
         by_votes = positive[np.argsort(-votes, kind="stable")]
         marks = list(words[np.concatenate([by_votes[:landmarks * 3 // 4], hardest[:landmarks // 4]])])
-        span = fold(marks, np.eye(len(marks)))
-        values, vectors = np.linalg.eigh(kernel_sums(marks, span))
+        span, place = fold(marks, np.eye(len(marks)))
+        values, vectors = np.linalg.eigh(kernel_sums(marks, span, place))
         good = values > 1e-6 * values.max()
         root = vectors[:, good] / np.sqrt(values[good])
         rows = np.concatenate([positive, negative])
         y = np.where(np.arange(len(rows)) < len(positive), 1.0, -1.0)
         cost = np.concatenate([votes / votes.sum(), np.full(len(negative), 1 / len(negative))]) * len(rows) / 2
-        x = np.column_stack([kernel_sums(list(words[rows]), span) @ root, np.ones(len(rows))])
+        x = np.column_stack([kernel_sums(list(words[rows]), span, place) @ root, np.ones(len(rows))])
         w = fit_margin(x, y, cost)
-        table = (span @ (root @ w[:-1])).astype(np.float32)
+        table = (span @ (root @ w[:-1])).astype(np.float32)[place]
         word_scores = kernel_sums(list(words), table) + w[-1]
     offset = float(w[-1]) if witness else 0.0
 
@@ -205,8 +210,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 1500) -> To
     picked = F.broadcast(docs.sparkSession.createDataFrame(chosen, known.schema))
     rows = docs.where("text is not null").select("doc_id", "text").join(picked, "doc_id").select(
         F.col("toxic").cast("int").alias("toxic"), "text"
-    ).mapInArrow(word_sets, "toxic int, words array<string>").collect()
-    return train([r.words for r in rows], np.array([r.toxic > 0 for r in rows], bool))
+    ).mapInArrow(word_sets, "toxic int, words array<string>").toArrow()
+    return train(rows["words"].combine_chunks(), rows["toxic"].to_numpy() > 0)
 
 
 def spelled_out(codes: np.ndarray, counts: np.ndarray, plain: list[str]) -> list[tuple[int, str]]:
