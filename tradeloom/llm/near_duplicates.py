@@ -29,6 +29,9 @@ SKETCHES = 10
 RUN = 4
 SIMILARITY = 0.8
 
+# Pairs are aligned together while their padded texts hold at most this many words.
+ALIGNED_WORDS = 1 << 20
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -175,11 +178,12 @@ def are_near(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIM
     band = 8
     while open_:
         # Few pairs need a wide band; an alignment that fits a narrow one is final.
-        open_.sort(key=lambda x: len(x[2]))
-        wider = []
-        group = max(1, 4096 // band)
-        for start in range(0, len(open_), group):
-            part = open_[start:start + group]
+        open_.sort(key=lambda x: -len(x[2]))
+        wider, start = [], 0
+        while start < len(open_):
+            # The first pair of a group is its longest, and all are padded to that length.
+            part = open_[start:start + max(1, min(4096 // band, ALIGNED_WORDS // (len(open_[start][2]) + 1)))]
+            start += len(part)
             for (p, limit, a, b), cost in zip(part, within_band([x[2:] for x in part], band)):
                 if cost <= min(band, limit):
                     out[p] = True
