@@ -29,12 +29,12 @@ def replay(events, max_requests, window_s):
     return out
 
 
-def run(spark, events, max_requests, window_s, chunk_s=ratelimit.CHUNK_SECONDS):
+def run(spark, events, max_requests, window_s):
     df = spark.createDataFrame(
         [(ident, key, t) for key, t, ident in events], "uuid string, symbol string, trade_timestamp timestamp"
     )
-    rows = ratelimit.rate_limit(df, max_requests=max_requests, window_seconds=window_s,
-                                chunk_seconds=chunk_s, hot_key_events=None).collect()
+    rows = ratelimit.rate_limit(df, max_requests=max_requests, window_seconds=window_s).collect()
+    assert len(rows) == len(events)
     return {r.uuid: r.admitted for r in rows}
 
 
@@ -53,30 +53,22 @@ def test_random_events_match_replay(spark):
         events.append((key, t, f"id{i:05d}"))
     # Equal times within a key are ordered by id.
     events += [("HOT", EPOCH, f"tie{i}") for i in range(5)]
-    expected = replay(events, 5, 3)
-    # Chunks shorter than the window force repairs across many chunk borders.
-    for chunk_s in (3600, 10, 0.5):
-        assert run(spark, events, 5, 3, chunk_s) == expected, chunk_s
+    assert run(spark, events, 5, 3) == replay(events, 5, 3)
 
 
-def test_sequential_scan_matches_replay(spark):
+def test_symbol_that_is_saturated_for_days(spark):
+    """More events than the quota in every window for 100 hours, over many Arrow batches."""
     rng = random.Random(11)
-    events = [(rng.choice(["HOT", "A"]), EPOCH + timedelta(milliseconds=rng.randrange(0, 50_000)), f"s{i}")
-              for i in range(800)]
-    df = spark.createDataFrame([(i, k, t) for k, t, i in events],
-                               "uuid string, symbol string, trade_timestamp timestamp")
-    rows = ratelimit.rate_limit_sequential(df, max_requests=4, window_seconds=2).collect()
-    assert {r.uuid: r.admitted for r in rows} == replay(events, 4, 2)
+    events = [("HOT", EPOCH + timedelta(seconds=rng.randrange(0, 360_000)), f"h{i:05d}") for i in range(40_000)]
+    assert run(spark, events, 3, 60) == replay(events, 3, 60)
 
 
-def test_busy_keys_are_split_only_above_the_threshold(spark):
-    events = [("HOT", EPOCH + timedelta(seconds=i), f"h{i:03d}") for i in range(100)]
-    df = spark.createDataFrame([(i, k, t) for k, t, i in events],
-                               "uuid string, symbol string, trade_timestamp timestamp")
-    split = ratelimit.rate_limit(df, max_requests=3, window_seconds=10, chunk_seconds=7, hot_key_events=50)
-    whole = ratelimit.rate_limit(df, max_requests=3, window_seconds=10, hot_key_events=1000)
-    assert {r.uuid: r.admitted for r in split.collect()} == {r.uuid: r.admitted for r in whole.collect()}
-    assert {r.uuid: r.admitted for r in whole.collect()} == replay(events, 3, 10)
+def test_events_without_time_are_refused(spark):
+    assert run(spark, [("A", None, "x"), ("A", EPOCH, "y"), (None, None, "z")], 5, 10) == {"x": False, "y": True, "z": False}
+
+
+def test_no_quota_admits_nothing(spark):
+    assert run(spark, [("A", EPOCH, "x"), ("A", EPOCH, "y")], 0, 10) == {"x": False, "y": False}
 
 
 def test_whole_table_matches_replay(spark, data_root):
@@ -86,7 +78,3 @@ def test_whole_table_matches_replay(spark, data_root):
     expected = replay(list(zip(src.symbol, src.trade_timestamp, src.uuid)), 30, 60)
     assert len(got) == len(src)
     assert dict(zip(got.uuid, got.admitted)) == expected
-    events = spark.read.parquet(os.path.join(tables_dir, "landed_trades.parquet"))
-    split = ratelimit.rate_limit(events.select("uuid", "symbol", "trade_timestamp"), hot_key_events=None,
-                                 chunk_seconds=600).toPandas()
-    assert dict(zip(split.uuid, split.admitted)) == expected

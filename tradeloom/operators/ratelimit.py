@@ -1,43 +1,30 @@
 """Per-key admission in event time: at most ``max_requests`` admitted events
-in any window of ``window`` seconds; refused events use no quota.
+in any window of ``window_seconds``; refused events use no quota.
 
 Each decision depends on the earlier decisions of the same key, so a plain
-windowed count is wrong. Keys are scanned in parallel: events are
-hash-partitioned by key, sorted within partitions (Spark's sort spills) and
-streamed through ``mapInArrow``, holding only the admitted times still
-inside the window (at most ``max_requests``).
-
-When one key holds more events than one task should scan
-(``hot_key_events``), the scan is split in time as well, and stays exact:
-
-1. **Speculate.** Each (key, time chunk) is decided as if it started with
-   no admitted events; only its final state is kept (a few values).
-2. **Decide.** Each chunk is decided again from the final state of the
-   key's previous chunk, all chunks in parallel.
-3. **Repeat** step 2 while some chunk ends in a different state than the
-   one its successor started from. The first chunk of a key starts empty,
-   so every pass settles at least one more chunk; usually the first pass
-   already agrees, because the state is forgotten one window later.
-
-Nothing is collected to the driver except one row of key statistics.
+windowed count is wrong. Events are first counted per (key, time), and only
+these counts are scanned in order of time, one key after the other. The scan
+holds at most ``max_requests`` times, and while a key's quota is used up it jumps to
+the time at which the next event can be admitted. What it finds, the number of admitted events at
+each time, then goes back to the events, which are spread by (key, time), so a
+busy key's rows never meet in one task.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradeloom.session import ship_package
-from tradeloom.sources.sinks import materialize
 
 MAX_REQUESTS = 30
 WINDOW_SECONDS = 60
-CHUNK_SECONDS = 3600
-MAX_REPAIR_PASSES = 64
 
 
 def admit(times, recent: deque, max_requests: int, window_us: int) -> list[bool]:
@@ -54,217 +41,59 @@ def admit(times, recent: deque, max_requests: int, window_us: int) -> list[bool]
     return out
 
 
-def _admit_one(t: int, recent: deque, max_requests: int, window_us: int) -> bool:
-    while recent and t - recent[0] >= window_us:
-        recent.popleft()
-    if len(recent) < max_requests:
-        recent.append(t)
-        return True
-    return False
-
-
-def _summary_batch(schema: pa.Schema, key_col: str, rows: list) -> pa.RecordBatch:
-    """Summary rows: key, chunk, final state; every other column null."""
-    columns = []
-    for field in schema:
-        if field.name == key_col:
-            columns.append(pa.array([r[0] for r in rows], field.type))
-        elif field.name == "_chunk":
-            columns.append(pa.array([r[1] for r in rows], field.type))
-        elif field.name == "_end":
-            columns.append(pa.array([r[2] for r in rows], field.type))
-        elif field.name == "_summary":
-            columns.append(pa.array([True] * len(rows), pa.bool_()))
-        else:
-            columns.append(pa.nulls(len(rows), field.type))
-    return pa.RecordBatch.from_arrays(columns, schema=schema)
+def admitted_counts(times: np.ndarray, counts: np.ndarray, recent: deque, max_requests: int, window_us: int) -> np.ndarray:
+    """How many of the ``counts`` events at each of one key's ascending ``times`` are
+    admitted; ``recent`` is updated in place."""
+    out = np.zeros(len(times), np.int64)
+    i = 0
+    while i < len(times):
+        t = int(times[i])
+        while recent and t - recent[0] >= window_us:
+            recent.popleft()
+        out[i] = min(int(counts[i]), max_requests - len(recent))
+        recent.extend([t] * int(out[i]))
+        full = recent and len(recent) >= max_requests
+        i = max(i + 1, int(np.searchsorted(times, recent[0] + window_us))) if full else i + 1
+    return out
 
 
-def _chunk_scan(key_col: str, max_requests: int, window_us: int, out_schema: pa.Schema,
-                event_names: list | None):
-    """Decide each (key, chunk) from the state carried by its header row
-    (``_in``; empty without a header) and emit one summary row per chunk with
-    its final state. With ``event_names`` the events and their decisions are
-    emitted too; without, only the summaries."""
-    def run(batches):
-        current = None
-        recent: deque = deque()
+def _scan(max_requests: int, window_us: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, recent = None, deque()
         for batch in batches:
-            keys = batch.column(key_col).to_pylist()
-            chunks = batch.column("_chunk").to_pylist()
-            headers = batch.column("_header").to_pylist()
-            times = batch.column("_t").to_pylist()
-            incoming = batch.column("_in").to_pylist()
-            keep, decisions, finished = [], [], []
-            for i in range(len(keys)):
-                ident = (keys[i], chunks[i])
-                if ident != current:
-                    if current is not None:
-                        finished.append((current[0], current[1], list(recent)))
-                    current, recent = ident, deque()
-                if headers[i]:
-                    recent = deque(incoming[i] or [])
-                    continue
-                keep.append(i)
-                decisions.append(_admit_one(times[i], recent, max_requests, window_us))
-            if event_names is not None and keep:
-                events = batch.select(event_names).take(pa.array(keep, pa.int64()))
-                n = len(keep)
-                cols = list(events.columns) + [
-                    pa.array(decisions, pa.bool_()), pa.nulls(n, pa.list_(pa.int64())), pa.array([False] * n),
-                ]
-                yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
-            if finished:
-                yield _summary_batch(out_schema, key_col, finished)
-        if current is not None:
-            yield _summary_batch(out_schema, key_col, [(current[0], current[1], list(recent))])
+            times, counts = (batch.column(c).to_numpy() for c in ("t", "events"))
+            admitted, start = np.zeros(len(times), np.int64), 0
+            runs = pc.run_end_encode(batch.column("key"))
+            for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if key != current:
+                    current, recent = key, deque()
+                admitted[start:end] = admitted_counts(times[start:end], counts[start:end], recent, max_requests, window_us)
+                start = end
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("t"), pa.array(admitted)], ["key", "t", "quota"])
 
     return run
 
 
-def _nullable(fields) -> list:
-    """The same fields, all nullable: summary rows leave event columns empty."""
-    return [T.StructField(f.name, f.dataType, True) for f in fields]
-
-
-def _same_chunk(key: str, left: str, right: str):
-    """Join condition on (key, chunk) that also matches null keys."""
-    return F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) & (
-        F.col(f"{left}._chunk") == F.col(f"{right}._chunk")
-    )
-
-
-def _persist(df: DataFrame, label: str) -> DataFrame:
-    return materialize(df, f"ratelimit-{label}")
-
-
-HOT_KEY_EVENTS = 2_000_000
-
-
 def rate_limit(events: DataFrame, key: str = "symbol", time_col: str = "trade_timestamp",
                tie_breaker: str = "uuid", max_requests: int = MAX_REQUESTS,
-               window_seconds: float = WINDOW_SECONDS, chunk_seconds: float = CHUNK_SECONDS,
-               hot_key_events: int | None = HOT_KEY_EVENTS, partitions: int | None = None) -> DataFrame:
+               window_seconds: float = WINDOW_SECONDS) -> DataFrame:
     """Add ``admitted`` to every event; events are taken per key in order of
     (time, tie breaker).
 
-    Keys are split into time chunks only when the busiest key has more than
-    ``hot_key_events`` events (``None`` always splits).
+    Events with a null key share one quota. An event without a time is refused.
     """
-    if hot_key_events is not None:
-        busiest = events.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-        if busiest <= hot_key_events:
-            return rate_limit_sequential(events, key, time_col, tie_breaker, max_requests, window_seconds,
-                                         partitions)
-    return rate_limit_chunked(events, key, time_col, tie_breaker, max_requests, window_seconds,
-                              chunk_seconds, partitions)
-
-
-def rate_limit_chunked(events: DataFrame, key: str = "symbol", time_col: str = "trade_timestamp",
-                       tie_breaker: str = "uuid", max_requests: int = MAX_REQUESTS,
-                       window_seconds: float = WINDOW_SECONDS, chunk_seconds: float = CHUNK_SECONDS,
-                       partitions: int | None = None) -> DataFrame:
-    """The time-split scan: exact, and parallel within a key."""
-    ship_package()
-    window_us = int(round(window_seconds * 1_000_000))
-    chunk_us = int(round(chunk_seconds * 1_000_000))
-    staged = events.withColumn("_t", F.unix_micros(F.col(time_col))).withColumn(
-        "_chunk", F.floor(F.col("_t") / chunk_us).cast("long")
-    ).withColumn("_header", F.lit(False)).withColumn("_in", F.lit(None).cast("array<long>"))
-    event_names = staged.columns
-    parts = [key, "_chunk"]
-
-    def arrange(df: DataFrame) -> DataFrame:
-        df = df.repartition(partitions, *parts) if partitions else df.repartition(*parts)
-        return df.sortWithinPartitions(key, "_chunk", "_t", tie_breaker)
-
-    summary_schema = T.StructType([
-        T.StructField(key, staged.schema[key].dataType, True),
-        T.StructField("_chunk", T.LongType(), True),
-        T.StructField("_end", T.ArrayType(T.LongType()), True),
-        T.StructField("_summary", T.BooleanType(), True),
-    ])
-    out_schema = T.StructType(_nullable(staged.schema.fields) + [
-        T.StructField("_final", T.BooleanType(), True),
-        T.StructField("_end", T.ArrayType(T.LongType()), True),
-        T.StructField("_summary", T.BooleanType(), True),
-    ])
-    ends = _persist(
-        arrange(staged).mapInArrow(
-            _chunk_scan(key, max_requests, window_us, _arrow_schema(summary_schema), None), summary_schema
-        ),
-        "speculate",
-    ).select(key, "_chunk", "_end")
-
-    for _ in range(MAX_REPAIR_PASSES):
-        order = Window.partitionBy(key).orderBy("_chunk")
-        headers = ends.select(
-            key, "_chunk", F.lit(-(2 ** 63)).cast("long").alias("_t"), F.lit(True).alias("_header"),
-            F.lag("_end").over(order).alias("_in"),
-        )
-        stream = staged.unionByName(headers, allowMissingColumns=True)
-        decided = _persist(
-            arrange(stream).mapInArrow(
-                _chunk_scan(key, max_requests, window_us, _arrow_schema(out_schema), event_names), out_schema
-            ),
-            "decide",
-        )
-        new_ends = decided.where(F.col("_summary")).select(key, "_chunk", "_end")
-        changed = new_ends.alias("n").join(ends.alias("o"), _same_chunk(key, "n", "o")).where(
-            ~F.col("n._end").eqNullSafe(F.col("o._end"))
-        )
-        if changed.limit(1).count() == 0:
-            result = decided.where(~F.col("_summary")).withColumn("admitted", F.col("_final"))
-            return result.drop("_t", "_chunk", "_header", "_in", "_final", "_end", "_summary")
-        ends = new_ends
-    return rate_limit_sequential(events, key, time_col, tie_breaker, max_requests, window_seconds, partitions)
-
-
-def _arrow_schema(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
-
-
-def _scan(key_col: str, time_col: str, max_requests: int, window_us: int):
-    def run(batches):
-        current = None
-        started = False
-        recent: deque = deque()
-        for batch in batches:
-            keys = batch.column(key_col).to_pylist()
-            times = batch.column(time_col).to_pylist()
-            decisions = []
-            start = 0
-            n = len(keys)
-            while start < n:
-                key = keys[start]
-                stop = start
-                while stop < n and keys[stop] == key:
-                    stop += 1
-                if not started or key != current:
-                    current, started, recent = key, True, deque()
-                decisions.extend(admit(times[start:stop], recent, max_requests, window_us))
-                start = stop
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(decisions, pa.bool_())],
-                names=list(batch.schema.names) + ["admitted"],
-            )
-
-    return run
-
-
-def rate_limit_sequential(events: DataFrame, key: str = "symbol", time_col: str = "trade_timestamp",
-                          tie_breaker: str = "uuid", max_requests: int = MAX_REQUESTS,
-                          window_seconds: float = WINDOW_SECONDS, partitions: int | None = None) -> DataFrame:
-    """One sorted scan per key (used when chunk repairs do not settle)."""
     ship_package()
-    window_us = int(round(window_seconds * 1_000_000))
-    staged = events.withColumn("_t_us", F.unix_micros(F.col(time_col)))
-    staged = (staged.repartition(partitions, key) if partitions else staged.repartition(key))
-    staged = staged.sortWithinPartitions(key, "_t_us", tie_breaker)
-    out_schema = T.StructType(staged.schema.fields + [T.StructField("admitted", T.BooleanType(), True)])
-    return staged.mapInArrow(_scan(key, "_t_us", max_requests, window_us), out_schema).drop("_t_us")
+    # Structs are equal when their fields are, nulls included, so null keys join like any other.
+    staged = events.withColumn("_at", F.struct(F.col(key).alias("key"), F.unix_micros(time_col).alias("t")))
+    counts = staged.where("_at.t is not null").groupBy("_at").agg(F.count("*").alias("events")).select("_at.*", "events")
+    quotas = counts.repartition("key").sortWithinPartitions("key", "t").mapInArrow(
+        _scan(max_requests, int(round(window_seconds * 1_000_000))),
+        f"key {events.schema[key].dataType.simpleString()}, t long, quota long",
+    ).where("quota > 0").select(F.struct("key", "t").alias("_at"), "quota")
+    place = F.row_number().over(Window.partitionBy("_at").orderBy(tie_breaker))
+    return staged.withColumn("_place", place).join(quotas, "_at", "left").withColumn(
+        "admitted", F.coalesce(F.col("_place") <= F.col("quota"), F.lit(False))
+    ).drop("_at", "_place", "quota")
 
 
 def admission_summary(decisions: DataFrame, key: str = "symbol") -> DataFrame:
