@@ -236,3 +236,14 @@ def test_times_beyond_a_timestamp_are_null(spark):
 
     df = spark.createDataFrame([(1 << 62,), (0,), (-(1 << 62),)], "t long")
     assert [r[0] for r in df.select(epoch_ms_to_timestamp("t").isNull()).collect()] == [True, False, True]
+
+
+def test_message_with_an_impossible_time_is_set_aside(spark):
+    from tradeloom.functions.avro_codec import encode_message
+    from tradeloom.operators.payloads import log_quarantine
+
+    trade = {"c": None, "p": 1.0, "s": "A", "v": 1.0}
+    values = [encode_message([{**trade, "t": t}], "trade") for t in (0, 1 << 62)] + [None]
+    rows = [(0, i, None, v) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+    assert {r.offset: r.reason for r in log_quarantine(records).collect()} == {1: "time_out_of_range", 2: "null_value"}

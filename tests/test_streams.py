@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tradeloom.operators import keyed
 from tradeloom.plans import audit_jobs, frame_jobs, log_jobs, table_jobs
-from tradeloom.sources import tables
+from tradeloom.sources import sinks, tables
 from tradeloom.streaming import pipelines, replay, stateful
 
 ONCE = {"availableNow": True}
@@ -209,3 +210,19 @@ def test_resume_from_checkpoint(spark, small_dir):
     got = pipelines.published_values(spark, out)
     assert 0 < first < got.count()
     assert_same_rows(got.toPandas(), frame_jobs.publish_frames(spark, small_dir).toPandas())
+
+
+def test_connectors_get_the_columns_of_their_target(spark, small_dir):
+    """A table connector gets one row per key and a log connector unkeyed records; JSON files stand in for both."""
+    out = tempfile.mkdtemp(prefix="connector-")
+    log = tables.table_stream(spark, small_dir, "trade_log")
+    run(pipelines.ingest_pipeline(log, out, f"{out}/checkpoint", trigger=ONCE, table_format="json",
+                                  table_options={"path": f"{out}/table"}))
+    table = spark.read.json(f"{out}/table")
+    assert set(table.columns) == set(keyed.TABLE_COLUMNS)
+    assert table.count() == table.select(*keyed.KEY).distinct().count() > 0
+
+    values = spark.createDataFrame([(1, bytearray(b"a")), (2, bytearray(b"b"))], "frame_id long, value binary")
+    sinks.log_sink(values, f"{out}/unused", 0, "ticks", "json", {"path": f"{out}/log", "ignoreNullFields": "false"})
+    records = spark.read.json(f"{out}/log").collect()
+    assert {(r.key, r.topic, r.value) for r in records} == {(None, "ticks", "YQ=="), (None, "ticks", "Yg==")}

@@ -24,6 +24,14 @@ def test_backfill_rerun_leaves_the_table_unchanged(spark, small_dir):
         spark, small_dir).count()
 
 
+def test_backfill_that_stopped_half_way_is_done_again(spark, small_dir):
+    target = fresh()
+    whole = writers.backfill_trades_to(spark, small_dir, target, datetime(2026, 3, 5)).count()
+    spark.read.parquet(f"{target}/trades").limit(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/half/trades")
+    assert writers.backfill_trades_to(spark, small_dir, f"{target}/half", datetime(2026, 3, 5)).count() == whole
+
+
 def test_keyed_table_round_trips(spark, small_dir):
     target = fresh()
     got = writers.write_log_table_state(spark, small_dir, target)

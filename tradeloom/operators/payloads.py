@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tradeloom import schemas
 from tradeloom.functions import json_values as J
 from tradeloom.functions.avro_codec import decode_column, encode_column
+from tradeloom.functions.columns import epoch_ms_to_timestamp
 from tradeloom.functions.json_check import inspect
 from tradeloom.session import ship_package
 
@@ -126,12 +127,17 @@ def decoded_messages(records: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     return decoded.where(F.col("avro_status") == STATUS_OK).drop("avro_status", "value", "json_text", "json_marked")
 
 
+def set_aside(decoded: DataFrame) -> DataFrame:
+    """The records of ``decode_avro`` that need attention, kept whole, with the ``reason``:
+    no payload, not a trade message datum, or a trade whose time no timestamp can hold."""
+    bad_time = F.exists("data", lambda trade: epoch_ms_to_timestamp(trade["t"]).isNull())
+    reason = F.when(F.col("avro_status") != STATUS_OK, F.col("avro_status")).when(bad_time, F.lit("time_out_of_range"))
+    return decoded.select("partition", "offset", "timestamp", "value", reason.alias("reason")).where("reason is not null")
+
+
 def log_quarantine(records: DataFrame) -> DataFrame:
-    """Records whose payload is null or not a trade message datum, kept whole."""
-    decoded = decode_avro(records.select("partition", "offset", "timestamp", "value"))
-    return decoded.where(F.col("avro_status") != STATUS_OK).select(
-        "partition", "offset", "timestamp", "value", F.col("avro_status").alias("reason")
-    )
+    """Records of the log that the ingest sets aside, with the reason."""
+    return set_aside(decode_avro(records.select("partition", "offset", "timestamp", "value")))
 
 
 def envelope_json(data="data", kind="type") -> F.Column:

@@ -12,18 +12,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tradeloom.operators import keyed, payloads
 from tradeloom.plans import audit_jobs, log_jobs, table_jobs
 
 
 def _finished(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a write to ``path`` was committed; one that stopped half-way leaves no marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
 
 
 def write_keyed(df: DataFrame, path: str, key=("symbol", "trade_timestamp")) -> None:

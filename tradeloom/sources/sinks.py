@@ -36,7 +36,8 @@ def trades_sink(df: DataFrame, batch_id: int, target: str, fmt: str = "parquet",
     """Write one micro-batch of trade rows to the trades table.
 
     ``fmt`` may name a table connector (for example Cassandra's) when it is
-    on the classpath; the default writes an idempotent Parquet batch folder.
+    on the classpath; it must replace rows by key, so that a retried batch changes
+    nothing. The default writes an idempotent Parquet batch folder.
     """
     if fmt == "parquet":
         write_batch(df, target, batch_id)
@@ -49,12 +50,13 @@ def line_sink(lines: DataFrame, folder: str, batch_id: int) -> None:
     lines.select("line").write.mode("overwrite").text(batch_folder(folder, batch_id))
 
 
-def log_sink(values: DataFrame, folder: str, batch_id: int, topic: str) -> None:
+def log_sink(values: DataFrame, folder: str, batch_id: int, topic: str, fmt: str = "parquet",
+             options: dict | None = None) -> None:
     """Publish each value as one unkeyed record of ``topic``.
 
-    Offline the log is a folder of Parquet batches with the columns of
-    Spark's Kafka sink; with the Kafka connector, write ``value`` and
-    ``topic`` with ``format("kafka")`` instead.
+    By default the log is a folder of Parquet batches, which also keep the other
+    columns of ``values``. Any other ``fmt``, such as ``kafka``, gets ``key``, ``value`` and ``topic``
+    with the connector's ``options``; a retried batch then publishes again.
     """
     from pyspark.sql import functions as F
 
@@ -62,7 +64,10 @@ def log_sink(values: DataFrame, folder: str, batch_id: int, topic: str) -> None:
         F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
         *[c for c in values.columns if c not in ("value",)],
     )
-    write_batch(rows, folder, batch_id)
+    if fmt == "parquet":
+        write_batch(rows, folder, batch_id)
+    else:
+        rows.select("key", "value", "topic").write.format(fmt).options(**(options or {})).mode("append").save()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom import schemas
-from tradeloom.operators import envelopes, payloads, quality, trades
+from tradeloom.operators import envelopes, keyed, payloads, quality, trades
 from tradeloom.sources import sinks
 from tradeloom.session import allow_duplicate_json_keys
 
@@ -55,11 +55,12 @@ def log_records(log_stream: DataFrame, topic: str = schemas.TRADE_TOPIC,
 
 def publish_pipeline(frames_stream: DataFrame, out_dir: str, checkpoint: str,
                      topic: str = schemas.TRADE_TOPIC, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
-    """Publish conforming frames to ``<out_dir>/log``; frames failing the schema
-    gate go to ``<out_dir>/quarantine`` with their ``frame_id``. Frames that
-    are not JSON or not envelopes are dropped. A malformed frame never stops
-    the query."""
+                     name: str | None = None, log_format: str = "parquet",
+                     log_options: dict | None = None) -> StreamingQuery:
+    """Publish conforming frames to ``<out_dir>/log``, or through the connector
+    ``log_format`` with its ``log_options``; frames failing the schema gate go to
+    ``<out_dir>/quarantine`` with their ``frame_id``. Frames that are not JSON or not
+    envelopes are dropped. A malformed frame never stops the query."""
     allow_duplicate_json_keys(frames_stream.sparkSession)
     staged = envelopes.staged_frames(frames_stream).select(
         "frame_id", "stage",
@@ -69,7 +70,7 @@ def publish_pipeline(frames_stream: DataFrame, out_dir: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         published = batch.where(F.col("stage").isNull()).select("frame_id", "data", "type")
-        sinks.log_sink(payloads.encode_avro(published), f"{out_dir}/log", batch_id, topic)
+        sinks.log_sink(payloads.encode_avro(published), f"{out_dir}/log", batch_id, topic, log_format, log_options)
         rejected = batch.where(F.col("stage") == envelopes.STAGE_SCHEMA).select("frame_id", "stage")
         sinks.write_batch(rejected, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
@@ -88,8 +89,12 @@ def ingest_pipeline(log_stream: DataFrame, out_dir: str, checkpoint: str,
                     topic: str = schemas.TRADE_TOPIC, trigger: dict | None = None,
                     name: str | None = None, table_format: str = "parquet",
                     table_options: dict | None = None, repeats: bool = True) -> StreamingQuery:
-    """Append decoded trades to ``<out_dir>/trades``; null and undecodable
-    payloads go to ``<out_dir>/quarantine`` with partition and offset."""
+    """Append decoded trades to ``<out_dir>/trades``; records that need attention go
+    to ``<out_dir>/quarantine`` with partition, offset and reason.
+
+    A table connector as ``table_format`` gets one row per key with the columns of
+    the table; rows without a full key cannot be stored there.
+    """
     decoded = payloads.decode_avro(
         log_records(log_stream, topic, repeats).select("partition", "offset", "timestamp", "value")
     )
@@ -98,11 +103,10 @@ def ingest_pipeline(log_stream: DataFrame, out_dir: str, checkpoint: str,
         batch.persist()
         ok = batch.where(F.col("avro_status") == payloads.STATUS_OK)
         rows = trades.ingest_rows(ok.drop("avro_status", "value", "json_text", "json_marked"), topic=topic)
+        if table_format != "parquet":
+            rows = stored_rows(rows).where("symbol is not null and trade_timestamp is not null")
         sinks.trades_sink(rows, batch_id, f"{out_dir}/trades", table_format, table_options)
-        bad = batch.where(F.col("avro_status") != payloads.STATUS_OK).select(
-            "partition", "offset", "timestamp", "value", F.col("avro_status").alias("reason")
-        )
-        sinks.write_batch(bad, f"{out_dir}/quarantine", batch_id)
+        sinks.write_batch(payloads.set_aside(batch), f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
     return _start(decoded, handle, checkpoint, trigger, name)
@@ -113,17 +117,15 @@ def ingested_trades(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return None if rows is None else rows.select(*trades.TRADE_ROW_COLUMNS)
 
 
-def keyed_trades(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The ingested trades as the keyed table serves them: one row per
-    (symbol, trade_timestamp), the latest micro-batch winning, then the
-    later log position."""
-    from tradeloom.operators import keyed
+def stored_rows(rows: DataFrame) -> DataFrame:
+    """Ingested trades as the keyed table holds them: the latest micro-batch wins, then the later log position."""
+    return keyed.latest_per_key(rows, order=F.struct("ingest_timestamp", "partition", "offset", "pos"))
 
+
+def keyed_trades(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The ingested trades as the keyed table serves them: one row per (symbol, trade_timestamp)."""
     rows = ingested_trades(spark, out_dir)
-    if rows is None:
-        return None
-    order = F.struct("ingest_timestamp", "partition", "offset", "pos")
-    return keyed.latest_per_key(rows, order=order)
+    return None if rows is None else stored_rows(rows)
 
 
 # ---------------------------------------------------------------- audit
