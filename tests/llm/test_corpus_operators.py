@@ -75,6 +75,19 @@ def test_near_copies(docs, empty):
     assert near_duplicates.find_near_copies(empty).count() == 0
 
 
+def test_copies_of_copies_form_one_class(spark):
+    # Made-up documents: each changes a few words of an earlier one.
+    r = random.Random(5)
+    family = [prose(20, 200).split()]
+    for i in range(1, 500):
+        words = list(r.choice(family))
+        for at in r.sample(range(200), 4):
+            words[at] = f"w{i}x{at}"
+        family.append(words)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(family)], "doc_id long, text string")
+    assert {row.class_id for row in near_duplicates.find_near_copies(docs).collect()} == {0}
+
+
 def test_band_alignment_matches_plain_edit_distance():
     r = random.Random(3)
     pairs = [([r.randrange(4) for _ in range(r.randrange(12))], [r.randrange(4) for _ in range(r.randrange(12))]) for _ in range(200)]

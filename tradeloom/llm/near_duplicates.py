@@ -5,7 +5,8 @@ repeated 5-gram counts as a new one at each occurrence, and keeps them in text o
 Documents that share a sketch are compared with a few documents of that
 bucket rather than with each other, so work grows with the number of documents. A pair
 is linked if it shares enough 5-grams and a banded alignment of its words finds few edits.
-Linked documents form classes.
+Linked documents form classes. Where a bucket still holds several classes, its documents are
+looked up by their rarest 5-grams, and every pair that can be similar enough is compared.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ SIMILARITY = 0.8
 # Pairs are aligned together while their padded texts hold at most this many words.
 ALIGNED_WORDS = 1 << 20
 
+# 5-grams are counted in this many slots (a power of two) to tell rare ones from common ones.
+SLOT_BITS = 22
+# Texts with a rare 5-gram in common are compared in tiles of this many by this many.
+TILE = 1000
+TILE_ROWS = 5000
+PARITY_BITS = 2048
+EARLIER = 16
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,10 +123,14 @@ def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row += len(counts)
 
 
+def distinct_shingles(codes: np.ndarray) -> np.ndarray:
+    """The distinct 5-grams of a text given as word codes."""
+    return np.unique(shingles(np.concatenate([codes, np.zeros(max(0, SHINGLE - len(codes)), codes.dtype)]).astype(np.uint64)))
+
+
 def shingle_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of common distinct 5-grams of two texts given as word codes."""
-    pad = lambda x: np.concatenate([x, np.zeros(max(0, SHINGLE - len(x)), x.dtype)]).astype(np.uint64)
-    first, second = np.unique(shingles(pad(a))), np.unique(shingles(pad(b)))
+    first, second = distinct_shingles(a), distinct_shingles(b)
     both = len(np.intersect1d(first, second, assume_unique=True))
     return both / (len(first) + len(second) - both)
 
@@ -266,18 +279,142 @@ def candidate_pairs(members: DataFrame, roots: DataFrame, attempt: int) -> DataF
     ).distinct()
 
 
+def shingle_sets(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct 5-grams of each text in turn, and how many each has."""
+    sets = [distinct_shingles(np.frombuffer(c, "<u2")) for c in codes.to_pylist()]
+    return np.concatenate(sets), np.array([len(s) for s in sets])
+
+
+def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "codes", 1 << 19):
+        grams, _ = shingle_sets(batch.column("codes"))
+        slots, texts = np.unique(grams >> np.uint64(64 - SLOT_BITS), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(texts)], ["slot", "texts"])
+
+
+def fixed_binary(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    width = rows.shape[1] * rows.itemsize
+    buffer = pa.py_buffer(np.ascontiguousarray(rows))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, buffer]).cast(pa.binary())
+
+
+def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
+    """List each text (row, root, codes) under its rarest 5-grams, by the number of texts in their slots.
+
+    Two texts that share ``similarity`` of their 5-grams have one in common among the
+    rarest of both, if each lists one more than it may lack. Each entry also has the first few
+    5-grams that the text is listed under before, and which hash places an odd number of its 5-grams take.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "codes", 1 << 19):
+            grams, sizes = shingle_sets(batch.column("codes"))
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            odd = np.zeros(len(sizes) * PARITY_BITS, np.uint8)
+            np.bitwise_xor.at(odd, text * PARITY_BITS + (grams % np.uint64(PARITY_BITS)).astype(np.int64), np.uint8(1))
+            parity = np.packbits(odd.reshape(-1, PARITY_BITS), axis=1)
+
+            texts = load[grams >> np.uint64(64 - SLOT_BITS)]
+            order = np.lexsort((grams, texts, text))
+            place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            listed = sizes - np.ceil(sizes * similarity - 1e-9).astype(np.int64) + 1
+            # A 5-gram that is alone in its slot leads to no other text.
+            hit = order[(place < listed[text]) & (texts[order] > 1)]
+            owner, gram = text[hit], grams[hit]
+            each = np.bincount(owner, minlength=len(sizes))
+            nth = np.arange(len(hit)) - np.repeat(np.cumsum(each) - each, each)
+            first = np.zeros((len(sizes), EARLIER), np.uint64)
+            first[owner[nth < EARLIER], nth[nth < EARLIER]] = gram[nth < EARLIER]
+            earlier = np.where(np.arange(EARLIER) < nth[:, None], first[owner], np.uint64(0))
+            taken = pa.array(owner)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(gram.view(np.int64)), batch.column("row").take(taken), batch.column("root").take(taken),
+                pa.array(sizes[owner]), fixed_binary(earlier), fixed_binary(parity[owner]),
+            ], ["gram", "row", "root", "grams", "earlier", "parity"])
+
+    return run
+
+
+def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs (a, b) of different classes in each tile whose 5-grams can be similar enough.
+
+    Two sets differ in at least as many 5-grams as their parities do in places. A pair
+    that meets under several 5-grams is left to the first of them.
+    """
+    rows = rows.sort_values(["gram", "low", "high"])
+    row, root, grams, part, low, high = (rows[c].to_numpy() for c in ("row", "root", "grams", "part", "low", "high"))
+    earlier = np.frombuffer(b"".join(rows["earlier"]), np.uint64).reshape(len(rows), -1)
+    parity = np.frombuffer(b"".join(rows["parity"]), np.uint64).reshape(len(rows), -1)
+    tile = rows[["gram", "low", "high"]].to_numpy()
+    begins = np.flatnonzero(np.append(True, (tile[1:] != tile[:-1]).any(axis=1)))
+    found = [np.zeros((0, 2), np.int64)]
+    for begin, end in zip(begins, np.append(begins[1:], len(rows))):
+        left = begin + np.flatnonzero(part[begin:end] == low[begin])
+        right = begin + np.flatnonzero(part[begin:end] == high[begin])
+        step = max(1, (1 << 16) // max(len(right), 1))
+        for at in range(0, len(left), step):
+            some = left[at:at + step]
+            a, b = np.repeat(some, len(right)), np.tile(right, len(some))
+            fits = (root[a] != root[b]) & (np.minimum(grams[a], grams[b]) >= SIMILARITY * np.maximum(grams[a], grams[b]) - 1e-9)
+            if low[begin] == high[begin]:
+                fits &= a < b
+            a, b = a[fits], b[fits]
+            apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+            fits = apart <= (grams[a] + grams[b]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+            a, b = a[fits], b[fits]
+            met = np.zeros(len(a), bool)
+            for k in range(EARLIER):
+                one = earlier[a, k]
+                met |= (one != 0) & (earlier[b] == one[:, None]).any(axis=1)
+            found.append(np.stack([row[a[~met]], row[b[~met]]], axis=1))
+    pairs = np.concatenate(found)
+    return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
+
+
+def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different classes that can be similar enough, among the texts
+    of all buckets that hold several classes."""
+    rooted = members.select("row", "key", "size").join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn(
+        "root", F.coalesce("root", "row")
+    )
+    mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    mixed_keys = mixed_keys.where("low < high").select("key", "size")
+    apart = join_groups(rooted.drop("size"), mixed_keys, "key", "size").select("row", "root").distinct()
+    texts = materialize(apart.join(codes, "row").select("row", "root", "codes"), "apart")
+
+    slots = texts.select("codes").mapInArrow(count_slots, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
+    slots = slots.where("texts > 1").toArrow()
+    load = np.ones(1 << SLOT_BITS, np.uint32)
+    load[slots["slot"].to_numpy()] = np.minimum(slots["texts"].to_numpy(), 2**32 - 1)
+    listed = materialize(texts.mapInArrow(
+        rarest_shingles(load), "gram long, row long, root long, grams long, earlier binary, parity binary"
+    ), "rare-shingles")
+
+    shared = listed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    shared = materialize(shared.where("low < high").select("gram", "size", F.ceil(F.col("size") / TILE).alias("parts")), "shared-shingles")
+    total = shared.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
+    placed = join_groups(listed, shared, "gram", "size").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "gram", "row", "root", "grams", "earlier", "parity", "part",
+        F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+    )
+    task = F.pmod(F.xxhash64("gram", "low", "high"), F.lit(1 + total // TILE_ROWS))
+    return tiles.groupBy(task.alias("task")).applyInPandas(similar_in_tiles, "a long, b long").distinct()
+
+
 def link_texts(texts: DataFrame, codes: DataFrame, attempts: int = 2) -> DataFrame:
     """(node, root) of all ``texts`` (row, sketches) that are linked with another; ``codes`` has
     the word codes of each row. The buckets are searched ``attempts`` times, each time only for
-    links between texts that earlier ones left apart."""
+    links between texts that earlier ones left apart; then all pairs that remain are compared."""
     spark = texts.sparkSession
     members = materialize(buckets(texts), "buckets")
     side = lambda name: codes.select(F.col("row").alias(name), F.col("codes").alias(f"{name}_codes"))
     near = F.arrow_udf(near_pairs, "boolean")
     links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
-    for attempt in range(attempts):
-        pairs = materialize(candidate_pairs(members, roots, attempt), "pairs")
+    for attempt in range(attempts + 1):
+        pairs = candidate_pairs(members, roots, attempt) if attempt < attempts else remaining_pairs(members, roots, codes)
+        pairs = materialize(pairs, "pairs")
         if pairs.isEmpty():
             break
         found = materialize(
