@@ -52,6 +52,23 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_common_footer_does_not_fill_one_shard(spark, monkeypatch):
+    # Made-up documents that share a footer between different words.
+    footer = prose(30, 60)
+    docs = spark.createDataFrame([(i, f"{own} {footer} {own}") for i in range(300) for own in [" ".join(f"w{i}x{k}" for k in range(45))]],
+                                 "doc_id long, text string")
+    search = repeated_passages.search_shard
+
+    def bounded(rows):
+        assert rows["words"].map(len).sum() // 4 <= 10_000
+        return search(rows)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 3000)
+    monkeypatch.setattr(repeated_passages, "search_shard", bounded)
+    rows = repeated_passages.remove_repeated_passages(docs).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {i: 60 if i else 0 for i in range(300)}
+
+
 def test_exact_copies(docs, empty, spark):
     index = exact_duplicates.open_index(spark, new_run_dir(spark, "index"))
     rows = exact_duplicates.find_copies(docs, index).collect()

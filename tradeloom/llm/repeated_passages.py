@@ -6,6 +6,9 @@ the smallest hash): equal windows pick equal words, so they meet in one shard. E
 shard builds an FM-index of its distinct runs: a suffix array's last column in a
 wavelet tree. Searching a run backwards, word by word, gives for each of its windows
 where that window occurs, and so the first document that has it.
+
+Words that very many documents share in different surroundings would make one huge shard.
+Their windows are looked up one by one instead, spread by the window's own hash.
 """
 
 from __future__ import annotations
@@ -211,6 +214,34 @@ def search_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["anchor", "passage", "windows", "copies"]].assign(stretches=stretches)
 
 
+def run_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of each run, with its place in the run and the hash of its words."""
+    for batch in batches:
+        words = np.frombuffer(b"".join(batch.column("words").to_pylist()), "<u4").astype(np.uint64)
+        windows = batch.column("windows").to_numpy().astype(np.int64)
+        lengths = windows + WINDOW - 1
+        run = np.repeat(np.arange(len(windows)), windows)
+        skip = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = (np.cumsum(lengths) - lengths)[run] + skip
+        names = ["anchor", "passage", "windows", "first_id", "copies"]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(name).take(pa.array(run)) for name in names], pa.array(skip.astype(np.int32)),
+             pa.array(span_hashes(words, at, at + WINDOW).view(np.int64))], [*names, "skip", "window"],
+        )
+
+
+def search_windows(cut: DataFrame) -> DataFrame:
+    """What ``search_shard`` finds for the runs of ``cut``, without bringing those of one anchor together."""
+    windows = materialize(cut.mapInArrow(
+        run_windows, "anchor long, passage long, windows int, first_id long, copies long, skip int, window long"
+    ), "windows")
+    first = windows.groupBy("window").agg(F.min("first_id").alias("first"), F.count("*").alias("met"))
+    found = join_groups(windows, materialize(first, "first-windows"), "window", "met")
+    return found.groupBy("anchor", "passage", "windows", "copies").agg(
+        F.collect_list(F.struct("skip", F.lit(1).alias("size"), "first")).alias("stretches")
+    )
+
+
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave the listed windows out of each text."""
     for batch in in_slices(batches):
@@ -248,17 +279,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     key = ["anchor", "passage", "windows"]
     distinct = shared.groupBy(*key).agg(F.min(F.struct("doc_id", "text_key", "start")).alias("at"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-runs")
+    words = distinct.groupBy("anchor").agg(F.sum(F.col("windows") + WINDOW - 1).alias("words"))
+    crowded = materialize(words.where(F.col("words") > SHARD_WORDS).select("anchor"), "crowded-anchors")
+
+    def cut(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("at.doc_id", "at.text_key").agg(
+            F.collect_list(F.struct(*key, "first_id", "copies", F.col("at.start").alias("start"))).alias("wanted")
+        )
+        return docs.dropDuplicates(["doc_id", "text_key"]).join(wanted, ["doc_id", "text_key"]).select("text", "wanted").mapInArrow(
+            passage_words, "anchor long, passage long, windows int, first_id long, copies long, words binary"
+        )
+
     size = distinct.agg(F.sum(F.col("windows") + WINDOW - 1)).first()[0] or 0
-    wanted = distinct.groupBy("at.doc_id", "at.text_key").agg(
-        F.collect_list(F.struct(*key, "first_id", "copies", F.col("at.start").alias("start"))).alias("wanted")
-    )
     shards = max(1, -(-size // SHARD_WORDS))
-    cut = docs.dropDuplicates(["doc_id", "text_key"]).join(wanted, ["doc_id", "text_key"]).select("text", "wanted").mapInArrow(
-        passage_words, "anchor long, passage long, windows int, first_id long, copies long, words binary"
-    )
-    searched = cut.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard").applyInPandas(
+    spread = not crowded.isEmpty()
+    indexed = distinct.join(crowded, "anchor", "left_anti") if spread else distinct
+    searched = cut(indexed).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard").applyInPandas(
         search_shard, "anchor long, passage long, windows int, copies long, stretches array<struct<skip:int,size:int,first:long>>"
     )
+    if spread:
+        searched = searched.unionByName(search_windows(cut(distinct.join(crowded, "anchor", "left_semi"))))
     run_id = F.xxhash64(*key).alias("run")
     searched = materialize(searched.select(run_id, "copies", "stretches"), "searched-runs")
     met = join_groups(shared.select("doc_id", "text_key", "start", run_id), searched, "run", "copies")
