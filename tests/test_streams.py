@@ -8,6 +8,7 @@ import tempfile
 from collections import defaultdict, deque
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,27 @@ def test_admission_stream_equals_replay_across_restart(spark, small_dir):
     assert {u: (int(e), bool(a)) for u, e, a in zip(got.uuid, got.e, got.admitted)} == want
 
 
+def test_admission_decides_a_busy_symbol_piece_by_piece():
+    # Made-up writes of one symbol, one every second.
+    taken = []
+
+    def pieces():
+        for i in range(50):
+            taken.append(i)
+            times = range(i * 1_000_000_000, (i + 1) * 1_000_000_000, 1_000_000)
+            yield pa.RecordBatch.from_pydict({
+                "uuid": [f"u{t}" for t in times], "symbol": ["S"] * 1000, "event_us": list(times),
+                "recent": pa.array([None] * 1000, pa.list_(pa.int64())),
+            })
+
+    decided = stateful._admission_scan(30, 60_000_000)(pieces())
+    first = next(decided)
+    assert taken == [0] and len(first) == 1000
+    rows = first.to_pylist() + [row for batch in decided for row in batch.to_pylist()]
+    assert [r["admitted"] for r in rows[:-1]] == [t % 60 < 30 for t in range(50_000)]
+    assert rows[-1]["event_us"] == 49_999_000_000 and len(rows[-1]["recent"]) <= 30
+
+
 def replay_averages(df: pd.DataFrame, length_us=15_000_000, delay_us=15_000_000):
     state = defaultdict(lambda: [0.0, 0])
     emitted = {}

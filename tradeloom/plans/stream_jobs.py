@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators import keyed
 from tradeloom.session import new_run_dir
-from tradeloom.sources import tables
+from tradeloom.sources import sinks, tables
 from tradeloom.streaming import pipelines, stateful
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -72,7 +72,10 @@ def stream_rate_limit(spark: SparkSession, tables_dir: str, run_dir: str | None
     run_dir = run_dir or new_run_dir(spark, "admission")
     writes = tables.table_stream(spark, tables_dir, "landed_trades")
     run_to_end(stateful.admission_stream(writes, run_dir, f"{run_dir}/checkpoint", trigger=UNTIL_CAUGHT_UP))
-    return spark.read.parquet(f"{run_dir}/decisions").select("uuid", "symbol", "event_time", "admitted")
+    decisions = sinks.read_batches(spark, f"{run_dir}/decisions")
+    if decisions is None:
+        return _empty(spark, "uuid string, symbol string, event_time timestamp, admitted boolean")
+    return decisions.select("uuid", "symbol", "event_time", "admitted")
 
 
 def stream_running_average_15s(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

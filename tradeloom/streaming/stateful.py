@@ -8,7 +8,7 @@ after a stop and restart from the checkpoint.
 
 * ``upsert_stream``: the keyed table, merged batch by batch (merge on read).
 * ``watchlist_stream``: a stream-static semi join with the watchlist.
-* ``admission_stream``: per-symbol admission with ``applyInPandasWithState``.
+* ``admission_stream``: per-symbol admission, scanning each symbol's writes in order.
 * ``window_average_stream``: 15-second averages with a watermark that
   advances after every ingest batch.
 """
@@ -16,12 +16,12 @@ after a stop and restart from the checkpoint.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradeloom.functions.columns import price_volume
 from tradeloom.operators import keyed, ratelimit, watchlist
@@ -39,6 +39,22 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name:
     return writer.start()
 
 
+def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+    """The state that the latest micro-batch before ``batch_id`` left, or None.
+
+    Micro-batch ids are consecutive, so it is the previous batch's version;
+    scanning all versions is the fallback.
+    """
+    state = sinks.read_batches(spark, sinks.batch_folder(state_dir, batch_id - 1)) if batch_id else None
+    if state is None and batch_id:
+        every = sinks.read_batches(spark, state_dir)
+        if every is not None:
+            every = every.where(F.col("batch_id") < batch_id)
+            last = every.agg(F.max("batch_id")).first()[0]
+            state = None if last is None else every.where(F.col("batch_id") == last).drop("batch_id")
+    return state
+
+
 # ---------------------------------------------------------------- keyed table
 
 def upsert_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -84,36 +100,44 @@ def watchlist_stream(writes_stream: DataFrame, watch: DataFrame, out_dir: str, c
 
 # ---------------------------------------------------------------- admission
 
-ADMISSION_OUTPUT = "uuid string, symbol string, event_time timestamp, admitted boolean"
-ADMISSION_STATE = "recent array<long>, latest long"
-
-
-def _admission_fn(max_requests: int, window_us: int):
-    def decide(key, frames, state):
-        symbol = key[0]
-        if state.exists:
-            recent, latest = state.get
-            recent = deque(recent or [])
-        else:
-            recent, latest = deque(), None
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.sort_values(["_ingest_us", "_t_us", "uuid"], kind="stable")
-        times = []
-        for t in rows["_t_us"].tolist():
-            latest = t if latest is None or t > latest else latest
-            times.append(latest)
-        decisions = ratelimit.admit(times, recent, max_requests, window_us)
-        while recent and latest - recent[0] >= window_us:
-            recent.popleft()
-        state.update((list(recent), latest))
-        yield pd.DataFrame({
-            "uuid": rows["uuid"].tolist(),
-            "symbol": [symbol] * len(rows),
-            "event_time": pd.to_datetime(pd.Series(times, dtype="int64"), unit="us", utc=True),
-            "admitted": decisions,
-        })
-
-    return decide
+ADMISSION_SCAN = "uuid string, symbol string, event_us long, admitted boolean, recent array<long>"
+
+
+def _admission_scan(max_requests: int, window_us: int):
+    """Decide writes that come sorted by symbol, holding only the current symbol's recent times.
+
+    A row with ``recent`` is a symbol's state and comes before its writes; one
+    such row with the new state follows them.
+    """
+    schema = pa.schema([("uuid", pa.string()), ("symbol", pa.string()), ("event_us", pa.int64()),
+                        ("admitted", pa.bool_()), ("recent", pa.list_(pa.int64()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started, current, recent, latest = False, None, deque(), None
+
+        def left() -> tuple:
+            return None, current, latest, None, [t for t in recent if latest - t < window_us]
+
+        for batch in batches:
+            out = []
+            for ident, symbol, t, state in zip(*(batch.column(c).to_pylist() for c in ("uuid", "symbol", "event_us", "recent"))):
+                if not started or symbol != current:
+                    if started:
+                        out.append(left())
+                    started, current, recent, latest = True, symbol, deque(), None
+                if state is not None:
+                    recent, latest = deque(state), t
+                    continue
+                if t is not None and (latest is None or t > latest):
+                    latest = t
+                admitted = latest is not None and ratelimit.admit([latest], recent, max_requests, window_us)[0]
+                out.append((ident, symbol, latest, admitted, None))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+        if started:
+            yield pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(left(), schema)], schema=schema)
+
+    return run
 
 
 def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -126,32 +150,36 @@ def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
     trade time, id); an event's time is clamped to its symbol's latest event
     time, so time never goes back. The state per symbol is the admitted
     times still inside the window (at most ``max_requests``) and the latest
-    event time; it lives in the checkpoint and survives restarts. It is kept
+    event time. It is kept as versioned state next to the decisions, keyed by
+    micro-batch, so a retried micro-batch starts from the same state. It is kept
     for every symbol, since a late write may still need it, and no watermark
-    is set, so a write gets its decision however late it is read.
+    is set, so a write gets its decision however late it is read. A symbol's
+    writes are sorted by Spark, which spills, and are never held together.
     """
     ship_package()
     window_us = int(round(window_seconds * 1_000_000))
-    events = writes_stream.select(
-        "uuid", "symbol", "ingest_timestamp",
-        F.unix_micros("ingest_timestamp").alias("_ingest_us"),
-        F.unix_micros("trade_timestamp").alias("_t_us"),
-    )
-    decided = events.groupBy("symbol").applyInPandasWithState(
-        _admission_fn(max_requests, window_us),
-        outputStructType=ADMISSION_OUTPUT,
-        stateStructType=ADMISSION_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = decided.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
-        "path", f"{out_dir}/decisions"
-    ).outputMode("append")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    spark = writes_stream.sparkSession
+    state_dir = f"{out_dir}/state"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "uuid", "symbol", F.unix_micros("trade_timestamp").alias("event_us"),
+            F.lit(None).cast("array<long>").alias("recent"), F.unix_micros("ingest_timestamp").alias("ingest_us"),
+        )
+        state = _state_before(spark, state_dir, batch_id)
+        if state is not None:
+            rows = rows.unionByName(state, allowMissingColumns=True)
+        ordered = rows.repartition("symbol").sortWithinPartitions(
+            "symbol", F.col("recent").isNull(), "ingest_us", F.col("event_us").asc_nulls_last(), "uuid"
+        )
+        decided = ordered.mapInArrow(_admission_scan(max_requests, window_us), ADMISSION_SCAN).persist()
+        sinks.write_batch(decided.where("recent is null").select(
+            "uuid", "symbol", F.timestamp_micros("event_us").alias("event_time"), "admitted"
+        ), f"{out_dir}/decisions", batch_id)
+        sinks.write_batch(decided.where("recent is not null").select("symbol", "event_us", "recent"), state_dir, batch_id)
+        decided.unpersist()
+
+    return _start(writes_stream, handle, checkpoint, trigger, name)
 
 
 # ---------------------------------------------------------------- windowed average
@@ -199,15 +227,7 @@ def window_average_stream(writes_stream: DataFrame, out_dir: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("symbol", "ingest_timestamp", "trade_timestamp", "price", "volume").persist()
-        # Micro-batch ids are consecutive, so the state to start from is the
-        # previous batch's version; scanning all versions is the fallback.
-        prev_state = sinks.read_batches(spark, sinks.batch_folder(state_dir, batch_id - 1)) if batch_id else None
-        if prev_state is None and batch_id:
-            every = sinks.read_batches(spark, state_dir)
-            if every is not None:
-                every = every.where(F.col("batch_id") < batch_id)
-                last = every.agg(F.max("batch_id")).first()[0]
-                prev_state = None if last is None else every.where(F.col("batch_id") == last).drop("batch_id")
+        prev_state = _state_before(spark, state_dir, batch_id)
         prev_open = None
         prev_max = None
         if prev_state is not None:
