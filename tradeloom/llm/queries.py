@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, repeated_passages, sharding, toxicity, url_filter, warc
+from tradeloom.llm import exact_duplicates, mixing, near_duplicates, nearest, packing, repeated_passages, sharding, top_scores, toxicity, url_filter, warc
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import table_path
 
@@ -76,6 +76,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_vectors(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
 
 
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors of highest integer inner product with every fiftieth one."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", top_scores.whole_components(F.col("embedding")).alias("embedding"))
+    return top_scores.highest_scores(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's record after writing all pages to WARC files and reading these back."""
     archive = new_run_dir(spark, "pages-warc")
