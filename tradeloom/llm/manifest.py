@@ -100,19 +100,19 @@ def open_records(here: DataFrame, level: DataFrame) -> DataFrame:
 
 
 def descend(tree: Tree, starts: DataFrame, wanted: DataFrame | None, stop: int) -> DataFrame:
-    """Follow ``starts`` (tree, digest, height, path) down to the nodes of height ``stop``.
+    """Follow ``starts`` (tree, digest, height, path, subroot) down to the nodes of height ``stop``.
 
-    ``wanted`` (tree, place) are the leaves asked for; without it all are. Returns (tree, place, digest, path).
+    ``wanted`` (tree, place) are the leaves asked for; without it all are. Returns (tree, place, digest, path, subroot).
     """
     here = None
     for height in range(len(tree.levels) - 1, stop - 1, -1):
-        entering = starts.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "digest", "path")
+        entering = starts.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "digest", "path", "subroot")
         here = entering if here is None else here.unionByName(entering)
         if height == stop:
             break
         opened = open_records(here, tree.levels[height]).select("*", F.posexplode("children").alias("digit", "child"))
         here = opened.select("tree", (F.col("place") * FANOUT + F.col("digit")).alias("place"), F.col("child").alias("digest"),
-                             F.array_append("path", siblings("children", F.col("digit"))).alias("path"))
+                             F.array_append("path", siblings("children", F.col("digit"))).alias("path"), "subroot")
         if wanted is not None:
             asked = wanted.select("tree", F.floor(F.col("place") / FANOUT ** (height - 1)).alias("place")).distinct()
             here = here.join(asked, ["tree", "place"], "left_semi")
@@ -130,17 +130,17 @@ def prove(manifest: Manifest, requests: DataFrame | None = None) -> DataFrame:
     wanted = None if requests is None else requests.select("tree", "place").distinct()
     no_path = F.array().cast("array<struct<left:string,right:string>>")
     top = manifest.top
-    ways = descend(top, top.tops.withColumn("path", no_path), None, 0).select(F.col("digest"), F.col("place"), "path")
+    ways = descend(top, top.tops.select("*", no_path.alias("path"), F.lit(None).cast("string").alias("subroot")), None, 0)
     names = top.levels[0].select("place", F.col("name").alias("tree"))
-    starts = ways.join(names, "place").select("tree", "digest", "path").join(manifest.groups.tops.select("tree", "height"), "tree")
-    subroots = starts.withColumn("subroot", F.col("digest"))
+    starts = ways.drop("tree").join(names, "place").join(manifest.groups.tops.select("tree", "height"), "tree")
+    starts = starts.select("tree", "digest", "height", "path", F.col("digest").alias("subroot"))
 
-    lone = subroots.where("height = 0").select("tree", F.lit(0).cast("long").alias("run"), "subroot", "path",
+    lone = starts.where("height = 0").select("tree", F.lit(0).cast("long").alias("run"), "subroot", "path",
                                                F.lit(None).cast("array<string>").alias("children"))
     runs = lone
     if len(manifest.groups.levels) > 1:
         reached = descend(manifest.groups, starts, wanted, 1)
-        reached = open_records(reached, manifest.groups.levels[1]).join(subroots.select("tree", "subroot"), "tree")
+        reached = open_records(reached, manifest.groups.levels[1])
         runs = lone.unionByName(reached.select("tree", F.col("place").alias("run"), "subroot", "path", "children"))
     last = F.when(F.col("children").isNull(), F.col("path")).otherwise(
         F.array_append("path", siblings("children", (F.col("place") % FANOUT).cast("int"))))
