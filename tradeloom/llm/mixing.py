@@ -19,12 +19,14 @@ from tradeloom.sources.sinks import materialize
 
 # The keys of a source are first summed in this many ranges; only the range where the budget ends is sorted.
 KEY_RANGES = 1024
+# Keys of texts with the least weight crowd near 1; ranges are cut so that no weight fills one.
+LEAST_WEIGHT = 0.25
 
 
 def quality_weight(text: Column, words: Column) -> Column:
     """1 for texts that look like prose by their length and mean word length, else a quarter."""
     mean = F.char_length(F.coalesce(text, F.lit(""))) / F.greatest(words, F.lit(1))
-    return F.when((words >= 50) & mean.between(3, 12), 1.0).otherwise(0.25)
+    return F.when((words >= 50) & mean.between(3, 12), 1.0).otherwise(LEAST_WEIGHT)
 
 
 def source_targets(sizes: Sequence[tuple[str | None, int]], weights: Sequence[float] = (3, 1, 2),
@@ -50,22 +52,33 @@ def source_targets(sizes: Sequence[tuple[str | None, int]], weights: Sequence[fl
     return targets
 
 
-def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+ADDED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
+
+
+def plan_mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """``docs`` (doc_id, text, source) with columns that say how often the mix takes each row.
 
     Adds ``mix_size`` (words), ``mix_source_size`` and ``mix_target`` (both of the
-    source) and ``mix_copies``. The taken words of a source miss its target by at
+    source) and ``mix_copies``; columns of these names are replaced. ``targets`` are those of ``source_targets``.
+    """
+    return planned_rows(docs, seed, **targets).select(*[f"row.`{c}`" for c in docs.columns if c not in ADDED], *ADDED)
+
+
+def planned_rows(docs: DataFrame, seed: int, weights: Sequence[float] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, beside the columns that ``plan_mix`` adds.
+
+    The taken words of a source miss its target by at
     most half of one document. Rows with the same id and text are taken alike,
     and a rerun takes the same documents. Texts without words are taken with the
     whole passes only. The driver holds one row per source.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
-    hashed = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.crc32(text.cast("binary"))), F.lit(1 << 52))
-    keyed = docs.withColumn("mix_size", word_count(F.col("text"))).withColumn(
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    hashed = F.pmod(F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.crc32(text.cast("binary"))), F.lit(1 << 52))
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("mix_size", word_count(F.col("row.text"))).withColumn(
         "mix_key", 1 - F.pow((hashed + 0.5) / float(1 << 52), 1 / quality_weight(text, F.col("mix_size")))
-    ).withColumn("mix_range", F.floor(F.col("mix_key") * KEY_RANGES))
-    narrow = materialize(keyed.select(F.col("source").alias("name"), "mix_size", "mix_key", "mix_range"), "mix-keys")
+    ).withColumn("mix_range", F.floor((1 - F.pow(1 - F.col("mix_key"), LEAST_WEIGHT)) * KEY_RANGES))
+    narrow = materialize(keyed.select(F.col("row.source").alias("name"), "mix_size", "mix_key", "mix_range"), "mix-keys")
 
     ranges = narrow.groupBy("name", "mix_range").agg(F.sum("mix_size").alias("words"))
     sizes = [(r["name"], r["size"]) for r in ranges.groupBy("name").agg(F.sum("words").alias("size")).collect()]
@@ -98,14 +111,14 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = (3, 1, 2
         (F.col("mix_range") == F.col("last_range")) & (F.col("mix_key") <= F.col("last_key"))
     )
     return (
-        keyed.join(budget, F.col("source").eqNullSafe(F.col("budget_name")))
-        .join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("last_name")), "left")
+        keyed.join(budget, F.col("row.source").eqNullSafe(F.col("budget_name")))
+        .join(F.broadcast(ends), F.col("row.source").eqNullSafe(F.col("last_name")), "left")
         .withColumn("mix_copies", F.col("passes") + F.coalesce(taken.cast("int"), F.lit(0)))
-        .select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_copies")
+        .select("row", *ADDED)
     )
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, columns unchanged."""
-    planned = plan_mix(docs, seed, **targets).where("mix_copies > 0")
-    return planned.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    planned = planned_rows(docs, seed, **targets).where("mix_copies > 0")
+    return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*")
