@@ -75,8 +75,11 @@ def test_exact_copies(docs, empty, spark):
     assert len(rows) == len(DOCS)
     assert {r.doc_id: r.keep_id for r in rows}[2] == 1
     assert sum(r.kept for r in rows) == len({hashlib.sha256(re.sub(r"[ \t-\r]+", " ", t or "").encode()).digest() for _, t, _ in DOCS})
-    # What the index knows is not kept again.
-    assert not any(r.kept for r in exact_duplicates.find_copies(docs, index).collect())
+    # A repeated run keeps the same documents, and the same texts under other ids are not kept again.
+    again = exact_duplicates.find_copies(docs, index).collect()
+    assert sorted(map(str, again)) == sorted(map(str, rows))
+    later = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)) + 100)
+    assert not any(r.kept for r in exact_duplicates.find_copies(later, index).collect())
     kept = exact_duplicates.drop_copies(docs)
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in rows)
     assert exact_duplicates.drop_copies(empty).count() == 0

@@ -57,7 +57,8 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     stays: the one already indexed, else the smallest id among equal texts),
     ``group_size`` (rows of ``docs`` with that text), ``kept`` and ``text_sha256``.
     Exactly one of repeated identical rows is kept. A null id stays only where
-    no equal text has an id.
+    no equal text has an id. A document that the index itself names stays, so a run that
+    failed after the index was updated can be repeated.
     """
     spark = docs.sparkSession
     rows = materialize(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
@@ -67,9 +68,7 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     new = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
     new = materialize(new.select("digest", F.col("first_id").alias("keep_id")), "new-digests")
     known = groups.join(new, "digest", "left_anti").join(spark.table(index).hint("merge"), "digest")
-    owners = groups.join(new, "digest").select("digest", "keep_id", "group_size", F.lit(True).alias("fresh")).unionByName(
-        known.select("digest", "keep_id", "group_size", F.lit(False).alias("fresh"))
-    )
+    owners = groups.join(new, "digest").unionByName(known).select("digest", "keep_id", "group_size")
     owners = materialize(owners, "digest-owners")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()[1])
     new.repartition(buckets, "digest").write.insertInto(index)
@@ -77,7 +76,7 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     marked = rows.withColumn("repeat", repeat)
     return join_groups(marked, owners, "digest", "group_size").select(
         "doc_id", "keep_id", "group_size",
-        (F.col("fresh") & F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
