@@ -33,6 +33,8 @@ CASES = [
     ("duplicate_messages", table_jobs.duplicate_messages, oracles.DUPLICATE_MESSAGES_SQL),
     ("trade_gaps", table_jobs.trade_gaps, oracles.TRADE_GAPS_SQL),
     ("averages_rollup", table_jobs.averages_rollup, oracles.AVERAGES_ROLLUP_SQL),
+    ("trades_with_average", table_jobs.trades_with_average, oracles.TRADES_WITH_AVERAGE_SQL),
+    ("trade_candles", table_jobs.trade_candles, oracles.TRADE_CANDLES_SQL),
 ]
 
 

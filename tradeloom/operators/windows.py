@@ -61,3 +61,15 @@ def sliding_average_15s(trades: DataFrame, length: str = WINDOW, slide: str = "5
 def averages_with_ids(means: DataFrame) -> DataFrame:
     """Add the window id to per-window means."""
     return means.select(window_uuid().alias("uuid"), *means.columns)
+
+
+def candles(trades: DataFrame, length: str = "1 minute") -> DataFrame:
+    """Open, high, low and close price, volume and number of trades per symbol and ``length`` of trade time.
+
+    ``trades`` holds one row per symbol and trade time, so the first and the last trade of a candle are
+    unique. NaN counts as greater than any number.
+    """
+    return trades.groupBy("symbol", F.window("trade_timestamp", length)["start"].alias("candle_start")).agg(
+        F.min_by("price", "trade_timestamp").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "trade_timestamp").alias("close"), F.sum("volume").alias("volume"), F.count("*").alias("trades"),
+    )

@@ -198,6 +198,29 @@ WHERE rn = 1 AND symbol IS NOT NULL
 GROUP BY ALL
 """
 
+TRADES_WITH_AVERAGE_SQL = """
+WITH stored AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_timestamp ORDER BY ingest_timestamp DESC, lower(uuid) DESC) AS rn
+  FROM landed_trades),
+averages AS (
+  SELECT symbol, ingest_timestamp, arg_max(struct_pack(uuid := uuid, average := price_volume_multiply), lower(uuid)) AS row
+  FROM pv_averages WHERE symbol IS NOT NULL GROUP BY ALL)
+SELECT t.uuid, t.symbol, t.trade_timestamp, t.price * t.volume AS price_volume, a.row.uuid AS average_uuid,
+       a.row.average AS price_volume_multiply, a.ingest_timestamp AS average_written
+FROM (SELECT * FROM stored WHERE rn = 1) t
+ASOF LEFT JOIN averages a ON t.symbol = a.symbol AND t.trade_timestamp >= a.ingest_timestamp
+"""
+
+TRADE_CANDLES_SQL = """
+SELECT symbol, time_bucket(INTERVAL 1 MINUTE, trade_timestamp) AS candle_start, arg_min(price, trade_timestamp) AS open,
+       max(price) AS high, min(price) AS low, arg_max(price, trade_timestamp) AS close, sum(volume) AS volume, count(*) AS trades
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_timestamp ORDER BY ingest_timestamp DESC, lower(uuid) DESC) AS rn
+  FROM landed_trades)
+WHERE rn = 1
+GROUP BY ALL
+"""
+
 
 def result_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
@@ -224,4 +247,6 @@ def result_sql() -> dict[str, str]:
         "duplicate_messages": DUPLICATE_MESSAGES_SQL,
         "trade_gaps": TRADE_GAPS_SQL,
         "averages_rollup": AVERAGES_ROLLUP_SQL,
+        "trades_with_average": TRADES_WITH_AVERAGE_SQL,
+        "trade_candles": TRADE_CANDLES_SQL,
     }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators import keyed
 from tradeloom.session import new_run_dir
 from tradeloom.sources import sinks, tables
-from tradeloom.streaming import pipelines, stateful
+from tradeloom.streaming import averages_table, pipelines, stateful
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -89,6 +89,16 @@ def stream_running_average_15s(spark: SparkSession, tables_dir: str, run_dir: st
     return windows.select("symbol", "window_start", "window_end", "kept", "price_volume_multiply")
 
 
+def stream_averages_table(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The averages table with its history: a row per window and write that changed it."""
+    run_dir = run_dir or new_run_dir(spark, "averages-table")
+    writes = tables.table_stream(spark, tables_dir, "landed_trades")
+    run_to_end(averages_table.averages_table_stream(writes, run_dir, f"{run_dir}/checkpoint", trigger=UNTIL_CAUGHT_UP))
+    stored = averages_table.averages_table(spark, run_dir)
+    return stored if stored is not None else _empty(
+        spark, "uuid string, symbol string, window_start timestamp, price_volume_multiply double, ingest_timestamp timestamp")
+
+
 def consumer_counters_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run_dir = run_dir or new_run_dir(spark, "audit")
     log = tables.table_stream(spark, tables_dir, "trade_log")

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators import history, keyed, logstats, lookups, payloads, ratelimit, watchlist, windows
+from tradeloom.operators import asof, history, keyed, logstats, lookups, payloads, ratelimit, watchlist, windows
 from tradeloom.plans.log_jobs import trade_records
 from tradeloom.sources import tables
 
@@ -28,6 +28,16 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.latest_per_key(writes(spark, tables_dir))
 
 
+def trades_with_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade of the keyed table beside its symbol's average at that time."""
+    return asof.trades_with_average(latest_per_key(spark, tables_dir), tables.averages(spark, tables_dir))
+
+
+def trade_candles(spark: SparkSession, tables_dir: str, length: str = "1 minute") -> DataFrame:
+    """Price candles of the keyed table; overwritten writes and replays do not count."""
+    return windows.candles(latest_per_key(spark, tables_dir), length)
+
+
 def overwritten_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.overwritten_writes(writes(spark, tables_dir))
 
