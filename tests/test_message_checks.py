@@ -247,3 +247,22 @@ def test_message_with_an_impossible_time_is_set_aside(spark):
     rows = [(0, i, None, v) for i, v in enumerate(values)]
     records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
     assert {r.offset: r.reason for r in log_quarantine(records).collect()} == {1: "time_out_of_range", 2: "null_value"}
+
+
+def test_text_that_spells_a_number_after_nul_stays_text():
+    # Made-up message whose symbol starts with a NUL character.
+    from tradeloom.functions.json_check import inspect
+    assert inspect('{"data": [{"s": "\\u0000NaN", "p": 1}], "type": "trade"}') == (True, None)
+    assert inspect('{"data": [{"s": "\\u0000NaN", "p": NaN}], "type": "trade"}')[1].count('"\\u0000NaN"') == 1
+
+
+def test_deep_members_that_are_not_read_do_not_refuse_a_message(spark):
+    from pyspark.sql import functions as F
+
+    from tradeloom.operators import envelopes
+    deep = "[" * 1500 + "]" * 1500
+    good = '"data":[{"c":null,"p":1.5,"s":"\\u0000NaN","t":1,"v":2.0}],"type":"trade"'
+    frames = spark.createDataFrame([(1, "{" + good + ',"note":' + deep + "}"), (2, "{" + good + "}")], "frame_id long, raw string")
+    frames = frames.withColumn("received_at", F.current_timestamp())
+    kept = envelopes.conform_envelopes(envelopes.parse_frames(frames)).collect()
+    assert len(kept) == 2 and {r.data[0].s for r in kept} == {"\0NaN"}

@@ -150,7 +150,7 @@ def test_admission_decides_a_busy_symbol_piece_by_piece():
             times = range(i * 1_000_000_000, (i + 1) * 1_000_000_000, 1_000_000)
             yield pa.RecordBatch.from_pydict({
                 "uuid": [f"u{t}" for t in times], "symbol": ["S"] * 1000, "event_us": list(times),
-                "recent": pa.array([None] * 1000, pa.list_(pa.int64())),
+                "recent": pa.array([None] * 1000, pa.list_(pa.int64())), "ingest_us": list(times),
             })
 
     decided = stateful._admission_scan(30, 60_000_000)(pieces())
@@ -210,6 +210,21 @@ def test_admission_decides_on_writes_read_hours_late(spark):
     assert sorted(r.uuid for r in decided) == [f"u{i}" for i in range(6)]
 
 
+def test_admission_state_expires_by_ingest_time(spark):
+    # Made-up writes (trade, ingest) in minutes after midnight, one file a trigger: state of 10:00 expires after 16:01.
+    folder, out = tempfile.mkdtemp(prefix="writes-"), tempfile.mkdtemp(prefix="stream-out-")
+    for i, (trade, ingest) in enumerate([(600, 600), (540, 961), (540, 962), (530, 962), (530, 963)]):
+        at = lambda minutes: f"timestamp'2026-03-02 {minutes // 60:02d}:{minutes % 60:02d}:00'"
+        spark.sql(f"select 'u{i}' uuid, 'S' symbol, '[]' trade_conditions, 1d price, 1d volume, {at(trade)} trade_timestamp, "
+                  f"{at(ingest)} ingest_timestamp").coalesce(1).write.mode("append").parquet(folder)
+    source = tables.read_table_stream(spark, folder, "landed_trades", max_files_per_trigger=1)
+    stateful.admission_stream(source, out, f"{out}/checkpoint", max_requests=1, trigger=ONCE).awaitTermination()
+    rows = spark.read.parquet(f"{out}/decisions").selectExpr("uuid", "hour(event_time) * 60 + minute(event_time) m", "admitted").collect()
+    decided = {r.uuid: (r.m, r.admitted) for r in rows}
+    # Clamped until the limit, then anew with its own time, which is itself expired by the next ingest.
+    assert decided == {"u0": (600, True), "u1": (600, False), "u2": (540, True), "u3": (530, True), "u4": (530, True)}
+
+
 def test_ingest_across_a_restart(spark, small_dir):
     out = two_runs(spark, log_in_order(spark, small_dir), "_order", "trade_log",
                    lambda s, o, c: pipelines.ingest_pipeline(s, o, c, trigger=ONCE))

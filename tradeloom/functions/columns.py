@@ -98,6 +98,22 @@ def conditions_json(c) -> Column:
     return F.when(arr.isNotNull(), F.to_json(arr))
 
 
+# JSON text of an array of strings and nulls, or of null alone.
+_SPACE = r"[ \t\r\n]*+"
+_ITEM = r"""(?:null|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")"""
+CONDITIONS_TEXT = rf"^{_SPACE}(?:null|\[{_SPACE}(?:{_ITEM}{_SPACE}(?:,{_SPACE}{_ITEM}{_SPACE})*+)?+\]){_SPACE}$"
+
+
+def is_conditions_text(c) -> Column:
+    """Whether stored text is exactly what ``conditions_from_json`` reads; true for null."""
+    return F.coalesce(col_of(c).rlike(CONDITIONS_TEXT), F.lit(True))
+
+
+def conditions_from_json(c) -> Column:
+    """Typed trade conditions from their stored JSON text; null for null."""
+    return F.when(is_conditions_text(c), F.from_json(col_of(c), "array<string>"))
+
+
 def conditions_to_text(c) -> Column:
     """Conditions joined by ", " for display; null when null, empty or all null."""
     present = F.filter(col_of(c), lambda x: x.isNotNull())

@@ -18,7 +18,10 @@ import math
 
 import pyarrow as pa
 
-NONFINITE_PREFIX = "\u0000"
+# Long enough that no text of a message is taken for a number.
+NONFINITE_PREFIX = "\u0000non-finite number 5d0c2b7e91fa4c38:"
+# Spark's parser refuses documents nested about this deep.
+DEEPEST = 900
 
 
 def _mark(value):
@@ -43,6 +46,11 @@ def inspect(text) -> tuple[bool, str | None]:
             return False, None
     try:
         doc = json.loads(text)
+        if isinstance(doc, dict) and text.count("[") + text.count("{") > DEEPEST:
+            # Only these members of a message are read, so others may be nested as deep as they like.
+            read = {k: doc[k] for k in ("data", "type") if k in doc}
+            if len(read) < len(doc):
+                return True, json.dumps(_mark(read))
         if "NaN" in text or "Infinity" in text:
             marked = _mark(doc)
             if marked != doc or isinstance(doc, float):

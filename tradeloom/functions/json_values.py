@@ -48,7 +48,7 @@ def is_text(v) -> Column:
 
 def restore_nonfinite(text) -> Column:
     """JSON text with each non-finite marker written back as its literal."""
-    return F.regexp_replace(col_of(text), r'"\\u0000(NaN|Infinity|-Infinity)"', "$1")
+    return F.regexp_replace(col_of(text), rf'"\\u0000{NONFINITE_PREFIX[1:]}(NaN|Infinity|-Infinity)"', "$1")
 
 
 def kind(v) -> Column:
@@ -127,7 +127,7 @@ def as_text(v) -> Column:
     v = col_of(v)
     k = kind(v)
     s = F.try_variant_get(v, "$", "string")
-    return F.when((k == "STRING") & nonfinite_number(v).isNotNull(), F.substring(s, 2, 16)).when(
+    return F.when((k == "STRING") & nonfinite_number(v).isNotNull(), F.substring(s, len(NONFINITE_PREFIX) + 1, 16)).when(
         k == "STRING", s
     ).when((k != "VOID") & v.isNotNull(), restore_nonfinite(F.to_json(v)))
 

@@ -77,6 +77,23 @@ def replayed_trades(writes: DataFrame) -> DataFrame:
     )
 
 
+def differences(expected: DataFrame, stored: DataFrame, values: list[str], key=KEY) -> DataFrame:
+    """Rows of ``expected`` whose key ``stored`` lacks, or holds with other ``values``.
+
+    Adds ``status`` (``missing`` or ``different``) and the stored values as ``stored_<name>``. Nulls equal nulls and NaN
+    equals NaN, in keys too. Both tables have one row per key.
+    """
+    held = stored.select(*[F.col(k).alias(f"_{k}") for k in key], *[F.col(v).alias(f"stored_{v}") for v in values], F.lit(True).alias("_held"))
+    same_key, same = F.lit(True), F.lit(True)
+    for k in key:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"stored_{v}"))
+    met = expected.join(held, same_key, "left")
+    status = F.when(F.col("_held").isNull(), "missing").when(~same, "different")
+    return met.withColumn("status", status).where("status IS NOT NULL").select(*expected.columns, "status", *[f"stored_{v}" for v in values])
+
+
 def upsert(table: DataFrame, new_rows: DataFrame, new_order: Column) -> DataFrame:
     """Merge new writes into a keyed table (one row per key already).
 

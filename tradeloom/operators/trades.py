@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom import schemas
-from tradeloom.functions.columns import conditions_json, epoch_ms_to_timestamp, key_uuid
+from tradeloom.functions.columns import (conditions_from_json, conditions_json, epoch_ms_to_timestamp, is_conditions_text, key_uuid,
+                                         timestamp_to_epoch_ms)
 
 TRADE_ROW_COLUMNS = [
     "partition", "offset", "pos", "uuid", "symbol", "trade_conditions",
@@ -59,6 +60,27 @@ def assign_trade_id(df: DataFrame, topic: str = schemas.TRADE_TOPIC) -> DataFram
     return df.withColumn("uuid", key_uuid(F.lit(topic), "partition", "offset", "pos"))
 
 
+def _writable() -> F.Column:
+    """Whether a stored trade can be a message: readable conditions and no other value missing."""
+    present = [F.col(c).isNotNull() for c in ("price", "symbol", "trade_timestamp", "volume")]
+    return is_conditions_text("trade_conditions") & present[0] & present[1] & present[2] & present[3]
+
+
+def trade_messages(stored: DataFrame) -> DataFrame:
+    """Stored trades as messages of one trade each (uuid, data, type): the way back from table to log.
+
+    Times are rounded down to milliseconds. Trades that no message can hold are left to ``unpublishable_trades``.
+    """
+    trade = F.struct(conditions_from_json("trade_conditions").alias("c"), F.col("price").alias("p"), F.col("symbol").alias("s"),
+                     timestamp_to_epoch_ms("trade_timestamp").alias("t"), F.col("volume").alias("v"))
+    return stored.where(_writable()).select("uuid", F.array(trade).alias("data"), F.lit("trade").alias("type"))
+
+
+def unpublishable_trades(stored: DataFrame) -> DataFrame:
+    """Stored trades that ``trade_messages`` leaves out."""
+    return stored.where(~_writable())
+
+
 def ingest_rows(messages: DataFrame, now: datetime | None = None,
                 topic: str = schemas.TRADE_TOPIC) -> DataFrame:
     """Decoded messages to trades-table rows keyed by (partition, offset, pos)."""

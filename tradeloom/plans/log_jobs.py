@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tradeloom import schemas
 from tradeloom.functions.columns import conditions_json, epoch_ms_to_timestamp, timestamp_to_epoch_ms
-from tradeloom.operators import keyed, payloads, trades, windows
-from tradeloom.sources import tables
+from tradeloom.operators import keyed, payloads, trades, versioned, windows
+from tradeloom.sources import sinks, tables
 
 
 def trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +108,33 @@ def upsert_trades(spark: SparkSession, tables_dir: str, now: datetime | None = N
     A new row replaces the stored row of its key; among new rows of one key
     the latest record wins (record time, partition, offset, position).
     """
+    return upsert_records(tables.landed_trades(spark, tables_dir), trade_records(spark, tables_dir), now)
+
+
+def upsert_records(writes: DataFrame, records: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The table that ``writes`` resolve to, merged with the trades of log ``records``."""
     stamp = now or datetime.now()
-    messages = payloads.decoded_messages(trade_records(spark, tables_dir))
+    messages = payloads.decoded_messages(records)
     wire = trades.flatten_trades(messages, keys=("partition", "offset"), carry=("timestamp",))
     rows = trades.stamp_ingest_time(trades.assign_trade_id(trades.rename_trade_columns(wire)), stamp)
     order = F.struct("timestamp", "partition", "offset", "pos")
-    return keyed.merge_writes(tables.landed_trades(spark, tables_dir), rows, order)
+    return keyed.merge_writes(writes, rows, order)
+
+
+def reconcile_trades(spark: SparkSession, tables_dir: str, stored: DataFrame) -> DataFrame:
+    """Trades of the whole log that the ``stored`` table lacks or holds with another price or volume.
+
+    The log is kept for a shorter time than the table, so trades that only the table has are not reported.
+    """
+    expected = log_table_state(spark, tables_dir).select("symbol", "trade_timestamp", "partition", "offset", "pos", "price", "volume")
+    return keyed.differences(expected, stored, ["price", "volume"]).select(
+        "symbol", "trade_timestamp", "status", "partition", "offset", "pos", "price", "volume", "stored_price", "stored_volume")
+
+
+def ingest_versioned(records: DataFrame, schemas_by_id: dict[int, str], newest: int, quarantine: str) -> DataFrame:
+    """Trades of messages that carry a schema id, under the newest schema; other records are written to ``quarantine``."""
+    decoded = sinks.materialize(versioned.decode_versioned(
+        records.select("partition", "offset", "value"), schemas_by_id, newest), "versioned-messages")
+    versioned.versioned_quarantine(decoded).write.parquet(quarantine)
+    return versioned.versioned_trades(decoded)
 

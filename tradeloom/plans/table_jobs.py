@@ -10,9 +10,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators import asof, history, keyed, logstats, lookups, payloads, ratelimit, watchlist, windows
+from tradeloom.operators import asof, history, keyed, logstats, lookups, payloads, ratelimit, trades, watchlist, windows
 from tradeloom.plans.log_jobs import trade_records
-from tradeloom.sources import tables
+from tradeloom.schemas import TRADE_TOPIC
+from tradeloom.session import new_run_dir
+from tradeloom.sources import sinks, tables
 
 HOT_SYMBOL = "KRAVEX:ZORBUSDT"
 RANGE_START = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
@@ -33,6 +35,15 @@ def trades_with_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof.trades_with_average(latest_per_key(spark, tables_dir), tables.averages(spark, tables_dir))
 
 
+def republish_trades(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the keyed table's trades to the message log again, one message each; what cannot be encoded is set aside."""
+    out_dir = out_dir or new_run_dir(spark, "republish")
+    stored = sinks.materialize(latest_per_key(spark, tables_dir), "stored-trades")
+    sinks.log_sink(payloads.encode_avro(trades.trade_messages(stored)), f"{out_dir}/log", 0, TRADE_TOPIC)
+    sinks.write_batch(trades.unpublishable_trades(stored), f"{out_dir}/quarantine", 0)
+    return sinks.read_batches(spark, f"{out_dir}/log").select("uuid", "value")
+
+
 def trade_candles(spark: SparkSession, tables_dir: str, length: str = "1 minute") -> DataFrame:
     """Price candles of the keyed table; overwritten writes and replays do not count."""
     return windows.candles(latest_per_key(spark, tables_dir), length)

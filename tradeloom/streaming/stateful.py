@@ -100,10 +100,12 @@ def watchlist_stream(writes_stream: DataFrame, watch: DataFrame, out_dir: str, c
 
 # ---------------------------------------------------------------- admission
 
+# How long after a trade its write may still come before the symbol's state expires.
+LATENESS_SECONDS = 6 * 3600
 ADMISSION_SCAN = "uuid string, symbol string, event_us long, admitted boolean, recent array<long>"
 
 
-def _admission_scan(max_requests: int, window_us: int):
+def _admission_scan(max_requests: int, window_us: int, lateness_us: int = LATENESS_SECONDS * 1_000_000):
     """Decide writes that come sorted by symbol, holding only the current symbol's recent times.
 
     A row with ``recent`` is a symbol's state and comes before its writes; one
@@ -113,21 +115,26 @@ def _admission_scan(max_requests: int, window_us: int):
                         ("admitted", pa.bool_()), ("recent", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        started, current, recent, latest = False, None, deque(), None
+        started, current, recent, latest, write = False, None, deque(), None, None
 
         def left() -> tuple:
             return None, current, latest, None, [t for t in recent if latest - t < window_us]
 
         for batch in batches:
             out = []
-            for ident, symbol, t, state in zip(*(batch.column(c).to_pylist() for c in ("uuid", "symbol", "event_us", "recent"))):
+            columns = (batch.column(c).to_pylist() for c in ("uuid", "symbol", "event_us", "recent", "ingest_us"))
+            for ident, symbol, t, state, ingested in zip(*columns):
                 if not started or symbol != current:
                     if started:
                         out.append(left())
-                    started, current, recent, latest = True, symbol, deque(), None
+                    started, current, recent, latest, write = True, symbol, deque(), None, None
                 if state is not None:
                     recent, latest = deque(state), t
                     continue
+                if ingested != write:
+                    write = ingested
+                    if latest is not None and ingested is not None and ingested > latest + window_us + lateness_us:
+                        recent, latest = deque(), None
                 if t is not None and (latest is None or t > latest):
                     latest = t
                 admitted = latest is not None and ratelimit.admit([latest], recent, max_requests, window_us)[0]
@@ -142,7 +149,7 @@ def _admission_scan(max_requests: int, window_us: int):
 
 def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
                      max_requests: int = ratelimit.MAX_REQUESTS,
-                     window_seconds: float = ratelimit.WINDOW_SECONDS,
+                     window_seconds: float = ratelimit.WINDOW_SECONDS, lateness_seconds: float = LATENESS_SECONDS,
                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Per-symbol admission on the stream of writes.
 
@@ -151,9 +158,9 @@ def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
     time, so time never goes back. The state per symbol is the admitted
     times still inside the window (at most ``max_requests``) and the latest
     event time. It is kept as versioned state next to the decisions, keyed by
-    micro-batch, so a retried micro-batch starts from the same state. It is kept
-    for every symbol, since a late write may still need it, and no watermark
-    is set, so a write gets its decision however late it is read. A symbol's
+    micro-batch, so a retried micro-batch starts from the same state. The state of a
+    symbol expires for writes ingested more than a window and ``lateness_seconds`` after its latest event
+    time: these start anew with their own time. Every write gets its decision, however late it is read. A symbol's
     writes are sorted by Spark, which spills, and are never held together.
     """
     ship_package()
@@ -172,7 +179,7 @@ def admission_stream(writes_stream: DataFrame, out_dir: str, checkpoint: str,
         ordered = rows.repartition("symbol").sortWithinPartitions(
             "symbol", F.col("recent").isNull(), "ingest_us", F.col("event_us").asc_nulls_last(), "uuid"
         )
-        decided = ordered.mapInArrow(_admission_scan(max_requests, window_us), ADMISSION_SCAN).persist()
+        decided = ordered.mapInArrow(_admission_scan(max_requests, window_us, int(lateness_seconds * 1_000_000)), ADMISSION_SCAN).persist()
         sinks.write_batch(decided.where("recent is null").select(
             "uuid", "symbol", F.timestamp_micros("event_us").alias("event_time"), "admitted"
         ), f"{out_dir}/decisions", batch_id)
