@@ -74,3 +74,17 @@ def test_averages_table_has_a_row_per_write_across_a_restart(spark, small_dir):
     newest = stored.groupBy("uuid").agg(F.max_by("price_volume_multiply", "ingest_timestamp").alias("mean"))
     batch = {r.uuid: r.price_volume_multiply for r in table_jobs.running_average_15s(spark, small_dir).collect()}
     assert {r.uuid: r.mean for r in newest.collect()} == pytest.approx(batch)
+
+
+def test_watermark_drops_late_trades_and_withholds_open_windows(spark):
+    # Made-up trades (second of trade time, price), one file a trigger; the fourth comes after its window closed.
+    folder, out = new_run_dir(spark, "trades"), new_run_dir(spark, "averages")
+    for second, price in ((3, 2.0), (50, 4.0), (51, 8.0), (5, 100.0), (52, 6.0), (90, 1.0)):
+        spark.sql(f"select 'u' uuid, 'S' symbol, '[]' trade_conditions, {price}d price, 1d volume, timestamp_seconds({second}) trade_timestamp, "
+                  f"timestamp_seconds({second}) ingest_timestamp").coalesce(1).write.mode("append").parquet(folder)
+    source = tables.read_table_stream(spark, folder, "landed_trades", max_files_per_trigger=1)
+    means = windows.running_average_15s(source, watermark="15 seconds")
+    stream_jobs.run_to_end(means.writeStream.format("parquet").option("path", f"{out}/rows").option(
+        "checkpointLocation", f"{out}/checkpoint").outputMode("append").trigger(availableNow=True).start())
+    got = {int(r.window_start.timestamp()): r.price_volume_multiply for r in spark.read.parquet(f"{out}/rows").collect()}
+    assert got == {0: 2.0, 45: 6.0}

@@ -78,3 +78,13 @@ def test_whole_table_matches_replay(spark, data_root):
     expected = replay(list(zip(src.symbol, src.trade_timestamp, src.uuid)), 30, 60)
     assert len(got) == len(src)
     assert dict(zip(got.uuid, got.admitted)) == expected
+
+
+def test_quiet_times_divide_a_busy_symbol(spark):
+    # Made-up bursts of 100 events, one every minute and a half, with a limit over 30 seconds.
+    times = [i * 90_000_000 + k * 400_000 for i in range(50) for k in range(100)]
+    counts = spark.createDataFrame([(s, t, 1) for s in ("HOT", None) for t in times], "key string, t long, events long")
+    cut = ratelimit.stretches(counts, 30_000_000)
+    assert cut.count() == 2 * len(times)
+    assert cut.select("key", "stretch").distinct().count() == 100
+    assert ratelimit.stretches(counts, 60_000_000).select("key", "stretch").distinct().count() == 2

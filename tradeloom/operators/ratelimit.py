@@ -3,7 +3,8 @@ in any window of ``window_seconds``; refused events use no quota.
 
 Each decision depends on the earlier decisions of the same key, so a plain
 windowed count is wrong. Events are first counted per (key, time), and only
-these counts are scanned in order of time, one key after the other. The scan
+these counts are scanned in order of time. A key's history is cut wherever it has no event for a whole
+window, since its quota is unused then, and the stretches between are scanned in parallel. The scan
 holds at most ``max_requests`` times, and while a key's quota is used up it jumps to
 the time at which the next event can be admitted. What it finds, the number of admitted events at
 each time, then goes back to the events, which are spread by (key, time), so a
@@ -74,6 +75,21 @@ def _scan(max_requests: int, window_us: int):
     return run
 
 
+def stretches(counts: DataFrame, window_us: int) -> DataFrame:
+    """``counts`` (key, t, events) with ``stretch``: changes where a key has no event for a whole window.
+
+    Events within one window's length of time leave no such gap, so gaps are found between the first and the last
+    event of each length, of which a busy key has far fewer than events.
+    """
+    length = F.floor(F.col("t") / window_us)
+    spans = counts.groupBy(F.struct("key", length.alias("length")).alias("_span")).agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    before = Window.partitionBy("_span.key").orderBy("_span.length")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(before) >= window_us, F.lit(True))
+    spans = spans.withColumn("_start", F.when(starts, F.col("_span.length")))
+    spans = spans.select("_span", F.max("_start").over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("stretch"))
+    return counts.withColumn("_span", F.struct("key", length.alias("length"))).join(spans, "_span").drop("_span")
+
+
 def rate_limit(events: DataFrame, key: str = "symbol", time_col: str = "trade_timestamp",
                tie_breaker: str = "uuid", max_requests: int = MAX_REQUESTS,
                window_seconds: float = WINDOW_SECONDS) -> DataFrame:
@@ -86,8 +102,9 @@ def rate_limit(events: DataFrame, key: str = "symbol", time_col: str = "trade_ti
     # Structs are equal when their fields are, nulls included, so null keys join like any other.
     staged = events.withColumn("_at", F.struct(F.col(key).alias("key"), F.unix_micros(time_col).alias("t")))
     counts = staged.where("_at.t is not null").groupBy("_at").agg(F.count("*").alias("events")).select("_at.*", "events")
-    quotas = counts.repartition("key").sortWithinPartitions("key", "t").mapInArrow(
-        _scan(max_requests, int(round(window_seconds * 1_000_000))),
+    window_us = int(round(window_seconds * 1_000_000))
+    quotas = stretches(counts, window_us).repartition("key", "stretch").sortWithinPartitions("key", "t").mapInArrow(
+        _scan(max_requests, window_us),
         f"key {events.schema[key].dataType.simpleString()}, t long, quota long",
     ).where("quota > 0").select(F.struct("key", "t").alias("_at"), "quota")
     place = F.row_number().over(Window.partitionBy("_at").orderBy(tie_breaker))

@@ -39,12 +39,16 @@ def window_means(trades: DataFrame, length: str = WINDOW, slide: str | None = No
     )
 
 
-def running_average_15s(trades: DataFrame, now: datetime | None = None) -> DataFrame:
+def running_average_15s(trades: DataFrame, now: datetime | None = None, watermark: str | None = None) -> DataFrame:
     """Tumbling 15-second averages in the stored averages layout.
 
     The input is every trade write, before key resolution: replays and
-    colliding writes all count.
+    colliding writes all count. On a stream, ``watermark`` (such as ``15 seconds``) sets how far behind
+    the latest trade a trade may come: later ones are dropped, and a window appears once it can no
+    longer change.
     """
+    if watermark:
+        trades = trades.withWatermark("trade_timestamp", watermark)
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     means = window_means(trades)
     return means.select(
