@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.exact_duplicates import join_groups
 from tradeloom.llm.text import in_slices, split_words
+from tradeloom.session import new_run_dir
 from tradeloom.sources.sinks import materialize
 
 SHINGLE = 5
@@ -38,8 +39,9 @@ SLOT_BITS = 22
 # Texts with a rare 5-gram in common are compared in tiles of this many by this many.
 TILE = 1000
 TILE_ROWS = 5000
-PARITY_BITS = 2048
-EARLIER = 16
+# Places of a text's parity, for texts of up to so many 5-grams and for longer ones.
+PARITY_BITS = (256, 512, 2048)
+PARITY_GRAMS = (250, 1000)
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -292,27 +294,26 @@ def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(texts)], ["slot", "texts"])
 
 
-def fixed_binary(rows: np.ndarray) -> pa.Array:
-    """Each row of a matrix as one binary value."""
-    width = rows.shape[1] * rows.itemsize
-    buffer = pa.py_buffer(np.ascontiguousarray(rows))
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, buffer]).cast(pa.binary())
+def folded(parity: np.ndarray, bits: int) -> np.ndarray:
+    """Parities (one per row, as bytes) over ``bits`` places."""
+    return np.bitwise_xor.reduce(parity.reshape(len(parity), parity.shape[1] * 8 // bits, bits // 8), axis=1)
 
 
 def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
     """List each text (row, root, codes) under its rarest 5-grams, by the number of texts in their slots.
 
     Two texts that share ``similarity`` of their 5-grams have one in common among the
-    rarest of both, if each lists one more than it may lack. Each entry also has the first few
-    5-grams that the text is listed under before, and which hash places an odd number of its 5-grams take.
+    rarest of both, if each lists one more than it may lack. Each entry also tells which
+    hash places an odd number of the text's 5-grams take.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "codes", 1 << 19):
             grams, sizes = shingle_sets(batch.column("codes"))
             text = np.repeat(np.arange(len(sizes)), sizes)
-            odd = np.zeros(len(sizes) * PARITY_BITS, np.uint8)
-            np.bitwise_xor.at(odd, text * PARITY_BITS + (grams % np.uint64(PARITY_BITS)).astype(np.int64), np.uint8(1))
-            parity = np.packbits(odd.reshape(-1, PARITY_BITS), axis=1)
+            places = PARITY_BITS[-1]
+            odd = np.zeros(len(sizes) * places, np.uint8)
+            np.bitwise_xor.at(odd, text * places + (grams % np.uint64(places)).astype(np.int64), np.uint8(1))
+            parity = np.packbits(odd.reshape(-1, places), axis=1)
 
             texts = load[grams >> np.uint64(64 - SLOT_BITS)]
             order = np.lexsort((grams, texts, text))
@@ -321,16 +322,13 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
             # A 5-gram that is alone in its slot leads to no other text.
             hit = order[(place < listed[text]) & (texts[order] > 1)]
             owner, gram = text[hit], grams[hit]
-            each = np.bincount(owner, minlength=len(sizes))
-            nth = np.arange(len(hit)) - np.repeat(np.cumsum(each) - each, each)
-            first = np.zeros((len(sizes), EARLIER), np.uint64)
-            first[owner[nth < EARLIER], nth[nth < EARLIER]] = gram[nth < EARLIER]
-            earlier = np.where(np.arange(EARLIER) < nth[:, None], first[owner], np.uint64(0))
+            widths = [folded(parity, bits) for bits in PARITY_BITS]
+            parities = pa.array([widths[k][i].tobytes() for i, k in enumerate(np.searchsorted(PARITY_GRAMS, sizes))], pa.binary())
             taken = pa.array(owner)
             yield pa.RecordBatch.from_arrays([
                 pa.array(gram.view(np.int64)), batch.column("row").take(taken), batch.column("root").take(taken),
-                pa.array(sizes[owner]), fixed_binary(earlier), fixed_binary(parity[owner]),
-            ], ["gram", "row", "root", "grams", "earlier", "parity"])
+                pa.array(sizes[owner]), parities.take(taken),
+            ], ["gram", "row", "root", "grams", "parity"])
 
     return run
 
@@ -338,13 +336,17 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
 def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs (a, b) of different classes in each tile whose 5-grams can be similar enough.
 
-    Two sets differ in at least as many 5-grams as their parities do in places. A pair
-    that meets under several 5-grams is left to the first of them.
+    Two sets differ in at least as many 5-grams as their parities do in places.
     """
     rows = rows.sort_values(["gram", "low", "high"])
     row, root, grams, part, low, high = (rows[c].to_numpy() for c in ("row", "root", "grams", "part", "low", "high"))
-    earlier = np.frombuffer(b"".join(rows["earlier"]), np.uint64).reshape(len(rows), -1)
-    parity = np.frombuffer(b"".join(rows["parity"]), np.uint64).reshape(len(rows), -1)
+    width = np.searchsorted(PARITY_GRAMS, grams)
+    parities = [np.zeros((len(rows), bits // 8), np.uint8) for bits in PARITY_BITS]
+    for k, bits in enumerate(PARITY_BITS):
+        own = np.frombuffer(b"".join(rows["parity"][width == k]), np.uint8).reshape(-1, bits // 8)
+        for parity, fewer in zip(parities[:k + 1], PARITY_BITS):
+            parity[width == k] = folded(own, fewer)
+    parities = [parity.view(np.uint64) for parity in parities]
     tile = rows[["gram", "low", "high"]].to_numpy()
     begins = np.flatnonzero(np.append(True, (tile[1:] != tile[:-1]).any(axis=1)))
     found = [np.zeros((0, 2), np.int64)]
@@ -359,14 +361,12 @@ def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
             if low[begin] == high[begin]:
                 fits &= a < b
             a, b = a[fits], b[fits]
-            apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
-            fits = apart <= (grams[a] + grams[b]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
-            a, b = a[fits], b[fits]
-            met = np.zeros(len(a), bool)
-            for k in range(EARLIER):
-                one = earlier[a, k]
-                met |= (one != 0) & (earlier[b] == one[:, None]).any(axis=1)
-            found.append(np.stack([row[a[~met]], row[b[~met]]], axis=1))
+            for k, parity in enumerate(parities):
+                apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+                fits = apart <= (grams[a] + grams[b]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
+                fits |= np.minimum(width[a], width[b]) < k
+                a, b = a[fits], b[fits]
+            found.append(np.stack([row[a], row[b]], axis=1))
     pairs = np.concatenate(found)
     return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
 
@@ -387,7 +387,7 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> D
     load = np.ones(1 << SLOT_BITS, np.uint32)
     load[slots["slot"].to_numpy()] = np.minimum(slots["texts"].to_numpy(), 2**32 - 1)
     listed = materialize(texts.mapInArrow(
-        rarest_shingles(load), "gram long, row long, root long, grams long, earlier binary, parity binary"
+        rarest_shingles(load), "gram long, row long, root long, grams long, parity binary"
     ), "rare-shingles")
 
     shared = listed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
@@ -395,13 +395,23 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> D
     total = shared.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
     placed = join_groups(listed, shared, "gram", "size").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
-        "gram", "row", "root", "grams", "earlier", "parity", "part",
+        "gram", "row", "root", "grams", "parity", "part",
         F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
     )
     task = F.pmod(F.xxhash64("gram", "low", "high"), F.lit(1 + total // TILE_ROWS))
     return tiles.groupBy(task.alias("task")).applyInPandas(similar_in_tiles, "a long, b long").distinct()
 
 
+def stored_by(table: DataFrame, key: str) -> DataFrame:
+    """``table`` stored in buckets of ``key``, so that joins on it move only their other side."""
+    spark = table.sparkSession
+    path = new_run_dir(spark, "bucketed")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def link_texts(texts: DataFrame, codes: DataFrame, attempts: int = 2) -> DataFrame:
     """(node, root) of all ``texts`` (row, sketches) that are linked with another; ``codes`` has
     the word codes of each row. The buckets are searched ``attempts`` times, each time only for
@@ -436,9 +446,9 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = materialize(keyed.mapInArrow(
+    rows = stored_by(keyed.mapInArrow(
         sketch_rows, f"doc_id {id_type}, text_key long, row long, same binary, codes binary, sketches array<long>"
-    ), "sketches")
+    ), "row")
     texts = materialize(rows.groupBy("same").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     ), "texts")
