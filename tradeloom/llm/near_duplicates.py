@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.exact_duplicates import join_groups
-from tradeloom.llm.text import in_slices, split_words
+from tradeloom.llm.text import in_slices, release_memory, split_words
 from tradeloom.session import new_run_dir
 from tradeloom.sources.sinks import materialize
 
@@ -320,7 +320,7 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
             place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             listed = sizes - np.ceil(sizes * similarity - 1e-9).astype(np.int64) + 1
             # A 5-gram that is alone in its slot leads to no other text.
-            hit = order[(place < listed[text]) & (texts[order] > 1)]
+            hit = order[(place < listed[text]) & (texts[order] > 0)]
             owner, gram = text[hit], grams[hit]
             widths = [folded(parity, bits) for bits in PARITY_BITS]
             parities = pa.array([widths[k][i].tobytes() for i, k in enumerate(np.searchsorted(PARITY_GRAMS, sizes))], pa.binary())
@@ -383,9 +383,12 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> D
     texts = materialize(apart.join(codes, "row").select("row", "root", "codes"), "apart")
 
     slots = texts.select("codes").mapInArrow(count_slots, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
-    slots = slots.where("texts > 1").toArrow()
-    load = np.ones(1 << SLOT_BITS, np.uint32)
-    load[slots["slot"].to_numpy()] = np.minimum(slots["texts"].to_numpy(), 2**32 - 1)
+    # An eighth of a power of two is exact enough to order slots by, and fits a byte.
+    slots = slots.where("texts > 1").select(F.col("slot").cast("int"), F.round(8 * F.log2("texts")).cast("short").alias("load")).toArrow()
+    load = np.zeros(1 << SLOT_BITS, np.uint8)
+    load[slots["slot"].to_numpy()] = np.minimum(slots["load"].to_numpy(), 255)
+    del slots
+    release_memory()
     listed = materialize(texts.mapInArrow(
         rarest_shingles(load), "gram long, row long, root long, grams long, parity binary"
     ), "rare-shingles")

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.text import in_slices, per_text, split_words
+from tradeloom.llm.text import in_slices, per_text, release_memory, split_words
 
 # Subsequences of 3 and 4 characters, reaching over at most 5; each skipped character costs DECAY.
 SPAN = 5
@@ -211,7 +211,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 1500) -> To
     rows = docs.where("text is not null").select("doc_id", "text").join(picked, "doc_id").select(
         F.col("toxic").cast("int").alias("toxic"), "text"
     ).mapInArrow(word_sets, "toxic int, words array<string>").toArrow()
-    return train(rows["words"].combine_chunks(), rows["toxic"].to_numpy() > 0)
+    words, toxic = rows["words"].combine_chunks(), rows["toxic"].to_numpy() > 0
+    del rows
+    model = train(words, toxic)
+    del words
+    release_memory()
+    return model
 
 
 def spelled_out(codes: np.ndarray, counts: np.ndarray, plain: list[str]) -> list[tuple[int, str]]:
