@@ -31,6 +31,8 @@ SPAN = 5
 DECAY = 0.6
 OFFSETS = [(0, *rest) for length in (3, 4) for rest in combinations(range(1, SPAN), length - 1)]
 BUCKETS = 1 << 18
+# Words are taken apart this many at a time, so that memory does not grow with their number.
+WORDS_AT_ONCE = 1 << 13
 
 # Digits and signs commonly written in place of letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
@@ -68,12 +70,18 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, flo
         yield at, (code % np.uint64(BUCKETS)).astype(np.int64), DECAY ** (offsets[-1] + 1 - len(offsets))
 
 
+def parts_of(words: list[str]) -> Iterator[list[str]]:
+    return (words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+
+
 def kernel_sums(words: list[str], table: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
     """Kernel-weighted sum of ``table`` over each word's subsequences, scaled so
     that long words do not score higher for their length alone. ``place`` gives
     each subsequence's row in a table of several columns."""
     if not words:
         return np.zeros((0, *table.shape[1:]))
+    if len(words) > WORDS_AT_ONCE:
+        return np.concatenate([kernel_sums(part, table, place) for part in parts_of(words)])
     lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
     owner = np.repeat(np.arange(len(words)), lengths)
     total = np.zeros((len(words), *table.shape[1:]))
@@ -145,11 +153,12 @@ def train(doc_words: pa.ListArray, toxic: np.ndarray, landmarks: int = 96, round
 
     # Start from how much more often each subsequence occurs in toxic documents.
     seen = np.zeros((2, BUCKETS))
-    spread = np.cumsum([len(w) + 2 for w in words])
-    for at, code, _ in subsequences(list(words)):
-        whose = np.searchsorted(spread, at, side="right")
-        seen[0] += np.bincount(code, weights=in_clean[whose], minlength=BUCKETS)
-        seen[1] += np.bincount(code, weights=in_toxic[whose], minlength=BUCKETS)
+    for first, part in zip(range(0, len(words), WORDS_AT_ONCE), parts_of(list(words))):
+        spread = np.cumsum([len(w) + 2 for w in part])
+        for at, code, _ in subsequences(part):
+            whose = first + np.searchsorted(spread, at, side="right")
+            seen[0] += np.bincount(code, weights=in_clean[whose], minlength=BUCKETS)
+            seen[1] += np.bincount(code, weights=in_toxic[whose], minlength=BUCKETS)
     rate = (seen + 2) / seen.sum(axis=1, keepdims=True)
     word_scores = kernel_sums(list(words), np.log(rate[1] / rate[0]).astype(np.float32))
 
@@ -191,14 +200,14 @@ def train(doc_words: pa.ListArray, toxic: np.ndarray, landmarks: int = 96, round
 
 def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(toxic, text) rows to (toxic, distinct plain words)."""
-    for batch in batches:
+    for batch in in_slices(batches):
         counts, codes, distinct = split_words(batch.column("text"))
         plain = np.array(plain_words(distinct), object)
         rows = [sorted(set(plain[part]) - {""}) for part in np.split(codes, np.cumsum(counts)[:-1])] if len(counts) else []
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.list_(pa.string()))], ["toxic", "words"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 1500) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2500) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic): at most ``max_rows`` toxic ids and as many clean ones.
 
     Ids are taken in the order of their hash, so that a rerun learns the same model, and
