@@ -17,6 +17,9 @@ from tradeloom.operators import keyed
 from tradeloom.operators.joins import semi_join
 from tradeloom.operators.ranking import global_row_number
 
+# Column of canonical ids in tables that are stored for searches by id.
+ID_KEY = "uuid_key"
+
 
 def latest_trades(resolved: DataFrame, symbol: str, n: int = 100) -> DataFrame:
     """A symbol's ``n`` newest trades, rank 1 the newest (a pre-sorted top-k)."""
@@ -60,6 +63,18 @@ def id_list(spark, ids) -> DataFrame:
     return frame.select(canonical_uuid("id").alias("key")).where(F.col("key").isNotNull()).distinct()
 
 
+def rows_with_ids(table: DataFrame, ids: list[str]) -> DataFrame:
+    """Rows of a table stored by ``writers.write_searchable`` that have one of a few ``ids``.
+
+    The ids become part of the scan's filter, so row groups without them are not read.
+    Text that is not a UUID finds nothing. Long lists belong in ``writes_with_ids``, which joins.
+    """
+    wanted = F.lit(False)
+    for one in ids:
+        wanted = wanted | (F.col(ID_KEY) == canonical_uuid(F.lit(one)))
+    return table.where(wanted).drop(ID_KEY)
+
+
 def writes_with_ids(writes: DataFrame, keys: DataFrame) -> DataFrame:
     """Writes whose id is among ``keys``, compared as UUIDs."""
     tagged = writes.withColumn("_key", canonical_uuid("uuid"))

@@ -13,7 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.columns import canonical_uuid
 from tradeloom.operators import keyed, payloads
+from tradeloom.operators.lookups import ID_KEY
 from tradeloom.plans import audit_jobs, log_jobs, table_jobs
 
 
@@ -28,6 +30,22 @@ def write_keyed(df: DataFrame, path: str, key=("symbol", "trade_timestamp")) ->
     df.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
 
 
+def write_searchable(df: DataFrame, path: str, key=("symbol", "trade_timestamp")) -> None:
+    """Write a keyed table in which single ids are found fast too.
+
+    Ids are random, so the smallest and largest of a row group rule nothing out. The
+    table therefore has its ``uuid`` in canonical form as an extra column with Bloom filters,
+    which ``lookups.rows_with_ids`` searches. A filter takes up to 4 MB for each row
+    group, enough for about three million ids at one false hit in a hundred.
+    """
+    rows = df.withColumn(ID_KEY, canonical_uuid("uuid")).repartitionByRange(*key).sortWithinPartitions(*key)
+    rows.write.mode("overwrite").options(**{
+        f"parquet.bloom.filter.enabled#{ID_KEY}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(4 << 20),
+    }).parquet(path)
+
+
 def backfill_trades_to(spark: SparkSession, tables_dir: str, target: str,
                        now: datetime | None = None) -> DataFrame:
     """Load the whole log into ``<target>/trades`` once, quarantining null and
