@@ -39,9 +39,10 @@ SLOT_BITS = 22
 # Texts with a rare 5-gram in common are compared in tiles of this many by this many.
 TILE = 1000
 TILE_ROWS = 5000
-# Places of a text's parity, for texts of up to so many 5-grams and for longer ones.
-PARITY_BITS = (256, 512, 2048)
-PARITY_GRAMS = (250, 1000)
+# Places of a text's parity, for texts of up to so many 5-grams. Unlike texts differ in about half
+# the places, which tells them apart only while that is more than similar texts may differ in.
+PARITY_BITS = (128, 256, 512, 1024, 2048)
+PARITY_GRAMS = (180, 400, 900, 2000, 4600)
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -322,7 +323,7 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
             # A 5-gram that is alone in its slot leads to no other text.
             hit = order[(place < listed[text]) & (texts[order] > 0)]
             owner, gram = text[hit], grams[hit]
-            widths = [folded(parity, bits) for bits in PARITY_BITS]
+            widths = [*(folded(parity, bits) for bits in PARITY_BITS), np.zeros((len(sizes), 0), np.uint8)]
             parities = pa.array([widths[k][i].tobytes() for i, k in enumerate(np.searchsorted(PARITY_GRAMS, sizes))], pa.binary())
             taken = pa.array(owner)
             yield pa.RecordBatch.from_arrays([
@@ -336,7 +337,8 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
 def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs (a, b) of different classes in each tile whose 5-grams can be similar enough.
 
-    Two sets differ in at least as many 5-grams as their parities do in places.
+    Two sets differ in at least as many 5-grams as their parities do in places. The longest texts
+    have no parity and are judged by their sizes alone.
     """
     rows = rows.sort_values(["gram", "low", "high"])
     row, root, grams, part, low, high = (rows[c].to_numpy() for c in ("row", "root", "grams", "part", "low", "high"))
@@ -364,7 +366,7 @@ def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
             for k, parity in enumerate(parities):
                 apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
                 fits = apart <= (grams[a] + grams[b]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
-                fits |= np.minimum(width[a], width[b]) < k
+                fits |= (np.minimum(width[a], width[b]) < k) | (np.maximum(width[a], width[b]) == len(PARITY_BITS))
                 a, b = a[fits], b[fits]
             found.append(np.stack([row[a], row[b]], axis=1))
     pairs = np.concatenate(found)
