@@ -263,3 +263,23 @@ def test_connectors_get_the_columns_of_their_target(spark, small_dir):
     sinks.log_sink(values, f"{out}/unused", 0, "ticks", "json", {"path": f"{out}/log", "ignoreNullFields": "false"})
     records = spark.read.json(f"{out}/log").collect()
     assert {(r.key, r.topic, r.value) for r in records} == {(None, "ticks", "YQ=="), (None, "ticks", "Yg==")}
+
+
+def test_large_ranges_fill_several_files_and_one_micro_batch_each(spark):
+    # Made-up frames whose text does not compress, so that every range is worth several files.
+    frames = spark.range(200_000).selectExpr(
+        "id frame_id", "timestamp_seconds(id) received_at", "concat(sha2(string(id), 512), sha2(string(-id), 512)) raw"
+    )
+    folder, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.append(tuple(batch.selectExpr("min(frame_id)", "max(frame_id)", "count(*)").first()))
+
+    def catch_up():
+        source = tables.read_table_stream(spark, folder, "ws_frames")
+        run(source.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/checkpoint").trigger(**ONCE).start())
+
+    replay.replay_pieces(frames, folder, "frame_id", [59_999, 149_999], catch_up)
+    assert seen == [(0, 59_999, 60_000), (60_000, 149_999, 90_000), (150_000, 199_999, 50_000)]
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) > 2 * len(seen)
