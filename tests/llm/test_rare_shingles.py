@@ -30,3 +30,23 @@ def test_all_similar_pairs_are_candidates(words):
     assert similar and similar <= found
     # Unrelated texts share no 5-gram, so they are never compared.
     assert all(a < len(texts) - 5 for a, _ in found)
+
+
+def test_texts_with_a_long_passage_in_common_are_not_paired_for_each_of_its_shingles():
+    # Made-up word codes: copies of one text, each with two words changed.
+    random = np.random.default_rng(5)
+    base = random.integers(0, 1 << 16, 300).astype("<u2")
+    texts = [base.copy() for _ in range(12)]
+    for text in texts:
+        text[random.integers(0, 300, 2)] = random.integers(0, 1 << 16, 2)
+    rows = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([rows, rows, pa.array([t.tobytes() for t in texts], pa.binary())], ["row", "root", "codes"])
+    listed = near.rarest_shingles(np.ones(1 << near.SLOT_BITS, np.uint8))(iter([batch]))
+    entries = pa.Table.from_batches(listed).to_pandas().assign(part=0, low=0, high=0)
+    # Every 5-gram may be handled by another task.
+    met = [pair for _, tile in entries.groupby("gram") for pair in near.similar_in_tiles(tile)[["a", "b"]].itertuples(index=False, name=None)]
+    assert set(met) == {(a, b) for a in range(len(texts)) for b in range(a)}
+    # A pair only comes back after a 5-gram that one of the two is listed under alone.
+    under = entries.groupby("row")["gram"].agg(set)
+    assert all(met.count(pair) <= 1 + len(under[pair[0]] ^ under[pair[1]]) for pair in set(met))
+    assert len(met) < sum(len(under[a] & under[b]) for a, b in set(met)) / 3

@@ -41,8 +41,9 @@ TILE = 1000
 TILE_ROWS = 5000
 # Places of a text's parity, for texts of up to so many 5-grams. Unlike texts differ in about half
 # the places, which tells them apart only while that is more than similar texts may differ in.
+# No text has the two narrowest ones: wider parities are folded to them to rule out most pairs quickly.
 PARITY_BITS = (128, 256, 512, 1024, 2048)
-PARITY_GRAMS = (180, 400, 900, 2000, 4600)
+PARITY_GRAMS = (0, 0, 400, 1200, 4600)
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -257,27 +258,20 @@ def buckets(texts: DataFrame) -> DataFrame:
     return coarse.unionByName(shared(texts.join(coarse.select("row").distinct(), "row"), range(2, RUN + 1)))
 
 
-def candidate_pairs(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
-    """Distinct pairs (a, b) of bucket ``members`` to compare, none of them linked yet.
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of bucket ``members`` to compare.
 
     Each member is paired with up to four of its bucket: the texts that share most and
-    fewest buckets with others, and two by chance. Later attempts only take two others by
-    chance. In a large family of edited copies the first is the text they were made
-    from, or closest to it.
+    fewest buckets with others, and two by chance. In a large family of edited copies the first is the text they
+    were made from, or closest to it.
     """
-    members = members.join(roots, members["row"] == roots["node"], "left").select(
-        "row", "key", "size", F.coalesce("root", "row").alias("root")
-    )
     central = members.groupBy("row").agg(F.sum("size").alias("ties"))
-    by_ties, by_chance = F.struct("ties", "row", "root"), F.struct(F.xxhash64(F.lit(attempt), "row"), "row", "root")
-    orders = (by_chance,) if attempt else (by_ties, by_chance)
+    orders = (F.struct("ties", "row"), F.struct(F.xxhash64(F.lit(0), "row"), "row"))
     hubs = members.join(central, "row").groupBy("key").agg(
-        F.array(*[F.struct(end(order)["row"].alias("hub"), end(order)["root"].alias("hub_root"))
-                  for order in orders for end in (F.max, F.min)]).alias("hubs"),
-        F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
-    ).where("low < high").select("key", "hubs", "size")
-    met = join_groups(members.select("row", "key", "root"), hubs, "key", "size")
-    return met.select("row", "root", F.inline("hubs")).where("root != hub_root").select(
+        F.array(*[end(order)["row"] for order in orders for end in (F.max, F.min)]).alias("hubs"), F.count("*").alias("size"),
+    )
+    met = join_groups(members.select("row", "key"), hubs, "key", "size")
+    return met.select("row", F.explode("hubs").alias("hub")).where("row != hub").select(
         F.greatest("row", "hub").alias("a"), F.least("row", "hub").alias("b")
     ).distinct()
 
@@ -305,7 +299,8 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
 
     Two texts that share ``similarity`` of their 5-grams have one in common among the
     rarest of both, if each lists one more than it may lack. Each entry also tells which
-    hash places an odd number of the text's 5-grams take.
+    hash places an odd number of the text's 5-grams take, and which 5-gram the text is listed
+    under just before (0 for none).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "codes", 1 << 19):
@@ -323,25 +318,31 @@ def rarest_shingles(load: np.ndarray, similarity: float = SIMILARITY):
             # A 5-gram that is alone in its slot leads to no other text.
             hit = order[(place < listed[text]) & (texts[order] > 0)]
             owner, gram = text[hit], grams[hit]
+            before = np.append(np.uint64(0), gram)[:-1] * (np.diff(owner, prepend=-1) == 0)
             widths = [*(folded(parity, bits) for bits in PARITY_BITS), np.zeros((len(sizes), 0), np.uint8)]
             parities = pa.array([widths[k][i].tobytes() for i, k in enumerate(np.searchsorted(PARITY_GRAMS, sizes))], pa.binary())
             taken = pa.array(owner)
             yield pa.RecordBatch.from_arrays([
                 pa.array(gram.view(np.int64)), batch.column("row").take(taken), batch.column("root").take(taken),
-                pa.array(sizes[owner]), parities.take(taken),
-            ], ["gram", "row", "root", "grams", "parity"])
+                pa.array(sizes[owner]), parities.take(taken), pa.array(before.astype(np.uint64).view(np.int64)),
+            ], ["gram", "row", "root", "grams", "parity", "before"])
 
     return run
 
 
 def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs (a, b) of different classes in each tile whose 5-grams can be similar enough.
+    """Pairs (a, b) of different classes in each tile whose 5-grams can be similar enough, with the
+    classes' roots (low, high) and the share of 5-grams in which their parities differ (apart).
 
+    Two texts that are also listed together under the 5-gram before meet there, so that a pair does not
+    come back for every 5-gram of a passage that both have.
     Two sets differ in at least as many 5-grams as their parities do in places. The longest texts
     have no parity and are judged by their sizes alone.
     """
     rows = rows.sort_values(["gram", "low", "high"])
-    row, root, grams, part, low, high = (rows[c].to_numpy() for c in ("row", "root", "grams", "part", "low", "high"))
+    row, root, grams, before, part, low, high = (
+        rows[c].to_numpy() for c in ("row", "root", "grams", "before", "part", "low", "high")
+    )
     width = np.searchsorted(PARITY_GRAMS, grams)
     parities = [np.zeros((len(rows), bits // 8), np.uint8) for bits in PARITY_BITS]
     for k, bits in enumerate(PARITY_BITS):
@@ -351,7 +352,7 @@ def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
     parities = [parity.view(np.uint64) for parity in parities]
     tile = rows[["gram", "low", "high"]].to_numpy()
     begins = np.flatnonzero(np.append(True, (tile[1:] != tile[:-1]).any(axis=1)))
-    found = [np.zeros((0, 2), np.int64)]
+    found, shares = [np.zeros((0, 4), np.int64)], [np.zeros(0)]
     for begin, end in zip(begins, np.append(begins[1:], len(rows))):
         left = begin + np.flatnonzero(part[begin:end] == low[begin])
         right = begin + np.flatnonzero(part[begin:end] == high[begin])
@@ -360,22 +361,29 @@ def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
             some = left[at:at + step]
             a, b = np.repeat(some, len(right)), np.tile(right, len(some))
             fits = (root[a] != root[b]) & (np.minimum(grams[a], grams[b]) >= SIMILARITY * np.maximum(grams[a], grams[b]) - 1e-9)
+            fits &= (before[a] != before[b]) | (before[a] == 0)
             if low[begin] == high[begin]:
                 fits &= a < b
             a, b = a[fits], b[fits]
+            share = np.zeros(len(a))
             for k, parity in enumerate(parities):
                 apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
                 fits = apart <= (grams[a] + grams[b]) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9
-                fits |= (np.minimum(width[a], width[b]) < k) | (np.maximum(width[a], width[b]) == len(PARITY_BITS))
-                a, b = a[fits], b[fits]
-            found.append(np.stack([row[a], row[b]], axis=1))
+                beyond = (np.minimum(width[a], width[b]) < k) | (np.maximum(width[a], width[b]) == len(PARITY_BITS))
+                share = np.where(beyond, share, apart / (grams[a] + grams[b]))
+                fits |= beyond
+                a, b, share = a[fits], b[fits], share[fits]
+            found.append(np.stack([row[a], row[b], root[a], root[b]], axis=1))
+            shares.append(share)
     pairs = np.concatenate(found)
-    return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
+    one, two = pairs[:, :2], pairs[:, 2:]
+    return pd.DataFrame({"a": one.max(axis=1), "b": one.min(axis=1), "low": two.min(axis=1), "high": two.max(axis=1),
+                         "apart": np.concatenate(shares)}).drop_duplicates(["a", "b"])
 
 
 def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of different classes that can be similar enough, among the texts
-    of all buckets that hold several classes."""
+    """Distinct pairs (a, b, low, high, apart) of different classes that can be similar enough, among the
+    texts of all buckets that hold several classes; see ``similar_in_tiles``."""
     rooted = members.select("row", "key", "size").join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn(
         "root", F.coalesce("root", "row")
     )
@@ -392,7 +400,7 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> D
     del slots
     release_memory()
     listed = materialize(texts.mapInArrow(
-        rarest_shingles(load), "gram long, row long, root long, grams long, parity binary"
+        rarest_shingles(load), "gram long, row long, root long, grams long, parity binary, before long"
     ), "rare-shingles")
 
     shared = listed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
@@ -400,11 +408,13 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> D
     total = shared.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
     placed = join_groups(listed, shared, "gram", "size").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
-        "gram", "row", "root", "grams", "parity", "part",
+        "gram", "row", "root", "grams", "parity", "before", "part",
         F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
     )
     task = F.pmod(F.xxhash64("gram", "low", "high"), F.lit(1 + total // TILE_ROWS))
-    return tiles.groupBy(task.alias("task")).applyInPandas(similar_in_tiles, "a long, b long").distinct()
+    return tiles.groupBy(task.alias("task")).applyInPandas(
+        similar_in_tiles, "a long, b long, low long, high long, apart double"
+    ).distinct()
 
 
 def stored_by(table: DataFrame, key: str) -> DataFrame:
@@ -417,26 +427,41 @@ def stored_by(table: DataFrame, key: str) -> DataFrame:
     return spark.table(name)
 
 
-def link_texts(texts: DataFrame, codes: DataFrame, attempts: int = 2) -> DataFrame:
+def renamed(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    """``rows`` whose class roots in ``column`` became the root that ``classes`` (node, root) has for them."""
+    into = classes.select(F.col("node").alias(column), F.col("root").alias("into"))
+    return rows.join(into, column, "left").withColumn(column, F.coalesce("into", column)).drop("into")
+
+
+def link_texts(texts: DataFrame, codes: DataFrame) -> DataFrame:
     """(node, root) of all ``texts`` (row, sketches) that are linked with another; ``codes`` has
-    the word codes of each row. The buckets are searched ``attempts`` times, each time only for
-    links between texts that earlier ones left apart; then all pairs that remain are compared."""
-    spark = texts.sparkSession
+    the word codes of each row.
+
+    Each text is first compared with a few of its buckets. Of the classes that this leaves apart, all pairs of
+    texts that can be similar are found. The closest pair of every two classes is compared first, since one link
+    joins them, and then every pair whose classes are still apart."""
     members = materialize(buckets(texts), "buckets")
     side = lambda name: codes.select(F.col("row").alias(name), F.col("codes").alias(f"{name}_codes"))
     near = F.arrow_udf(near_pairs, "boolean")
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    for attempt in range(attempts + 1):
-        pairs = candidate_pairs(members, roots, attempt) if attempt < attempts else remaining_pairs(members, roots, codes)
-        pairs = materialize(pairs, "pairs")
-        if pairs.isEmpty():
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        found = pairs.join(side("a"), "a").join(side("b"), "b").where(near("a_codes", "b_codes"))
+        return materialize(found.select(*pairs.columns), "found")
+
+    roots = materialize(connected(linked(materialize(candidate_pairs(members), "pairs"))), "roots")
+    pairs = materialize(remaining_pairs(members, roots, codes), "pairs")
+    closest = pairs.groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("pair"))
+    closest = materialize(closest.select("pair.a", "pair.b", "low", "high"), "closest")
+    for tried in (closest, None):
+        if tried is None:
+            tried = materialize(pairs.join(closest, ["a", "b"], "left_anti").where("low != high"), "pairs")
+        if tried.isEmpty():
             break
-        found = materialize(
-            pairs.join(side("a"), "a").join(side("b"), "b").where(near("a_codes", "b_codes")).select("a", "b"), "found"
-        )
-        links = links.unionByName(found)
-        roots = connected(links)
+        found = linked(tried).select(F.col("low").alias("a"), F.col("high").alias("b"))
+        classes = materialize(connected(found), "joined")
+        pairs = renamed(renamed(pairs, "low", classes), "high", classes)
+        new = classes.join(roots, "node", "left_anti")
+        roots = materialize(renamed(roots, "root", classes).unionByName(new), "roots")
     return roots
 
 
