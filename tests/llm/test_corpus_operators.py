@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -157,6 +158,17 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_many_searches_cost_less_than_their_index():
+    x = np.random.default_rng(2).normal(size=(25_000, 64))
+    began = time.thread_time()
+    index = nearest.ProjectionIndex(x, np.sqrt((x**2).sum(axis=1)).max())
+    built = time.thread_time()
+    found = [index.search(x[i], 5_000) for i in range(40)]
+    assert time.thread_time() - built < built - began
+    exact = [set(np.argsort(-(x * x[i]).sum(axis=1))[:20]) for i in range(40)]
+    assert np.mean([len(want & set(rows)) / 20 for want, rows in zip(exact, found)]) >= 0.9
+
+
 def test_packing_restores_token_ids(docs, empty):
     from tokenizers import Tokenizer
 

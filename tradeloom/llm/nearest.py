@@ -1,9 +1,11 @@
 """Nearest vectors by counting collisions over single random projections.
 
-Every block of vectors is indexed by sorted arrays, one per projection. A query opens a
-window around its own value in each array and widens all windows together until enough
-vectors lie in at least ``MIN_SHARE`` of them; those are compared exactly. Windows are
-centred on the query and widened in place, so one set of arrays serves every radius.
+Every block of vectors is sorted along each projection and cut into cells of equal
+numbers of vectors. A query opens a window of cells around its own value on each
+projection and widens all windows together until enough vectors lie in at least
+``MIN_SHARE`` of them; those are compared exactly. Windows are centred on the query and
+widened in place, so one set of cells serves every radius. A cell fits a byte, so
+that a query counts the collisions of a whole block in a few passes over short arrays.
 
 Scaling each vector to one more coordinate makes the largest inner product the smallest
 distance, which projections preserve.
@@ -21,48 +23,58 @@ MIN_SHARE = 0.8
 WIDEN = 1.12
 VERIFIED_SHARE = 0.2
 LEAST_VERIFIED = 1_000
+CELLS = 256
 BLOCK_VECTORS = 32_768
 BLOCK_QUERIES = 4_096
 
 
 class ProjectionIndex:
-    """Sorted projections of a block of vectors (one per row)."""
+    """The cells that a block of vectors (one per row) lies in on each projection."""
 
     def __init__(self, vectors: np.ndarray, longest: float, seed: int = 11):
         self.vectors = vectors
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
         self.directions = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, PROJECTIONS))
-        values = np.column_stack([vectors, rest]) @ self.directions
-        self.longest = longest
-        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(values, self.order.T, axis=0).T.copy()
+        values = (np.column_stack([vectors, rest]) @ self.directions).T
+        self.longest = self.radius = longest
+        self.edges = np.sort(values, axis=1)[:, np.arange(1, CELLS) * len(vectors) // CELLS]
+        self.cells = np.stack([e.searchsorted(v, side="right") for e, v in zip(self.edges, values)]).astype(np.uint8)
 
     def search(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Rows that collide with ``query`` often enough, at the first radius that gives ``wanted`` of them."""
-        size = len(self.vectors)
-        if wanted >= size:
-            return np.arange(size)
-        scaled = np.append(query * (self.longest / np.linalg.norm(query)), 0.0)
-        centre = scaled @ self.directions
-        radius = self.longest
-        low, high = self.window(centre, radius)
-        # Windows soon hold most vectors, so those outside are counted.
-        outside = [part for o, a, b in zip(self.order, low, high) for part in (o[:a], o[b:])]
-        missed = np.bincount(np.concatenate(outside), minlength=size)
-        while True:
-            found = np.flatnonzero(missed <= (1 - MIN_SHARE) * PROJECTIONS)
-            if len(found) >= wanted:
+        if wanted >= len(self.vectors):
+            return np.arange(len(self.vectors))
+        centre = np.append(query * (self.longest / np.linalg.norm(query)), 0.0) @ self.directions
+        # The radius that served the last query is seldom far off.
+        found = self.colliding(centre, self.radius)
+        while len(found) >= wanted and self.radius > self.longest:
+            fewer = self.colliding(centre, self.radius / WIDEN)
+            if len(fewer) < wanted:
                 return found
-            radius *= WIDEN
-            wider_low, wider_high = self.window(centre, radius)
-            entered = [part for o, a, b, c, d in zip(self.order, wider_low, low, high, wider_high) for part in (o[a:b], o[c:d])]
-            missed -= np.bincount(np.concatenate(entered), minlength=size)
-            low, high = wider_low, wider_high
-
-    def window(self, centre: np.ndarray, radius: float) -> tuple[list[int], list[int]]:
-        """Where the window of ``radius`` around the query starts and ends in each sorted array."""
-        low = [int(s.searchsorted(c - radius)) for s, c in zip(self.sorted, centre)]
-        return low, [int(s.searchsorted(c + radius, side="right")) for s, c in zip(self.sorted, centre)]
+            self.radius, found = self.radius / WIDEN, fewer
+        while len(found) < wanted:
+            self.radius *= WIDEN
+            found = self.colliding(centre, self.radius)
+        return found
+
+    def colliding(self, centre: np.ndarray, radius: float) -> np.ndarray:
+        """Rows in the windows of ``radius`` around the query on at least ``MIN_SHARE`` of the projections."""
+        low = (self.edges <= (centre - radius)[:, None]).sum(axis=1, keepdims=True).astype(np.uint8)
+        high = (self.edges <= (centre + radius)[:, None]).sum(axis=1, keepdims=True).astype(np.uint8)
+        # Cells below the window wrap around to large numbers.
+        inside = (self.cells - low) <= (high - low)
+        return np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= MIN_SHARE * PROJECTIONS)
+
+    def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` of ``rows`` with the largest inner products, ties in order of rows, and these products."""
+        if len(rows) > k:
+            # Fast products differ from exact ones in their last digits, so what is close to the k-th stays.
+            behind = -(self.vectors[rows] @ query)
+            slack = 1e-9 * self.longest * np.linalg.norm(query)
+            rows = rows[~(behind > np.partition(behind, k - 1)[k - 1] + slack)]
+        score = (self.vectors[rows] * query).sum(axis=1)
+        first = np.lexsort((rows, -score))[:k]
+        return rows[first], score[first]
 
 
 def usable(vector: Column) -> Column:
@@ -102,11 +114,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
             wanted = k + 1 + max(LEAST_VERIFIED, int(VERIFIED_SHARE * len(rows)))
             for query, vector in zip(queries["vec_id"], queries["embedding"]):
                 near = index.search(vector, wanted)
-                near = near[ids[near] != query]
-                score = (index.vectors[near] * vector).sum(axis=1)
-                best = np.lexsort((ids[near], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                best, score = index.best(vector, near[ids[near] != query], k)
+                found.append((np.full(len(best), query), ids[best], score))
+        asked, near, score = map(np.concatenate, zip(*found)) if found else [()] * 3
+        return pd.DataFrame({"query_id": asked, "vec_id": near, "score": score})
 
     keys = ["dims", "block", "group"]
     found = asking.groupBy(*keys).cogroup(searched.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
