@@ -5,8 +5,10 @@ import os
 import random
 import re
 import time
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +171,22 @@ def test_many_searches_cost_less_than_their_index():
     assert np.mean([len(want & set(rows)) / 20 for want, rows in zip(exact, found)]) >= 0.9
 
 
+def test_long_batches_are_tokenized_in_parts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = mock.MagicMock()
+    packing.token_pieces(docs, path)
+    cut = docs.select.return_value.mapInArrow.call_args.args[0]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": [prose(i, 50) + " word" * 100_000 for i in range(40)]})
+    parts = list(cut([batch]))
+    assert len(parts) >= 3 and sorted({i for part in parts for i in part["doc_id"].to_pylist()}) == list(range(40))
+
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    words = packing.WordTokens(path)
+    for start in range(0, 1000, 50):
+        words.of([f"rare{i}" for i in range(start, start + 50)] + ["frequent"] * (start > 500))
+    assert "frequent" in words.cache and len(words.cache) <= 100
+
+
 def test_packing_restores_token_ids(docs, empty):
     from tokenizers import Tokenizer
 

@@ -381,6 +381,13 @@ def similar_in_tiles(rows: pd.DataFrame) -> pd.DataFrame:
                          "apart": np.concatenate(shares)}).drop_duplicates(["a", "b"])
 
 
+def similar_in_task(rows: pd.DataFrame) -> pd.DataFrame:
+    """``similar_in_tiles`` of one task, whose memory is handed back before the worker goes idle."""
+    pairs = similar_in_tiles(rows)
+    release_memory()
+    return pairs
+
+
 def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> DataFrame:
     """Distinct pairs (a, b, low, high, apart) of different classes that can be similar enough, among the
     texts of all buckets that hold several classes; see ``similar_in_tiles``."""
@@ -413,7 +420,7 @@ def remaining_pairs(members: DataFrame, roots: DataFrame, codes: DataFrame) -> D
     )
     task = F.pmod(F.xxhash64("gram", "low", "high"), F.lit(1 + total // TILE_ROWS))
     return tiles.groupBy(task.alias("task")).applyInPandas(
-        similar_in_tiles, "a long, b long, low long, high long, apart double"
+        similar_in_task, "a long, b long, low long, high long, apart double"
     ).distinct()
 
 

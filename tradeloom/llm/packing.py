@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.text import split_words
+from tradeloom.llm.text import in_slices, split_words
 from tradeloom.sources.sinks import materialize
 
 TERRITORY_PIECES = 4000
@@ -32,8 +32,10 @@ GENERATIONS = 6
 
 # Stands between words that are tokenized in one call; words that contain it are tokenized alone.
 SEPARATOR = ""
-CALL_WORDS = 256
-CACHED_WORDS = 400_000
+CALL_WORDS = 64
+CALLS = 64
+CACHED_WORDS = 300_000
+SLICE_BYTES = 8 << 20
 
 _tokenizers: dict[str, WordTokens] = {}
 
@@ -49,7 +51,7 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self._encode(SEPARATOR)
+        self.separator, = self._encode([SEPARATOR])
         self.cache: dict[str, bytes] = {}
 
     @classmethod
@@ -59,25 +61,29 @@ class WordTokens:
             _tokenizers[path] = cls(path)
         return _tokenizers[path]
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.dtype("<u4"))
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.dtype("<u4")) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def of(self, words: list[str]) -> list[bytes]:
         found = list(map(self.cache.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.cache) + len(missing) > CACHED_WORDS:
+            # Words that were met again stay; most others are rare.
+            self.cache = {word: ids for word, ids in zip(words, found) if ids is not None}
         joined = [i for i in missing if SEPARATOR not in words[i]]
-        for start in range(0, len(joined), CALL_WORDS):
-            part = joined[start:start + CALL_WORDS]
-            ids = self._encode(f" {SEPARATOR} ".join([words[i] for i in part]))
-            width = len(self.separator)
-            at = np.flatnonzero(ids[:len(ids) - width + 1] == self.separator[0])
-            for k in range(1, width):
-                at = at[ids[at + k] == self.separator[k]]
-            for i, a, b in zip(part, [0, *(at + width).tolist()], [*at.tolist(), len(ids)]):
-                found[i] = ids[a:b].tobytes()
+        parts = [joined[start:start + CALL_WORDS] for start in range(0, len(joined), CALL_WORDS)]
+        width = len(self.separator)
+        for first in range(0, len(parts), CALLS):
+            call = parts[first:first + CALLS]
+            for part, ids in zip(call, self._encode([f" {SEPARATOR} ".join([words[i] for i in part]) for part in call])):
+                at = np.flatnonzero(ids[:len(ids) - width + 1] == self.separator[0])
+                for k in range(1, width):
+                    at = at[ids[at + k] == self.separator[k]]
+                for i, a, b in zip(part, [0, *(at + width).tolist()], [*at.tolist(), len(ids)]):
+                    found[i] = ids[a:b].tobytes()
         for i in missing:
             if found[i] is None:
-                found[i] = self._encode(words[i]).tobytes()
+                found[i] = self._encode([words[i]])[0].tobytes()
             if len(self.cache) < CACHED_WORDS:
                 self.cache[words[i]] = found[i]
         return found
@@ -93,24 +99,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, wit
     fields = "piece int, start long, length long, ids_crc32 long" + (", ids binary" if with_ids else "")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def pieces_of(batch: pa.RecordBatch, words: WordTokens) -> pa.RecordBatch:
+        counts, codes, distinct = split_words(batch.column("text"))
+        tokens = np.array(words.of(distinct.to_pylist()) + [b""], object)[:-1]
+        rows: list[tuple] = []
+        end = 0
+        for row, count in enumerate(counts.tolist()):
+            ids = b"".join(tokens[codes[end:end + count]].tolist()) + bytes(4)
+            end += count
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                part = ids[at:at + 4 * capacity]
+                rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+        row, piece, start, length, crc, part = zip(*rows) if rows else [()] * 6
+        out = {"doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())), "piece": pa.array(piece, pa.int32()),
+               "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
+               "ids_crc32": pa.array(crc, pa.int64())}
+        return pa.RecordBatch.from_pydict(out | ({"ids": pa.array(part, pa.binary())} if with_ids else {}))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens.load(tokenizer_path)
-        for batch in batches:
-            counts, codes, distinct = split_words(batch.column("text"))
-            tokens = np.array(words.of(distinct.to_pylist()) + [b""], object)[:-1]
-            rows: list[tuple] = []
-            end = 0
-            for row, count in enumerate(counts.tolist()):
-                ids = b"".join(tokens[codes[end:end + count]].tolist()) + bytes(4)
-                end += count
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-            row, piece, start, length, crc, part = zip(*rows) if rows else [()] * 6
-            out = {"doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())), "piece": pa.array(piece, pa.int32()),
-                   "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                   "ids_crc32": pa.array(crc, pa.int64())}
-            yield pa.RecordBatch.from_pydict(out | ({"ids": pa.array(part, pa.binary())} if with_ids else {}))
+        for batch in in_slices(batches, max_bytes=SLICE_BYTES):
+            yield pieces_of(batch, words)
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, {fields}")
 
